@@ -41,8 +41,8 @@ def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False
     if decode:
         schema += ", " + fr.DECODE_FIELDS
     cols = list(dict.fromkeys(keep + ["frame"]))
-
     ship_code()
+    source = spread(frames.select(*cols))
 
     def run(batches):
         return fr.check_batches(batches, keep, decode=decode)
@@ -70,13 +70,14 @@ def decode(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def first_bad_frames(frames: DataFrame) -> DataFrame:
     """One row per delivery with a cut or failing frame.
 
-    Columns: delivery_id, first_bad_index, problem ('cut' or 'checksum').
+    Columns: delivery_id, shard, first_bad_index, problem ('cut' or 'checksum').
     """
-    checked = check(frames, ["delivery_id", "record_index"])
+    checked = check(frames, ["delivery_id", "shard", "record_index"])
     return (
         checked.where(F.col("status") != fr.FRAME_OK)
         .groupBy("delivery_id")
         .agg(
+            F.first("shard").alias("shard"),
             F.min("record_index").alias("first_bad_index"),
             F.min_by("status", "record_index").alias("problem"),
         )
