@@ -138,3 +138,39 @@ def feature_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profile.feature_auc_approx(clean_archive(spark, folder, "train"))
+
+
+def parquet_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the archive as Parquet with one directory per split; return what was stored."""
+    from ..session import work_dir
+    from ..sources.parquet import write_events
+
+    return write_events(archive_events(spark, folder), output or work_dir(spark, "events"))
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive exactly as stored."""
+    from ..sources.parquet import read_events
+
+    return read_events(spark, f"{folder.rstrip('/')}/archive_events.parquet")
+
+
+def write_verify(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    from ..session import work_dir
+    from ..sources.parquet import write_verify as verify
+
+    return verify(archive_events(spark, folder), output or work_dir(spark, "verify"))
+
+
+def profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, store, audit and profile the archived training events."""
+    from .profile_job import profile_job as run
+
+    return run(spark, folder)
+
+
+def profile_job_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile job on the first 50,000 archived training rows."""
+    from .profile_job import profile_job_sample as run
+
+    return run(spark, folder)

@@ -20,15 +20,24 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and staged tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and staged tables.
+
+    Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
+    folder).  Only a single-machine (local-mode) session without one gets
+    a folder of its own; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (for example on HDFS or object storage)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors (for example on HDFS or object storage)"
+            )
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlab-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
