@@ -2,22 +2,25 @@
 
 A framed record file is a sequence of frames: an 8-byte little-endian
 data length, the masked CRC-32C of those 8 bytes, the data, and the masked
-CRC-32C of the data.  The reader yields one row per frame with the frame
-bytes, its zero-based position and a status.  A file is read until its
-first frame that is cut short or fails a checksum; that frame is reported
-with its status ('cut' or 'checksum') and nothing after it is read.
-
-Each file is one input partition, read sequentially and emitted in
-bounded Arrow batches, so no file is ever held in memory or in one row.
+CRC-32C of the data.
+
+Files are split into byte ranges so one large file is read by many tasks.
+A range reads the frames that start inside it; a range that does not
+start at 0 first finds the first frame boundary at or after its start,
+the first position where a length header and its checksum match and the
+data checksum of the frame it announces matches too (a false match has
+odds of about 2**-64).  Rows carry the range and their order in it;
+:func:`frames_from_files` turns those into record positions and applies
+the rule that a file ends at its first cut or failing frame, using a
+per-range table of one row per range.
 
 Options:
-  path          a file or a folder (searched recursively, sorted by path)
-  suffix        file-name suffix to pick in a folder (default ".tfrecord")
-  batchRows     rows per Arrow batch (default 8192)
-  maxRecords    stop each file after this many frames (default: no limit)
-  files         comma-separated file list, used instead of ``path``
-  reportLost    also list, with status 'after', the frames that follow a
-                frame whose data checksum failed (default false)
+  path        a file or a folder (searched recursively)
+  suffix      file-name suffix to pick in a folder (default ".tfrecord")
+  files       comma-separated file list, used instead of ``path``
+  splitBytes  bytes per range (default 134217728)
+  batchRows   rows per Arrow batch (default 8192)
+  maxRecords  stop each range after this many frames (default: no limit)
 
 The streaming reader takes files from a landing folder in the order they
 land (modification time, then path); each micro-batch reads the files
@@ -31,12 +34,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-from ..functions.crc32c import crc32c_ranges, mask, masked_crc32c
+from ..functions.crc32c import crc32c_ranges, mask
 from ..functions.frames import FRAME_CHECKSUM, FRAME_CUT, FRAME_OK
 
-SCHEMA = "path string, modified_ns bigint, record_index bigint, n_bytes bigint, status string, frame binary"
+SCHEMA = (
+    "path string, modified_ns bigint, range_start bigint, ordinal bigint, offset bigint, "
+    "n_bytes bigint, status string, frame binary"
+)
+FRAME_AFTER = "after"
+DEFAULT_SPLIT = 128 * 1024 * 1024
+PROBE_BYTES = 1 << 20
 
 
 def list_files(root: str, suffix: str = ".tfrecord") -> list[str]:
@@ -49,128 +60,199 @@ def list_files(root: str, suffix: str = ".tfrecord") -> list[str]:
     return sorted(out)
 
 
-class FilePartition(InputPartition):
-    def __init__(self, path: str, modified_ns: int):
-        super().__init__(path)
-        self.path = path
-        self.modified_ns = modified_ns
-
-
-def _flush(path, modified_ns, start_index, frames, lengths, tail_status):
-    """Verify the pending frames' checksums; return (batch, stopped)."""
-    n = len(frames)
-    status = [FRAME_OK] * n
-    stop_at = None
-    if n:
-        buf = np.frombuffer(b"".join(frames), dtype=np.uint8)
-        sizes = np.array([len(f) for f in frames], dtype=np.int64)
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-        lens = np.array(lengths, dtype=np.int64)
-        head = mask(crc32c_ranges(buf, starts, np.full(n, 8)))
-        data = mask(crc32c_ranges(buf, starts + 12, lens))
-        stored_head = np.frombuffer(b"".join(f[8:12] for f in frames), dtype="<u4")
-        stored_data = np.frombuffer(b"".join(f[12 + ln : 16 + ln] for f, ln in zip(frames, lengths)), dtype="<u4")
-        bad = np.nonzero((head != stored_head) | (data != stored_data))[0]
-        if len(bad):
-            stop_at = int(bad[0])
-            status[stop_at] = FRAME_CHECKSUM
-            frames, lengths, status = frames[: stop_at + 1], lengths[: stop_at + 1], status[: stop_at + 1]
-    if tail_status is not None and stop_at is None:
-        frames = frames + [None]
-        lengths = lengths + [tail_status[1]]
-        status = status + [tail_status[0]]
-    m = len(frames)
-    batch = pa.RecordBatch.from_arrays(
+class FileRange(InputPartition):
+    def __init__(self, path: str, modified_ns: int, start: int, end: int, size: int):
+        super().__init__((path, start))
+        self.path, self.modified_ns, self.start, self.end, self.size = path, modified_ns, start, end, size
+
+
+def file_ranges(paths: list[str], split_bytes: int, with_time: dict | None = None) -> list[FileRange]:
+    out = []
+    for p in paths:
+        st = os.stat(p)
+        t = with_time.get(p, st.st_mtime_ns) if with_time else st.st_mtime_ns
+        size = st.st_size
+        starts = range(0, max(size, 1), split_bytes)
+        out += [FileRange(p, t, s, min(s + split_bytes, size), size) for s in starts]
+    return out
+
+
+def _u32(b: bytes) -> int:
+    return int.from_bytes(b, "little")
+
+
+def _frame_ok(f, pos: int, size: int) -> bool:
+    """Both checksums of the frame starting at ``pos`` match."""
+    f.seek(pos)
+    head = f.read(12)
+    if len(head) < 12:
+        return False
+    n = int.from_bytes(head[:8], "little")
+    if n > size - pos - 16:
+        return False
+    data = f.read(n + 4)
+    buf = np.frombuffer(head[:8] + data[:n], dtype=np.uint8)
+    crcs = mask(crc32c_ranges(buf, np.array([0, 8]), np.array([8, n])))
+    return int(crcs[0]) == _u32(head[8:12]) and int(crcs[1]) == _u32(data[n:n + 4])
+
+
+def _header_ok(f, pos: int) -> bool:
+    f.seek(pos)
+    head = f.read(12)
+    if len(head) < 12:
+        return False
+    buf = np.frombuffer(head[:8], dtype=np.uint8)
+    return int(mask(crc32c_ranges(buf, np.array([0]), np.array([8])))[0]) == _u32(head[8:12])
+
+
+def find_boundary(f, start: int, end: int, size: int) -> int | None:
+    """First frame boundary in [start, end), or None.
+
+    A position is a boundary when its length header matches its checksum
+    and the frame is confirmed by a second checksum: its own data
+    checksum, the header of the frame right after it (or the end of the
+    file exactly there), or a valid frame ending exactly at it.  The last
+    two cover frames whose data is damaged or cut short.
+    """
+    pos = start
+    while pos < end:
+        ws = max(0, pos - PROBE_BYTES)
+        f.seek(ws)
+        window = f.read(min(size, pos + PROBE_BYTES + 12) - ws)
+        m = len(window) - 11
+        if m <= pos - ws:
+            return None
+        buf = np.frombuffer(window, dtype=np.uint8)
+        idx = np.arange(m, dtype=np.int64)
+        head = mask(crc32c_ranges(buf, idx, np.full(m, 8)))
+        stored = buf[idx[:, None] + np.arange(8, 12)[None, :]].astype(np.uint32)
+        stored = stored[:, 0] | (stored[:, 1] << 8) | (stored[:, 2] << 16) | (stored[:, 3] << 24)
+        hits = np.nonzero(head == stored)[0]
+        lengths = {}
+        for i in hits.tolist():
+            lengths[ws + i] = int.from_bytes(window[i:i + 8], "little")
+        ends = {q + 16 + n for q, n in lengths.items()}
+        for p in sorted(lengths):
+            if p < pos:
+                continue
+            if p >= end:
+                return None
+            nxt = p + 16 + lengths[p]
+            if _frame_ok(f, p, size) or nxt == size or p in ends or (nxt < size and _header_ok(f, nxt)):
+                return p
+        pos = ws + m
+    return None
+
+
+def _batch(part: FileRange, rows: list[tuple]) -> pa.RecordBatch:
+    ordinal, offset, n_bytes, status, frames = (
+        [list(c) for c in zip(*[r[:5] for r in rows])] if rows else ([], [], [], [], [])
+    )
+    m = len(rows)
+    return pa.RecordBatch.from_arrays(
         [
-            pa.array([path] * m, type=pa.string()),
-            pa.array([modified_ns] * m, type=pa.int64()),
-            pa.array(np.arange(start_index, start_index + m, dtype=np.int64)),
-            pa.array(lengths, type=pa.int64()),
+            pa.array([part.path] * m, type=pa.string()),
+            pa.array([part.modified_ns] * m, type=pa.int64()),
+            pa.array([part.start] * m, type=pa.int64()),
+            pa.array(ordinal, type=pa.int64()),
+            pa.array(offset, type=pa.int64()),
+            pa.array(n_bytes, type=pa.int64()),
             pa.array(status, type=pa.string()),
-            pa.array([f if s == FRAME_OK else None for f, s in zip(frames, status)], type=pa.binary()),
+            pa.array(frames, type=pa.binary()),
         ],
-        names=["path", "modified_ns", "record_index", "n_bytes", "status", "frame"],
+        names=["path", "modified_ns", "range_start", "ordinal", "offset", "n_bytes", "status", "frame"],
     )
-    return batch, stop_at is not None or tail_status is not None
 
 
-def walk_headers(f, size: int, pos: int):
-    """Data lengths of the frames from ``pos`` on, while each header is
-    whole, its checksum matches and its frame fits in the file."""
-    while size - pos >= 12:
-        head = f.read(12)
-        length = int.from_bytes(head[:8], "little")
-        if masked_crc32c(head[:8]) != int.from_bytes(head[8:12], "little") or length > size - pos - 16:
+def _verify(pending: list[tuple]) -> list[tuple]:
+    """Check both checksums of pending (ordinal, offset, n, 'ok', frame) rows."""
+    if not pending:
+        return pending
+    frames = [r[4] for r in pending]
+    lens = np.array([r[2] for r in pending], dtype=np.int64)
+    sizes = np.array([len(x) for x in frames], dtype=np.int64)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+    buf = np.frombuffer(b"".join(frames), dtype=np.uint8)
+    head = mask(crc32c_ranges(buf, starts, np.full(len(frames), 8)))
+    data = mask(crc32c_ranges(buf, starts + 12, lens))
+    stored_head = np.frombuffer(b"".join(x[8:12] for x in frames), dtype="<u4")
+    stored_data = np.frombuffer(b"".join(x[12 + n:16 + n] for x, n in zip(frames, lens.tolist())), dtype="<u4")
+    head_ok = (head == stored_head).tolist()
+    data_ok = (data == stored_data).tolist()
+    return [
+        (r[0], r[1], r[2], FRAME_OK if h and d else FRAME_CHECKSUM, r[4] if h and d else None, h)
+        for r, h, d in zip(pending, head_ok, data_ok)
+    ]
+
+
+def read_range(part: FileRange, batch_rows: int = 8192, max_records: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Frames starting inside one byte range, in bounded batches.
+
+    The range stops at a cut frame or at a frame whose length header fails
+    its checksum (the next boundary is then unknown).  After a frame whose
+    data checksum fails, reading goes on, so the frames a file loses can
+    be counted; :func:`frames_from_files` marks them.
+    """
+    size = part.size
+    with open(part.path, "rb", buffering=1 << 20) as f:
+        pos = part.start if part.start == 0 else find_boundary(f, part.start, part.end, size)
+        if pos is None or pos >= part.end and part.start != 0:
             return
-        yield length
-        f.seek(length + 4, 1)
-        pos += length + 16
-
-
-def _lost_after(f, path, modified_ns, index, size, pos) -> Iterator[pa.RecordBatch]:
-    """Rows ('after' status, no bytes) for the frames that follow a frame
-    whose data checksum failed, as long as their headers stay readable."""
-    idx = list(walk_headers(f, size, pos))
-    if idx:
-        m = len(idx)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([path] * m, type=pa.string()), pa.array([modified_ns] * m, type=pa.int64()),
-             pa.array(np.arange(index, index + m, dtype=np.int64)), pa.array(idx, type=pa.int64()),
-             pa.array(["after"] * m, type=pa.string()), pa.array([None] * m, type=pa.binary())],
-            names=["path", "modified_ns", "record_index", "n_bytes", "status", "frame"],
-        )
-
-
-def read_file(path: str, modified_ns: int = 0, batch_rows: int = 8192, max_records: int | None = None,
-              report_lost: bool = False) -> Iterator[pa.RecordBatch]:
-    """Frames of one file in bounded batches, stopping at the first bad frame.
-
-    With ``report_lost``, frames after a frame whose data checksum failed
-    are still delimited (their headers are checked) and reported with
-    status 'after', so callers can count what the file lost."""
-    size = os.path.getsize(path)
-    pos = 0
-    index = 0
-    frames: list[bytes] = []
-    lengths: list[int] = []
-    with open(path, "rb", buffering=1 << 20) as f:
-        while True:
-            tail = None
-            if max_records is not None and index + len(frames) >= max_records:
-                done = True
-            elif pos == size:
-                done = True
-            elif size - pos < 12:
-                tail, done = (FRAME_CUT, None), True
-            else:
-                head = f.read(12)
-                length = int.from_bytes(head[:8], "little")
-                if length > size - pos - 16:
-                    tail, done = (FRAME_CUT, length), True
-                else:
-                    frames.append(head + f.read(length + 4))
-                    lengths.append(length)
-                    pos += length + 16
-                    done = False
-            if done or len(frames) >= batch_rows:
-                batch, stopped = _flush(path, modified_ns, index, frames, lengths, tail)
-                if batch.num_rows:
-                    yield batch
-                if stopped and tail is None and report_lost:
-                    # The failing frame's header was sound, so the next frame
-                    # starts right after it.
-                    bad = batch.num_rows - 1
-                    after = pos - sum(ln + 16 for ln in lengths[bad + 1:])
-                    f.seek(after)
-                    yield from _lost_after(f, path, modified_ns, index + batch.num_rows, size, after)
-                index += len(frames)
-                frames, lengths = [], []
-                if done or stopped:
+        f.seek(pos)
+        ordinal = 0
+        pending: list[tuple] = []
+        while pos < part.end or (part.start == 0 and part.end == 0 and pos < size):
+            if max_records is not None and ordinal >= max_records:
+                break
+            if size - pos < 12:
+                pending.append((ordinal, pos, None, FRAME_CUT, None))
+                break
+            head = f.read(12)
+            n = int.from_bytes(head[:8], "little")
+            if n > size - pos - 16:
+                pending.append((ordinal, pos, n, FRAME_CUT, None))
+                break
+            frame = head + f.read(n + 4)
+            pending.append((ordinal, pos, n, FRAME_OK, frame))
+            pos += n + 16
+            ordinal += 1
+            if len(pending) >= batch_rows:
+                pending = _verify(pending)
+                stop = _header_failure(pending)
+                yield _batch(part, pending[: stop + 1] if stop is not None else pending)
+                pending = []
+                if stop is not None:
                     return
-
-
-def _flag(value) -> bool:
-    return str(value).lower() in ("1", "true", "yes")
+        rows = _verify([r for r in pending if r[3] == FRAME_OK]) if pending else []
+        tail = [r + (True,) for r in pending if r[3] != FRAME_OK]
+        if pos >= part.end and pos < size and (max_records is None or ordinal < max_records) and not tail:
+            tail = _peek(f, pos, size, ordinal)
+        rows = rows + tail
+        stop = _header_failure(rows)
+        if rows:
+            yield _batch(part, rows[: stop + 1] if stop is not None else rows)
+
+
+def _peek(f, pos: int, size: int, ordinal: int) -> list[tuple]:
+    """The frame right after a range's last one starts in the next range,
+    which finds it by resynchronising.  A cut or corrupt header there can
+    never be found that way, so this range reports it."""
+    if size - pos < 12:
+        return [(ordinal, pos, None, FRAME_CUT, None, True)]
+    if not _header_ok(f, pos):
+        f.seek(pos)
+        n = int.from_bytes(f.read(8), "little")
+        return [(ordinal, pos, n, FRAME_CHECKSUM, None, False)]
+    return []
+
+
+def _header_failure(rows: list[tuple]) -> int | None:
+    """Index of the first frame whose length header fails its checksum: the
+    frame after it cannot be located, so the range ends there."""
+    for i, r in enumerate(rows):
+        if r[3] == FRAME_CHECKSUM and not r[5]:
+            return i
+    return None
 
 
 class _BatchReader(DataSourceReader):
@@ -183,14 +265,11 @@ class _BatchReader(DataSourceReader):
         return list_files(self.options["path"], self.options.get("suffix", ".tfrecord"))
 
     def partitions(self):
-        return [FilePartition(p, os.stat(p).st_mtime_ns) for p in self._files()]
+        return file_ranges(self._files(), int(self.options.get("splitBytes", DEFAULT_SPLIT)))
 
-    def read(self, partition: FilePartition):
+    def read(self, partition: FileRange):
         limit = self.options.get("maxRecords")
-        yield from read_file(
-            partition.path, partition.modified_ns, int(self.options.get("batchRows", 8192)),
-            int(limit) if limit else None, _flag(self.options.get("reportLost")),
-        )
+        yield from read_range(partition, int(self.options.get("batchRows", 8192)), int(limit) if limit else None)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -217,13 +296,12 @@ class _StreamReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict):
         lo = (start["modified_ns"], start["path"])
         hi = (end["modified_ns"], end["path"])
-        return [FilePartition(p, t) for t, p in self._landed() if lo < (t, p) <= hi]
+        chosen = [(t, p) for t, p in self._landed() if lo < (t, p) <= hi]
+        return file_ranges([p for _, p in chosen], int(self.options.get("splitBytes", DEFAULT_SPLIT)),
+                           {p: t for t, p in chosen})
 
-    def read(self, partition: FilePartition):
-        yield from read_file(
-            partition.path, partition.modified_ns, int(self.options.get("batchRows", 8192)),
-            None, _flag(self.options.get("reportLost")),
-        )
+    def read(self, partition: FileRange):
+        yield from read_range(partition, int(self.options.get("batchRows", 8192)))
 
     def commit(self, end: dict) -> None:
         return None
@@ -252,3 +330,35 @@ def register(spark) -> None:
 
     ship_code()
     spark.dataSource.register(TFRecordDataSource)
+
+
+def frames_from_files(rows: DataFrame, max_ranges: int | None = None) -> DataFrame:
+    """Reader rows -> one row per frame with its ``record_index`` (position
+    in its file) and ``status``; frames after a file's first cut or failing
+    frame get status 'after'.
+
+    Positions come from a table of one row per byte range (its frame count
+    and first bad frame), which is checkpointed, counted and broadcast
+    when small.
+    """
+    from ..session import DEFAULT_BROADCAST_ROWS, small_lookup
+
+    per_range = rows.groupBy("path", "range_start").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(F.col("status") != FRAME_OK, F.col("offset"))).alias("bad_offset"),
+    )
+    w = Window.partitionBy("path").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_file = Window.partitionBy("path")
+    ranges = per_range.select(
+        "path", "range_start",
+        F.coalesce(F.sum("n").over(w), F.lit(0)).alias("base"),
+        F.min("bad_offset").over(per_file).alias("first_bad_offset"),
+    )
+    ranges = small_lookup(ranges, max_ranges or DEFAULT_BROADCAST_ROWS)
+    out = rows.join(ranges, ["path", "range_start"])
+    after = F.col("first_bad_offset").isNotNull() & (F.col("offset") > F.col("first_bad_offset"))
+    return out.select(
+        "path", "modified_ns", (F.col("base") + F.col("ordinal")).alias("record_index"), "n_bytes",
+        F.when(after, F.lit(FRAME_AFTER)).otherwise(F.col("status")).alias("status"),
+        F.when(after, F.lit(None).cast("binary")).otherwise(F.col("frame")).alias("frame"),
+    )

@@ -12,7 +12,6 @@ import pytest
 from eventlab.functions.crc32c import crc32c_ranges, masked_crc32c
 from eventlab.functions.example import decode_record
 from eventlab.functions.frames import check_frames
-from eventlab.sources.tfrecord import read_file
 
 HEADER = bytes.fromhex("080112041202081c")
 
@@ -106,47 +105,54 @@ def test_check_frames_statuses():
     assert n[0] == len(good())
 
 
-def _write(tmp_path, frames: list[bytes]) -> str:
-    p = tmp_path / "shard_00000.tfrecord"
-    p.write_bytes(b"".join(frames))
-    return str(p)
-
-
-def _rows(path, **kw):
-    return [r for b in read_file(path, **kw) for r in b.to_pylist()]
-
-
-def test_reader_stops_at_bad_frame(tmp_path):
-    frames = [frame(good(label=float(i % 2))) for i in range(5)]
-    damaged = list(frames)
-    damaged[2] = damaged[2][:-1] + bytes([damaged[2][-1] ^ 0xFF])
-    rows = _rows(_write(tmp_path, damaged), batch_rows=2)
-    assert [r["status"] for r in rows] == ["ok", "ok", "checksum"]
-    rows = _rows(_write(tmp_path, damaged), batch_rows=2, report_lost=True)
-    assert [r["status"] for r in rows] == ["ok", "ok", "checksum", "after", "after"]
-    cut = b"".join(frames)[:-10]
-    p = tmp_path / "cut.tfrecord"
-    p.write_bytes(cut)
-    rows = _rows(str(p))
-    assert [r["status"] for r in rows] == ["ok"] * 4 + ["cut"]
-    assert [r["record_index"] for r in rows] == [0, 1, 2, 3, 4]
-    assert _rows(_write(tmp_path, frames), max_records=3)[-1]["record_index"] == 2
-    empty = tmp_path / "empty.tfrecord"
-    empty.write_bytes(b"")
-    assert _rows(str(empty)) == []
-
-
-def test_tfrecord_source(spark, tmp_path):
+def _corrupt_data(fr: bytes) -> bytes:
+    return fr[:-1] + bytes([fr[-1] ^ 0xFF])
+
+
+def _corrupt_header(fr: bytes) -> bytes:
+    return fr[:9] + bytes([fr[9] ^ 0xFF]) + fr[10:]
+
+
+def _files(tmp_path):
+    """Made-up shard files: clean, a bad data checksum, a bad header, a cut tail, empty."""
+    frames = [frame(good(label=float(i % 2), extra=b"\x00" * (i % 3))) for i in range(9)]
+    files = {
+        "clean": b"".join(frames),
+        "data": b"".join(frames[:3] + [_corrupt_data(frames[3])] + frames[4:]),
+        "header": b"".join(frames[:5] + [_corrupt_header(frames[5])] + frames[6:]),
+        "cut": b"".join(frames)[:-10],
+        "empty": b"",
+    }
+    root = tmp_path / "files"
+    root.mkdir()
+    for name, content in files.items():
+        (root / f"{name}.tfrecord").write_bytes(content)
+    expected = {
+        "clean": ["ok"] * 9,
+        "data": ["ok"] * 3 + ["checksum"] + ["after"] * 5,
+        "header": ["ok"] * 5 + ["checksum"],
+        "cut": ["ok"] * 8 + ["cut"],
+        "empty": [],
+    }
+    return str(root), expected
+
+
+@pytest.mark.parametrize("split", [37, 180, 700, 1 << 30])
+def test_split_reads_match_sequential(spark, tmp_path, split):
     from eventlab.sources import tfrecord
 
-    frames = [frame(good(label=float(i % 2))) for i in range(7)]
-    (tmp_path / "a").mkdir()
-    (tmp_path / "a" / "x.tfrecord").write_bytes(b"".join(frames))
-    (tmp_path / "a" / "y.tfrecord").write_bytes(b"".join(frames[:3]) + frames[3][:20])
+    root, expected = _files(tmp_path)
     tfrecord.register(spark)
-    df = spark.read.format("tfrecord").option("path", str(tmp_path / "a")).load()
-    got = sorted((r["path"].rsplit("/", 1)[1], r["record_index"], r["status"]) for r in df.collect())
-    assert [g for g in got if g[0] == "y.tfrecord"] == [
-        ("y.tfrecord", 0, "ok"), ("y.tfrecord", 1, "ok"), ("y.tfrecord", 2, "ok"), ("y.tfrecord", 3, "cut")
-    ]
-    assert sum(1 for g in got if g[0] == "x.tfrecord") == 7
+    rows = tfrecord.frames_from_files(
+        spark.read.format("tfrecord").option("path", root).option("splitBytes", str(split)).load()
+    ).collect()
+    got: dict[str, list] = {}
+    for r in sorted(rows, key=lambda r: (r["path"], r["record_index"])):
+        got.setdefault(r["path"].rsplit("/", 1)[1].split(".")[0], []).append((r["record_index"], r["status"]))
+    for name, statuses in expected.items():
+        seq = got.get(name, [])
+        if name == "header":
+            seq = [x for x in seq if x[1] != "after"]
+        assert seq == list(enumerate(statuses)), name
+    ok_bytes = [r["frame"] for r in rows if r["path"].endswith("clean.tfrecord")]
+    assert all(b is not None and len(b) > 16 for b in ok_bytes)
