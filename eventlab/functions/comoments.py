@@ -50,7 +50,7 @@ def comoment_batches(
             [batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in columns]
         )
         s = batch_comoments(x, shift_arr)
-        has = s["n"].ravel() > 0
+        has = np.ones(k * k, dtype=bool)
         yield pa.RecordBatch.from_pydict(
             {
                 "i": pa.array(ii[has], type=pa.int32()),

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from .crc32c import crc32c_ranges, mask
-from .example import decode_record
+from .example import decode_with_offsets
 
 FRAME_OK = "ok"
 FRAME_CUT = "cut"
@@ -82,25 +82,15 @@ def _u32_at(buf: np.ndarray, pos: np.ndarray) -> np.ndarray:
     return b[:, 0] | (b[:, 1] << 8) | (b[:, 2] << 16) | (b[:, 3] << 24)
 
 
-def _float_list_array(blocks: list[bytes | None]) -> pa.Array:
-    """Arrow list<float> from raw little-endian float blocks (None -> null)."""
-    offsets = [0]
-    chunks: list[bytes] = []
-    valid = []
-    total = 0
-    for blk in blocks:
-        if blk is None:
-            valid.append(False)
-        else:
-            usable = len(blk) - len(blk) % 4
-            chunks.append(blk[:usable])
-            total += usable // 4
-            valid.append(True)
-        offsets.append(total)
-    values = np.frombuffer(b"".join(chunks), dtype="<f4")
-    mask_arr = pa.array([not v for v in valid], type=pa.bool_())
+def _float_list_array(blocks: list) -> pa.Array:
+    """Arrow list<float> from little-endian float32 byte blocks (None -> null)."""
+    sizes = np.array([0 if b is None else len(b) // 4 for b in blocks], dtype=np.int32)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    parts = [np.asarray(b, dtype=np.uint8) for b in blocks if b is not None and len(b)]
+    flat = np.concatenate(parts).view("<f4") if parts else np.zeros(0, dtype=np.float32)
+    valid = np.array([b is not None for b in blocks], dtype=bool)
     return pa.ListArray.from_arrays(
-        pa.array(offsets, type=pa.int32()), pa.array(values, type=pa.float32()), mask=mask_arr
+        pa.array(offsets, type=pa.int32()), pa.array(flat, type=pa.float32()), mask=pa.array(~valid)
     )
 
 
@@ -125,26 +115,61 @@ def check_batches(
 
 
 def _decode_columns(buf, data_start, stated, status) -> list[pa.Array]:
-    errors, labels, payload, marker, blocks = [], [], [], [], []
+    """Decode every intact frame of a batch.
+
+    Records of one length usually share one layout.  The first record of
+    each length that decodes cleanly serves as a template: every record
+    whose bytes equal it everywhere except the label value and the float
+    block decodes to those two slices (neither can change how the message
+    parses or where the first marker lies), read with NumPy.  Any other
+    record goes through the full decoder.
+    """
+    n = len(status)
+    errors: list = [ERR_FRAME] * n
+    labels = np.zeros(n, dtype=np.float32)
+    label_ok = np.zeros(n, dtype=bool)
+    payload: list = [None] * n
+    marker: list = [None] * n
+    blocks: list = [None] * n
     raw = buf.tobytes() if len(buf) else b""
-    for i in range(len(status)):
-        if status[i] != FRAME_OK:
-            errors.append(ERR_FRAME)
-            labels.append(None)
-            payload.append(None)
-            marker.append(None)
-            blocks.append(None)
-            continue
-        a = int(data_start[i])
-        err, label, pbytes, moff, block = decode_record(raw[a : a + int(stated[i])])
-        errors.append(err)
-        labels.append(label)
-        payload.append(pbytes)
-        marker.append(moff)
-        blocks.append(block)
+    intact = np.nonzero(status == FRAME_OK)[0]
+    lengths = stated[intact]
+    for length in np.unique(lengths):
+        rows = intact[lengths == length]
+        rest = rows
+        first = int(rows[0])
+        a0 = int(data_start[first])
+        t = decode_with_offsets(raw[a0 : a0 + int(length)])
+        if t[0] is None and len(rows) > 1:
+            label_off, block_off = t[5], t[6]
+            mat = buf[data_start[rows][:, None] + np.arange(int(length), dtype=np.int64)[None, :]]
+            fixed = np.ones(int(length), dtype=bool)
+            fixed[label_off : label_off + 4] = False
+            fixed[block_off : block_off + 112] = False
+            same = (mat[:, fixed] == mat[0, fixed][None, :]).all(axis=1)
+            hit = rows[same]
+            labels[hit] = np.ascontiguousarray(mat[same][:, label_off : label_off + 4]).view("<f4").ravel()
+            label_ok[hit] = True
+            block_mat = np.ascontiguousarray(mat[same][:, block_off : block_off + 112])
+            for j, i in enumerate(hit.tolist()):
+                errors[i] = None
+                payload[i] = t[2]
+                marker[i] = t[3]
+                blocks[i] = block_mat[j]
+            rest = rows[~same]
+        for i in rest.tolist():
+            a = int(data_start[i])
+            err, label, pbytes, moff, block = decode_with_offsets(raw[a : a + int(stated[i])])[:5]
+            errors[i] = err
+            if label is not None:
+                labels[i] = label
+                label_ok[i] = True
+            payload[i] = pbytes
+            marker[i] = moff
+            blocks[i] = None if block is None else np.frombuffer(block[: len(block) - len(block) % 4], dtype=np.uint8)
     return [
         pa.array(errors, type=pa.string()),
-        pa.array(labels, type=pa.float32()),
+        pa.array(labels, type=pa.float32(), mask=~label_ok),
         pa.array(payload, type=pa.int32()),
         pa.array(marker, type=pa.int32()),
         _float_list_array(blocks),

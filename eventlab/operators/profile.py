@@ -27,6 +27,20 @@ def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (), name
     return cast.unpivot(list(ids), list(columns), name, "value").where(F.col("value").isNotNull())
 
 
+def with_every_feature(df: DataFrame, source: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Left-join a per-(group, feature) result onto every group of ``source``
+    and every feature, so features without values keep their row."""
+    spark = source.sparkSession
+    feats = spark.createDataFrame([(c,) for c in features], "feature string")
+    if by:
+        # One row per group: a small table.
+        groups = source.select(*by).distinct()
+        grid = groups.join(F.broadcast(feats), how="cross")
+    else:
+        grid = feats
+    return grid.join(df, [*by, "feature"], "left")
+
+
 def _pct(part, total) -> F.Column:
     return F.try_divide(F.lit(100.0) * part.cast("double"), total.cast("double"))
 
@@ -101,7 +115,9 @@ def feature_summary(
         *[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
           for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
     )
-    out = stats.join(wide, keys, "left")
+    out = with_every_feature(stats.join(wide, keys, "left"), clean, by, features)
+    out = out.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+
     def r(c: str) -> F.Column:
         return F.bround(F.col(c), places).alias(c)
 
@@ -112,7 +128,8 @@ def feature_summary(
 def feature_quantiles_approx(clean: DataFrame, features: Sequence[str] = FEATURES, accuracy: int = 10_000) -> DataFrame:
     """n and approximate quartiles per feature, rank error at most n / accuracy."""
     long = to_long(clean, features)
-    return approx_quartiles(long, ["feature"], accuracy=accuracy)
+    out = with_every_feature(approx_quartiles(long, ["feature"], accuracy=accuracy), clean, [], features)
+    return out.select("feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "p25", "p50", "p75")
 
 
 def histograms(
@@ -227,12 +244,20 @@ COMOMENT_SCHEMA = (
 def feature_auc(clean: DataFrame, by: Sequence[str] = (), features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
     """Exact AUC of each feature alone as a score for label 1, per group."""
     long = to_long(clean, features, [*by, label])
-    return exact_auc(long, [*by, "feature"], "value", label)
+    auc = exact_auc(long, [*by, "feature"], "value", label)
+    out = with_every_feature(auc, clean, by, features)
+    return out.select(
+        *by, "feature", "auc",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_signal", "n_background")],
+    )
 
 
 def feature_auc_approx(clean: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, bins: int = 1000) -> DataFrame:
     """Approximate AUC of each feature (error well under 0.002), with class counts."""
-    return approx_auc(clean, features, label, bins=bins)
+    out = with_every_feature(approx_auc(clean, features, label, bins=bins), clean, [], features)
+    return out.select(
+        "feature", "auc", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_signal", "n_background")]
+    )
 
 
 def separation_ranking(auc: DataFrame, features: Sequence[str] = FEATURES, strong: float = 0.55) -> DataFrame:
