@@ -250,3 +250,38 @@ CORRELATION_MATRIX_SQL = (
     )
     + ")"
 )
+
+
+def _histograms(features, bins: int) -> str:
+    """Density histograms per feature and class, each class with its own edges."""
+    cols = ", ".join(f"{_q(c)}::DOUBLE AS {_q(c)}" for c in features)
+    on = ", ".join(_q(c) for c in features)
+    edge = "CASE WHEN ({i}) >= {b} THEN hi ELSE ({i}) * step + lo END"
+    e0 = edge.format(i="b0", b=bins)
+    e1 = edge.format(i="b0 + 1", b=bins)
+    return (
+        _CLEAN
+        + f", long AS (UNPIVOT (SELECT label, {cols} FROM clean WHERE split = 'train') ON {on} "
+        + "INTO NAME feature VALUE value), "
+        + "st AS (SELECT feature, label, count(*) AS n_class, "
+        + "CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo, "
+        + "CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi "
+        + "FROM long GROUP BY feature, label), "
+        + f"st2 AS (SELECT *, (hi - lo) / {bins} AS step FROM st), "
+        + "est AS (SELECT l.feature, l.label, value, lo, hi, step, "
+        + f"CAST(least(floor((value - lo) / (hi - lo) * {bins}), {bins - 1}) AS INTEGER) AS b0 "
+        + "FROM long l JOIN st2 USING (feature, label)), "
+        + f"binned AS (SELECT feature, label, CASE WHEN value < {e0} THEN b0 - 1 "
+        + f"WHEN value >= {e1} AND b0 <> {bins - 1} THEN b0 + 1 ELSE b0 END AS bin FROM est), "
+        + "counts AS (SELECT feature, label, bin, count(*) AS n FROM binned GROUP BY feature, label, bin), "
+        + f"grid AS (SELECT st2.*, CAST(g.bin AS INTEGER) AS bin FROM st2, range(0, {bins}) g(bin)) "
+        + "SELECT feature, label, bin, "
+        + f"{edge.format(i='bin', b=bins)} AS bin_lo, {edge.format(i='bin + 1', b=bins)} AS bin_hi, "
+        + "CAST(coalesce(n, 0) AS BIGINT) AS n, "
+        + f"coalesce(n, 0) / (n_class * (({edge.format(i='bin + 1', b=bins)}) - ({edge.format(i='bin', b=bins)}))) AS density "
+        + "FROM grid LEFT JOIN counts USING (feature, label, bin)"
+    )
+
+
+FEATURE_HISTOGRAMS_SQL = _histograms(FEATURES, 50)
+MASS_HISTOGRAMS_SQL = _histograms(MASS_FEATURES, 60)

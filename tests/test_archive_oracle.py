@@ -18,7 +18,7 @@ CASES = [
     "cleaning_audit", "class_balance", "class_balance_by_shard", "missing_jet_rate",
     "missing_jet_rate_by_class", "brief_summary", "feature_summary", "feature_summary_by_class",
     "feature_summary_by_split", "correlation_matrix", "feature_auc", "feature_auc_by_split",
-    "separation_ranking",
+    "separation_ranking", "feature_histograms", "mass_histograms",
 ]
 
 
@@ -30,7 +30,8 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def con(folder):
     c = duckdb.connect()
-    c.execute(f"CREATE VIEW archive_events AS SELECT * FROM read_parquet('{folder}/archive_events.parquet')")
+    for t in ("archive_events", "shard_deliveries"):
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return c
 
 
@@ -41,3 +42,15 @@ def test_matches_reference_sql(spark, folder, con, name):
     got = getattr(ar, name)(spark, folder)
     assert got.columns == cols
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("name", ["late_delivery_report", "latest_delivery_per_shard"])
+def test_log_reports_match_reference_sql(spark, folder, con, name):
+    from eventlab.plans import log_sql
+    from eventlab.plans import record_reports as rr
+
+    expected = con.execute(getattr(log_sql, name.upper() + "_SQL")).fetchall()
+    cols = [d[0] for d in con.description]
+    got = getattr(rr, name)(spark, folder)
+    assert got.columns == cols
+    assert_same_rows(got, expected)
