@@ -1,7 +1,7 @@
 """Profiles of a labelled event table: class balance, summaries,
 histograms, correlations, missing-jet rates and per-feature separation.
 
-Where the original analysis drew a chart, these operators return the table
+Where an analysis would draw a chart, these operators return the table
 behind it.  Per-feature statistics are computed from one unpivoted
 ("long") view of the table, so one scan serves all 28 features, and every
 aggregation combines partial results on the map side.

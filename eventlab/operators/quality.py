@@ -1,6 +1,6 @@
 """Cleaning rules and the audits that go with them.
 
-The cleaning contract, in order: NaN and infinities become null in the
+The cleaning rules, in order: NaN and infinities become null in the
 label and every feature; rows whose label is not exactly 0.0 or 1.0 are
 dropped and the label becomes an integer; a negative jet transverse
 momentum (the "no jet" sentinel) becomes zero.  Rows with missing features
@@ -60,7 +60,7 @@ def class_subset(
 
 
 def validate_clean(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The full cleaning contract: non-finite to null, strict label, sentinel repair."""
+    """The full cleaning rules: non-finite to null, strict label, sentinel repair."""
     return (
         df.transform(nonfinite_to_null, (LABEL, *features))
         .transform(label_filter_strict)

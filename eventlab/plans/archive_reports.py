@@ -1,7 +1,7 @@
 """Reports over the archive of decoded events (``archive_events``).
 
 The archive holds events exported before any cleaning.  These functions
-read it from a folder, apply the cleaning contract where the report asks
+read it from a folder, apply the cleaning rules where the report asks
 for clean events, and return the report.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the archive reports.
+"""Expected-result SQL (DuckDB dialect) for the archive reports.
 
 Each constant states, over the ``archive_events`` table, what the report of
 the same name in :mod:`eventlab.plans.archive_reports` returns.  The tests
@@ -41,7 +41,7 @@ _NONFINITE = (
     + " FROM archive_events"
 )
 
-# The full cleaning contract as a CTE named clean.
+# The full cleaning rules as a CTE named clean.
 _CLEAN = (
     f"WITH nn AS ({_NONFINITE}), clean AS (SELECT source_shard, record_index, split, "
     + "CAST(label AS INTEGER) AS label, "

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delivery-log reports in
+"""Expected-result SQL (DuckDB dialect) for the delivery-log reports in
 :mod:`eventlab.operators.audits`, over the ``shard_deliveries`` table."""
 
 LATE_DELIVERY_REPORT_SQL = """

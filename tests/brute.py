@@ -1,4 +1,4 @@
-"""Brute-force reference answers computed in plain Python, row by row.
+"""Brute-force expected answers computed in plain Python, row by row.
 
 Independent of the library: a bit-by-bit CRC-32C, and the protocol-buffer
 library (when installed) to parse Example records.

@@ -1,4 +1,4 @@
-"""Archive reports against the reference SQL run by DuckDB."""
+"""Archive reports against their expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, folder, con, name):
+def test_matches_expected_sql(spark, folder, con, name):
     expected = con.execute(getattr(sql, name.upper() + "_SQL")).fetchall()
     cols = [d[0] for d in con.description]
     got = getattr(ar, name)(spark, folder)
@@ -45,7 +45,7 @@ def test_matches_reference_sql(spark, folder, con, name):
 
 
 @pytest.mark.parametrize("name", ["late_delivery_report", "latest_delivery_per_shard"])
-def test_log_reports_match_reference_sql(spark, folder, con, name):
+def test_log_reports_match_expected_sql(spark, folder, con, name):
     from eventlab.plans import log_sql
     from eventlab.plans import record_reports as rr
 
