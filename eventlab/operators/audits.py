@@ -170,3 +170,36 @@ def reject_table(current: DataFrame) -> DataFrame:
     return with_bad.select("delivery_id", "shard", "record_index", reason.alias("reason"), "frame").where(
         F.col("reason").isNotNull()
     )
+
+
+def shard_quality_report(frames: DataFrame) -> DataFrame:
+    """Per shard, for its latest delivery: frames, readable frames, records
+    lost to decoding and to the label rule, records kept, records whose
+    content repeats an earlier record, and the signal share of kept records.
+
+    Built from the same per-frame outcomes as the ETL, in one grouped
+    aggregation per shard, plus the duplicate audit's per-record result.
+    """
+    from ..functions.columns import truncated_label
+
+    current = rec.latest_files(frames)
+    table = reject_table(current).select("shard", "record_index", "reason")
+    dups = duplicate_record_audit(frames).groupBy("shard").agg(F.count(F.lit(1)).alias("duplicates"))
+    decoded = rec.decode(current, ["delivery_id", "shard", "record_index"])
+    outcome = decoded.join(table, ["shard", "record_index"], "left")
+    label = truncated_label(F.col("label").cast("double"))
+    kept = F.col("reason").isNull()
+    per_shard = outcome.groupBy("shard").agg(
+        F.first("delivery_id").alias("delivery_id"),
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if(~F.col("reason").isin("frame", "after_frame") | kept).alias("readable"),
+        F.count_if(F.col("reason") == "decode").alias("decode_failures"),
+        F.count_if(F.col("reason") == "label").alias("label_rejects"),
+        F.count_if(kept).alias("kept"),
+        F.count_if(kept & (label == 1)).alias("signal"),
+    )
+    return per_shard.join(dups, "shard", "left").select(
+        "shard", "delivery_id", "frames", "readable", "decode_failures", "label_rejects", "kept",
+        F.coalesce(F.col("duplicates"), F.lit(0)).cast("long").alias("duplicates"),
+        F.try_divide(F.lit(100.0) * F.col("signal"), F.col("kept").cast("double")).alias("signal_pct"),
+    )

@@ -113,3 +113,9 @@ def readable_frame_count(spark: SparkSession, folder: str) -> DataFrame:
     frames = raw_records(spark, folder)
     checked = rec.check(rec.readable(frames), ["delivery_id"])
     return checked.where(F.col("status") == FRAME_OK).groupBy("delivery_id").count()
+
+
+def shard_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per shard's current file: frames, losses by cause, kept
+    records, duplicates and signal share."""
+    return audits.shard_quality_report(raw_records(spark, folder))

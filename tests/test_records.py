@@ -196,3 +196,24 @@ def test_latest_delivery_and_lateness(spark, folder):
         lag = (r["landed_at"] - r["produced_at"]).total_seconds() if r["produced_at"] else None
         exp.append((d, r["shard"], r["landed_at"], lag, None if lag is None else lag > 86400))
     assert_same_rows(rr.late_delivery_report(spark, folder), exp)
+
+
+def test_shard_quality_report(spark, folder):
+    cur = brute.latest(brute.analysed(folder))
+    ok = sorted((r for r in cur if r["status"] == "ok"), key=lambda r: (r["shard"].encode(), r["record_index"]))
+    seen, dups = set(), {}
+    for r in ok:
+        data = r["frame"][12:12 + r["n_bytes"]]
+        if data in seen:
+            dups[r["shard"]] = dups.get(r["shard"], 0) + 1
+        seen.add(data)
+    exp = []
+    for d, rs in brute.by_delivery(cur).items():
+        bad = brute.first_bad(rs)
+        readable = [r for r in rs if bad is None or r["record_index"] < bad["record_index"]]
+        dec = sum(1 for r in readable if r["error"] is not None)
+        labs = [brute.truncated(r["label"]) for r in readable if r["error"] is None]
+        kept = [t for t in labs if t is not None]
+        exp.append((rs[0]["shard"], d, len(rs), len(readable), dec, len(labs) - len(kept), len(kept),
+                    dups.get(rs[0]["shard"], 0), 100.0 * sum(kept) / len(kept) if kept else None))
+    assert_same_rows(rr.shard_quality_report(spark, folder), exp)
