@@ -73,10 +73,12 @@ def split_sizes(parted: DataFrame) -> DataFrame:
 def forest(features_col: str = "features_vec", label_col: str = LABEL, seed: int = SEED,
            num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> RandomForestClassifier:
     """The classifier: Gini impurity, bootstrap samples, square-root feature
-    subsets and 32 bins, as MLlib defaults them."""
+    subsets and 32 bins, as MLlib defaults them.  Node ids are cached
+    between levels (with periodic checkpoints when a checkpoint folder is
+    set), so deep trees are not shipped to the executors at every level."""
     return RandomForestClassifier(
         featuresCol=features_col, labelCol=label_col, numTrees=num_trees, maxDepth=max_depth,
-        seed=seed, impurity="gini", featureSubsetStrategy="auto", maxBins=32,
+        seed=seed, impurity="gini", featureSubsetStrategy="auto", maxBins=32, cacheNodeIds=True,
     )
 
 
