@@ -64,7 +64,7 @@ def validate_clean(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     return (
         df.transform(nonfinite_to_null, (LABEL, *features))
         .transform(label_filter_strict)
-        .transform(sentinel_fix)
+        .transform(sentinel_fix, [c for c in SENTINEL_COLUMNS if c in features])
     )
 
 
