@@ -96,10 +96,10 @@ def _float_list_array(blocks: list) -> pa.Array:
 
 def check_batches(
     batches: Iterator[pa.RecordBatch], keep: list[str], frame_col: str = "frame",
-    decode: bool = False,
+    decode: bool = False, digest: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: pass ``keep`` columns through and add check
-    (and optionally decode) columns for each frame."""
+    (and optionally decode, or content digest) columns for each frame."""
     for batch in batches:
         frames = batch.column(frame_col)
         status, stated, data_start, buf = check_frames(frames)
@@ -111,9 +111,27 @@ def check_batches(
         if decode:
             cols += _decode_columns(buf, data_start, stated, status)
             names += ["error", "label", "payload_bytes", "marker_offset", "floats"]
+        if digest:
+            cols.append(_digests(buf, data_start, stated, status))
+            names.append("digest")
         yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
+def _digests(buf, data_start, stated, status) -> pa.Array:
+    """SHA-256 of the data of every intact frame (null otherwise)."""
+    import hashlib
+
+    raw = buf.tobytes() if len(buf) else b""
+    out = []
+    for i in range(len(status)):
+        if status[i] == FRAME_OK:
+            a = int(data_start[i])
+            out.append(hashlib.sha256(raw[a : a + int(stated[i])]).digest())
+        else:
+            out.append(None)
+    return pa.array(out, type=pa.binary())
+
+
 def _decode_columns(buf, data_start, stated, status) -> list[pa.Array]:
     """Decode every intact frame of a batch.
 

@@ -43,13 +43,10 @@ def duplicate_record_audit(frames: DataFrame) -> DataFrame:
     third of all rows), then joined back.
     """
     current = rec.latest_files(frames)
-    checked = rec.check(current, ["shard", "record_index", "frame"])
-    intact = checked.where(F.col("status") == FRAME_OK).select(
-        "shard",
-        "record_index",
-        F.sha2(F.substring(F.col("frame"), 13, F.col("n_bytes").cast("int")), 256).alias("digest"),
-        F.col("n_bytes"),
-    )
+    # The digest is computed next to the checksums, so frame bytes are not
+    # shipped back from the Python worker.
+    checked = rec.check(current, ["shard", "record_index"], digest=True)
+    intact = checked.where(F.col("status") == FRAME_OK).select("shard", "record_index", "digest", "n_bytes")
     firsts = (
         intact.groupBy("digest", "n_bytes")
         .agg(

@@ -30,8 +30,10 @@ def _ddl(df: DataFrame, cols: list[str]) -> str:
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols)
 
 
-def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False) -> DataFrame:
-    """Add ``status`` and ``n_bytes`` (and decode columns if asked) per frame.
+def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False,
+          digest: bool = False) -> DataFrame:
+    """Add ``status`` and ``n_bytes`` (and decode columns, or a SHA-256
+    ``digest`` of the record data, if asked) per frame.
 
     ``keep`` names the input columns to carry through (default: all but the
     frame bytes).  Narrow: no shuffle.
@@ -40,12 +42,14 @@ def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False
     schema = _ddl(frames, keep) + ", " + fr.CHECK_FIELDS
     if decode:
         schema += ", " + fr.DECODE_FIELDS
+    if digest:
+        schema += ", digest binary"
     cols = list(dict.fromkeys(keep + ["frame"]))
     ship_code()
     source = spread(frames.select(*cols))
 
     def run(batches):
-        return fr.check_batches(batches, keep, decode=decode)
+        return fr.check_batches(batches, keep, decode=decode, digest=digest)
 
     return source.mapInArrow(run, schema)
 
