@@ -87,3 +87,15 @@ def test_decoding_reads_only_needed_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     plan = _plan(rr.late_delivery_report(spark, folder))
     assert "producer" not in plan.split("ReadSchema")[1]
+
+
+def test_stop_rule_uses_a_small_lookup_not_a_window(spark, data_root):
+    """Per-file facts are joined back from a broadcast lookup; no window
+    gathers the frames of one file into one task."""
+    from eventlab.plans import record_reports as rr
+
+    folder = os.path.join(data_root, "sf0.01")
+    plan = _plan(rr.tolerant_ingest(spark, folder))
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
+    plan = _plan(rr.frame_checksum_audit(spark, folder))
+    assert "Window" not in plan
