@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import strict_label_ok
 from ..operators import profile, quality
-from ..schema import BRIEF_COLUMNS, FEATURES, LABEL, MASS_FEATURES
+from ..schema import BRIEF_COLUMNS, LABEL, MASS_FEATURES
+from ..session import work_dir
+from ..sources.parquet import read_events, write_events
+from ..sources.parquet import write_verify as verify_written
 from ..sources.tables import archive_events
 
 
@@ -87,8 +91,6 @@ def missing_jet_rate_by_class(spark: SparkSession, folder: str) -> DataFrame:
 def brief_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per split: n, mean, std, min, max of the label and three headline features."""
     raw = quality.nonfinite_to_null(archive_events(spark, folder))
-    from ..functions.columns import strict_label_ok
-
     ok = strict_label_ok(F.col(LABEL))
     fixed = quality.sentinel_fix(raw)
     return profile.brief_summary(fixed, BRIEF_COLUMNS, ["split"], counted=ok)
@@ -142,24 +144,17 @@ def feature_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the archive as Parquet with one directory per split; return what was stored."""
-    from ..session import work_dir
-    from ..sources.parquet import write_events
-
     return write_events(archive_events(spark, folder), output or work_dir(spark, "events"))
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The archive exactly as stored."""
-    from ..sources.parquet import read_events
-
     return read_events(spark, f"{folder.rstrip('/')}/archive_events.parquet")
 
 
 def write_verify(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    from ..session import work_dir
-    from ..sources.parquet import write_verify as verify
-
-    return verify(archive_events(spark, folder), output or work_dir(spark, "verify"))
+    """Store the archive, reload it and report its shape and size."""
+    return verify_written(archive_events(spark, folder), output or work_dir(spark, "verify"))
 
 
 def profile_job(spark: SparkSession, folder: str) -> DataFrame:
