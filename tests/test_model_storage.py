@@ -82,3 +82,21 @@ def test_approx_reports_bounds(spark, folder):
         for q, v in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - q * n) <= 0.001 * n + 1 for k in ranks)
+
+
+def test_metrics_match_mllib_evaluators(spark, folder):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    preds = tr.forest_predict(spark, folder).cache()
+    mine = M.classifier_metrics(preds).collect()[0]
+    scored = preds.select(
+        F.col("label").cast("double").alias("label"), "prediction",
+        array_to_vector(F.array(1.0 - F.col("probability"), F.col("probability"))).alias("raw"),
+    )
+    auc = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", numBins=0).evaluate(scored)
+    multi = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    assert mine["auc_roc"] == pytest.approx(auc, abs=1e-9)
+    assert mine["accuracy"] == pytest.approx(multi.setMetricName("accuracy").evaluate(scored), abs=1e-12)
+    assert mine["f1_score"] == pytest.approx(multi.setMetricName("f1").evaluate(scored), abs=1e-12)
+    preds.unpersist()
