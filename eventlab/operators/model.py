@@ -106,6 +106,36 @@ def predict(model: RandomForestClassificationModel, df: DataFrame, keys: Sequenc
                          F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def calibration_table(pred: DataFrame, bins: int = 10, score: str = "probability", label: str = LABEL) -> DataFrame:
+    """Reliability table of a score in [0, 1]: ``bins`` equal-width bins
+    (closed on the left, the last on both sides); per bin the rows, the mean
+    score and the observed share of signal.  Empty bins are listed with n = 0.
+
+    One aggregation with map-side partial results; the output has ``bins`` rows.
+    """
+    s = F.col(score).cast("double")
+    guess = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    # Move a value by one bin where rounding in s * bins put it past an edge.
+    b = (
+        F.when((guess > 0) & (s < guess / F.lit(float(bins))), guess - 1)
+        .when((guess < bins - 1) & (s >= (guess + 1) / F.lit(float(bins))), guess + 1)
+        .otherwise(guess)
+    )
+    agg = pred.where(s.isNotNull()).groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(s).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("signal_rate"),
+    )
+    grid = pred.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(F.broadcast(agg), "bin", "left").select(
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lo"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("hi"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "mean_score", "signal_rate",
+    )
+
+
 def classifier_metrics(pred: DataFrame, score: str = "probability", prediction: str = "prediction",
                        label: str = LABEL) -> DataFrame:
     """n, ROC AUC of the score (ties one half), accuracy and support-weighted F1.

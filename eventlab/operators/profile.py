@@ -125,6 +125,52 @@ def feature_summary(
     return out.select(*lead, "n", r("mean"), r("std"), r("min"), r("p25"), r("p50"), r("p75"), r("max"))
 
 
+def feature_drift(clean: DataFrame, by: str, features: Sequence[str] = FEATURES, places: int = 4) -> DataFrame:
+    """Per group of ``by`` (null is a group of its own) and feature: events,
+    finite values, non-finite values, mean, sample std, min and max of the
+    finite values, and ``mean_shift``, the distance of the group mean from
+    the mean over every group in units of the overall standard deviation.
+
+    One aggregation over the unpivoted table.  The overall moments are
+    pooled from the per-group ones (a groups x features table), so the
+    events are read once however many groups there are.
+    """
+    cast = clean.select(by, *[F.col(c).cast("double").alias(c) for c in features])
+    long = cast.unpivot([by], list(features), "feature", "raw")
+    v = finite_or_null(F.col("raw"))
+    stats = long.groupBy(by, "feature").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(v).alias("n"),
+        F.count(F.when(F.col("raw").isNotNull() & v.isNull(), 1)).alias("nonfinite"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    # One row per group and feature: small enough to keep on the driver.
+    stats = clean.sparkSession.createDataFrame(stats.collect(), stats.schema)
+    w = Window.partitionBy("feature")
+    total = F.sum("n").over(w)
+    pooled = stats.withColumn(
+        "all_mean", F.sum(F.col("n") * F.col("mean")).over(w) / total
+    ).withColumn(
+        "all_ss",
+        F.sum(
+            F.coalesce((F.col("n") - 1) * F.col("std") * F.col("std"), F.lit(0.0))
+            + F.coalesce(F.col("n") * (F.col("mean") - F.col("all_mean")) ** 2, F.lit(0.0))
+        ).over(w),
+    ).withColumn("all_std", F.sqrt(F.try_divide(F.col("all_ss"), total - 1)))
+    shift = F.when(F.col("all_std") > 0, (F.col("mean") - F.col("all_mean")) / F.col("all_std"))
+
+    def r(c: F.Column, name: str) -> F.Column:
+        return F.bround(c, places).alias(name)
+
+    return pooled.select(
+        by, "feature", "n_events", "n", "nonfinite",
+        *[r(F.col(c), c) for c in ("mean", "std", "min", "max")], r(shift, "mean_shift"),
+    )
+
+
 def feature_quantiles_approx(clean: DataFrame, features: Sequence[str] = FEATURES, accuracy: int = 10_000) -> DataFrame:
     """n and approximate quartiles per feature, rank error at most n / accuracy."""
     long = to_long(clean, features)

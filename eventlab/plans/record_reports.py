@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.frames import FRAME_OK
-from ..operators import audits
-from ..session import work_dir
+from ..operators import audits, profile
+from ..session import small_lookup, work_dir
 from ..sources import records as rec
 from ..sources.tables import raw_records, shard_deliveries
 from . import etl
@@ -119,3 +119,24 @@ def shard_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard's current file: frames, losses by cause, kept
     records, duplicates and signal share."""
     return audits.shard_quality_report(raw_records(spark, folder))
+
+
+def feature_drift_by_landing_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing week of the shard file and feature: how the events the
+    ETL keeps (each shard's current file, lenient rule) are distributed,
+    and how far each week's mean lies from the mean over all weeks.
+
+    A producer that changes its export shows up as a week whose means or
+    non-finite counts stand out.  Weeks start on Monday (UTC); files with
+    no entry in the landing log form a week of their own (null).
+    """
+    keys = ["delivery_id", "shard", "record_index"]
+    current = rec.latest_files(raw_records(spark, folder))
+    kept = rec.tolerant_rows(rec.decode(rec.readable(current), keys), keys)
+    # One row per logged delivery: broadcast only when proven small.
+    weeks = small_lookup(
+        audits.distinct_log(shard_deliveries(spark, folder)).select(
+            "delivery_id", F.to_date(F.date_trunc("week", "landed_at")).alias("landing_week")
+        )
+    )
+    return profile.feature_drift(kept.join(weeks, "delivery_id", "left"), "landing_week")

@@ -152,6 +152,20 @@ def validation_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     ).select(*[F.bround(c, 4).alias(c) for c in ("auc_roc", "accuracy", "f1_score")], "n_train", "n_validation")
 
 
+def forest_predict_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Signal probability and predicted class of every complete clean
+    validation event, by the forest fitted on every complete clean
+    training event."""
+    model = M.fit_forest(M.complete_rows(clean_archive(spark, folder, "train")))
+    return M.predict(model, M.complete_rows(clean_archive(spark, folder, "validation")), ARCHIVE_KEYS)
+
+
+def validation_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """How well the validation scores match observed signal rates, per
+    probability bin: the table behind a reliability chart."""
+    return M.calibration_table(forest_predict_validation(spark, folder), bins)
+
+
 def train_on_etl_output(spark: SparkSession, etl_output: str, output: str) -> DataFrame:
     """Fit and evaluate on the ETL job's train split, leaving out rows with a
     non-finite feature; training_records counts the ETL's train rows."""

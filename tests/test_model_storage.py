@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,24 @@ def test_metrics_match_mllib_evaluators(spark, folder):
     assert mine["accuracy"] == pytest.approx(multi.setMetricName("accuracy").evaluate(scored), abs=1e-12)
     assert mine["f1_score"] == pytest.approx(multi.setMetricName("f1").evaluate(scored), abs=1e-12)
     preds.unpersist()
+
+
+def test_validation_scores_and_calibration(spark, folder):
+    preds = tr.forest_predict_validation(spark, folder).cache()
+    rows = preds.collect()
+    # Exact copies share their key, so keys are compared with their counts.
+    valid = M.complete_rows(ar.clean_archive(spark, folder, "validation")).collect()
+    keys = Counter((r["source_shard"], r["record_index"]) for r in valid)
+    assert Counter((r["source_shard"], r["record_index"]) for r in rows) == keys
+    assert all(0.0 <= r["probability"] <= 1.0 and r["prediction"] == float(r["probability"] > 0.5) for r in rows)
+    bins: dict[int, list] = {k: [] for k in range(10)}
+    for r in rows:
+        k = max(k for k in range(10) if k / 10 <= r["probability"])
+        bins[k].append(r)
+    exp = []
+    for k, rs in bins.items():
+        mean = sum(r["probability"] for r in rs) / len(rs) if rs else None
+        rate = sum(r["label"] for r in rs) / len(rs) if rs else None
+        exp.append((k, k / 10, (k + 1) / 10, len(rs), mean, rate))
+    assert_same_rows(M.calibration_table(preds), exp)
+    preds.unpersist()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
+import numpy as np
 import pytest
 
 from eventlab.plans import record_reports as rr
+from eventlab.schema import FEATURES
 
 from . import brute
 from .helpers import assert_same_rows
@@ -217,3 +220,41 @@ def test_shard_quality_report(spark, folder):
         exp.append((rs[0]["shard"], d, len(rs), len(readable), dec, len(labs) - len(kept), len(kept),
                     dups.get(rs[0]["shard"], 0), 100.0 * sum(kept) / len(kept) if kept else None))
     assert_same_rows(rr.shard_quality_report(spark, folder), exp)
+
+
+def _week_start(ts):
+    if ts is None:
+        return None
+    day = ts.date()
+    return day - datetime.timedelta(days=day.weekday())
+
+
+def test_feature_drift_by_landing_week(spark, folder):
+    week_of = {r["delivery_id"]: _week_start(r["landed_at"]) for r in brute.table(folder, "shard_deliveries")}
+    groups: dict = {}
+    for r in brute.readable(brute.latest(brute.analysed(folder))):
+        if r["error"] is not None or brute.truncated(r["label"]) is None:
+            continue
+        f = list(r["floats"])
+        for i in (5, 9, 13, 17):
+            if f[i] < 0:
+                f[i] = 0.0
+        groups.setdefault(week_of.get(r["delivery_id"]), []).append(f)
+    exp = {}
+    for j, name in enumerate(FEATURES):
+        every = np.array([f[j] for rows in groups.values() for f in rows], dtype=float)
+        every = every[np.isfinite(every)]
+        mu, sd = every.mean(), every.std(ddof=1)
+        for week, rows in groups.items():
+            col = np.array([f[j] for f in rows], dtype=float)
+            fin = col[np.isfinite(col)]
+            std = fin.std(ddof=1) if len(fin) > 1 else None
+            stats = (fin.mean(), std, fin.min(), fin.max(), (fin.mean() - mu) / sd) if len(fin) else (None,) * 5
+            exp[(week, name)] = (len(col), len(fin), len(col) - len(fin), *stats)
+    got = {(r["landing_week"], r["feature"]): tuple(r)[2:] for r in rr.feature_drift_by_landing_week(spark, folder).collect()}
+    assert got.keys() == exp.keys()
+    for k, e in exp.items():
+        g = got[k]
+        assert g[:3] == e[:3], k
+        for a, b in zip(g[3:], e[3:]):
+            assert (a is None and b is None) or abs(a - b) <= 1.01e-4, (k, g, e)

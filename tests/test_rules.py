@@ -143,3 +143,35 @@ def test_exact_quantiles_refinement(spark):
     got = {r["q"]: r["quantile"] for r in exact_quantiles(df, ["k"], qs, final_rows=50, buckets=8).collect()}
     for q in qs:
         assert got[q] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
+
+
+def test_feature_drift_edge_groups(spark):
+    # Made-up values: a normal group, a one-value group, an all-non-finite
+    # group and a null group key.
+    rows = [("a", 1.0), ("a", 3.0), ("a", None), ("b", 5.0), ("c", NAN), ("c", INF), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r for r in profile.feature_drift(df, "g", ["x"]).collect()}
+    every = np.array([1.0, 3.0, 5.0, 2.0])
+    mu, sd = every.mean(), every.std(ddof=1)
+    a = got["a"]
+    assert (a["n_events"], a["n"], a["nonfinite"]) == (3, 2, 0)
+    assert a["mean"] == 2.0 and a["std"] == pytest.approx(math.sqrt(2.0), abs=1e-4)
+    assert a["mean_shift"] == pytest.approx((2.0 - mu) / sd, abs=1e-4)
+    b = got["b"]
+    assert (b["n"], b["std"], b["min"], b["max"]) == (1, None, 5.0, 5.0)
+    c = got["c"]
+    assert (c["n_events"], c["n"], c["nonfinite"], c["mean"], c["mean_shift"]) == (2, 0, 2, None, None)
+    assert got[None]["mean_shift"] == pytest.approx((2.0 - mu) / sd, abs=1e-4)
+
+
+def test_calibration_bins_at_edges(spark):
+    from eventlab.operators.model import calibration_table
+
+    # Made-up scores on and near the bin edges, plus a null score.
+    scores = [(0.0, 0), (0.1, 1), (0.3, 0), (0.3, 1), (0.7, 1), (0.9999, 1), (1.0, 1), (None, 0)]
+    df = spark.createDataFrame(scores, "probability double, label int")
+    got = {r["bin"]: (r["n"], r["mean_score"], r["signal_rate"]) for r in calibration_table(df, 10).collect()}
+    assert sorted(got) == list(range(10))
+    assert got[0] == (1, 0.0, 0.0) and got[1] == (1, 0.1, 1.0) and got[3] == (2, 0.3, 0.5)
+    assert got[7] == (1, 0.7, 1.0) and got[9][0] == 2 and got[9][2] == 1.0
+    assert got[2] == (0, None, None)
