@@ -174,16 +174,19 @@ def shard_quality_report(frames: DataFrame) -> DataFrame:
     lost to decoding and to the label rule, records kept, records whose
     content repeats an earlier record, and the signal share of kept records.
 
-    Built from the same per-frame outcomes as the ETL, in one grouped
-    aggregation per shard, plus the duplicate audit's per-record result.
+    Built from the same per-frame outcomes as the reject table, in one
+    grouped aggregation per shard, plus the duplicate audit's per-record
+    result.
     """
     from ..functions.columns import truncated_label
 
     current = rec.latest_files(frames)
-    table = reject_table(current).select("shard", "record_index", "reason")
     dups = duplicate_record_audit(frames).groupBy("shard").agg(F.count(F.lit(1)).alias("duplicates"))
-    decoded = rec.decode(current, ["delivery_id", "shard", "record_index"])
-    outcome = decoded.join(table, ["shard", "record_index"], "left")
+    # Each frame's outcome from one decode and the per-delivery first bad
+    # frame (a size-checked lookup): no join of frame rows against frame rows.
+    bad = small_lookup(rec.first_bad_frames(current).select("delivery_id", "first_bad_index"))
+    decoded = rec.decode(current, ["delivery_id", "shard", "record_index"]).join(bad, "delivery_id", "left")
+    outcome = decoded.withColumn("reason", rec.reject_reason(decoded, F.col("first_bad_index")))
     label = truncated_label(F.col("label").cast("double"))
     kept = F.col("reason").isNull()
     per_shard = outcome.groupBy("shard").agg(
