@@ -157,6 +157,34 @@ def manifest_reconcile(frames: DataFrame, deliveries: DataFrame) -> DataFrame:
     return out.withColumn("complete", complete)
 
 
+def producer_delivery_report(frames: DataFrame, deliveries: DataFrame, limit_seconds: float = 86_400.0) -> DataFrame:
+    """Per producer (trimmed and lower-cased, so spellings of one name count
+    together): logged deliveries, deliveries whose file never arrived, files
+    with fewer intact frames than claimed, deliveries without a claim or a
+    production time, late deliveries and the mean lag in hours.
+
+    Files that arrived without a log entry form the null producer.  Built
+    from the manifest check (one row per delivery) and the log, both keyed
+    by delivery_id, so only per-delivery rows are joined.
+    """
+    log = distinct_log(deliveries).select(
+        "delivery_id", F.lower(F.regexp_replace("producer", r"^\s+|\s+$", "")).alias("producer"),
+        (F.expr("timestampdiff(MICROSECOND, produced_at, landed_at)").cast("double") / 1e6).alias("lag_seconds"),
+    )
+    per_delivery = manifest_reconcile(frames, deliveries).join(log, "delivery_id", "left")
+    listed = F.col("listed")
+    return per_delivery.groupBy("producer").agg(
+        F.count_if(listed).alias("deliveries"),
+        F.count_if(~listed).alias("unlisted_files"),
+        F.count_if(listed & ~F.col("has_file")).alias("missing_files"),
+        F.count_if(F.col("has_file") & (F.col("intact_frames") < F.col("claimed_records"))).alias("short_files"),
+        F.count_if(listed & F.col("claimed_records").isNull()).alias("unclaimed"),
+        F.count_if(listed & F.col("lag_seconds").isNull()).alias("unknown_produced"),
+        F.count_if(F.col("lag_seconds") > F.lit(float(limit_seconds))).alias("late"),
+        F.bround(F.avg("lag_seconds") / 3600.0, 4).alias("mean_lag_hours"),
+    )
+
+
 def reject_table(current: DataFrame) -> DataFrame:
     """Every frame of the given files that the tolerant rule does not keep,
     with its reason and raw frame bytes."""

@@ -140,3 +140,10 @@ def feature_drift_by_landing_week(spark: SparkSession, folder: str) -> DataFrame
         )
     )
     return profile.feature_drift(kept.join(weeks, "delivery_id", "left"), "landing_week")
+
+
+def producer_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer: deliveries, missing and short files, unstated claims
+    and production times, late deliveries and mean lag, to tell which
+    exporting job needs attention."""
+    return audits.producer_delivery_report(raw_records(spark, folder), shard_deliveries(spark, folder))

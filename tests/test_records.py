@@ -258,3 +258,34 @@ def test_feature_drift_by_landing_week(spark, folder):
         assert g[:3] == e[:3], k
         for a, b in zip(g[3:], e[3:]):
             assert (a is None and b is None) or abs(a - b) <= 1.01e-4, (k, g, e)
+
+
+def test_producer_delivery_report(spark, folder):
+    log = {r["delivery_id"]: r for r in brute.table(folder, "shard_deliveries")}
+    files = brute.by_delivery(brute.analysed(folder))
+    acc: dict = {}
+    for d in set(log) | set(files):
+        rs = files.get(d, [])
+        bad = brute.first_bad(rs)
+        intact = sum(1 for r in rs if bad is None or r["record_index"] < bad["record_index"])
+        e = log.get(d)
+        name = e["producer"].strip().lower() if e and e["producer"] is not None else None
+        lag = (e["landed_at"] - e["produced_at"]).total_seconds() if e and e["produced_at"] else None
+        a = acc.setdefault(name, {"n": 0, "unlisted": 0, "missing": 0, "short": 0, "unclaimed": 0,
+                                  "unknown": 0, "late": 0, "lags": []})
+        claimed = e["claimed_records"] if e else None
+        a["n"] += e is not None
+        a["unlisted"] += e is None
+        a["missing"] += e is not None and not rs
+        a["short"] += bool(rs) and claimed is not None and intact < claimed
+        a["unclaimed"] += e is not None and claimed is None
+        a["unknown"] += e is not None and lag is None
+        a["late"] += lag is not None and lag > 86400
+        if lag is not None:
+            a["lags"].append(lag)
+    exp = [
+        (p, a["n"], a["unlisted"], a["missing"], a["short"], a["unclaimed"], a["unknown"], a["late"],
+         round(sum(a["lags"]) / len(a["lags"]) / 3600.0, 4) if a["lags"] else None)
+        for p, a in acc.items()
+    ]
+    assert_same_rows(rr.producer_delivery_report(spark, folder), exp, places=4)
