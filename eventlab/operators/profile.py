@@ -30,14 +30,12 @@ def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (), name
 def with_every_feature(df: DataFrame, source: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Left-join a per-(group, feature) result onto every group of ``source``
     and every feature, so features without values keep their row."""
-    spark = source.sparkSession
-    feats = spark.createDataFrame([(c,) for c in features], "feature string")
+    names = F.explode(F.array(*[F.lit(c) for c in features])).alias("feature")
     if by:
-        # One row per group: a small table.
-        groups = source.select(*by).distinct()
-        grid = groups.join(F.broadcast(feats), how="cross")
+        # One row per group (a small table), then one per group and feature.
+        grid = source.select(*by).distinct().select(*by, names)
     else:
-        grid = feats
+        grid = source.sparkSession.range(1).select(names)
     return grid.join(df, [*by, "feature"], "left")
 
 
