@@ -96,10 +96,17 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The documents that stay, one row for each distinct text, all columns kept."""
-    kept = deduplicate(docs, index).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    stay = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
-    return stay.dropDuplicates(["doc_id"])
+    """The documents that stay, all columns kept.  Rows that repeat a doc_id are
+    one document, and one of them stays."""
+    staging = Staging(docs.sparkSession, "distinct-documents")
+    decided = staging.save(deduplicate(docs, index).select("doc_id", "kept"), "decided")
+    by_id = decided.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    stay = staging.without(docs, by_id.filter("not kept"))
+    repeated = staging.save(by_id.filter("kept and rows > 1").select(F.col("doc_id").alias("_again")), "repeated")
+    if repeated.isEmpty():
+        return stay
+    same = stay["doc_id"].eqNullSafe(repeated["_again"])
+    return stay.join(repeated, same, "left_anti").union(stay.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def exact_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

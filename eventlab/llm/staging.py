@@ -7,6 +7,7 @@ the lineage of what follows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlab.session import work_dir
 
@@ -27,3 +28,12 @@ class Staging:
         """Remove a table of this run that nothing reads any more."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def without(self, docs: DataFrame, dropped: DataFrame) -> DataFrame:
+        """The rows of ``docs`` whose doc_id is not among ``dropped``.
+
+        The list is staged, so that Spark knows its size and broadcasts it if it
+        is small, which leaves the texts where they are.
+        """
+        dropped = self.save(dropped.select(F.col("doc_id").alias("_dropped_id")).distinct(), "dropped")
+        return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped_id"]), "left_anti")
