@@ -16,7 +16,7 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose tokens are remembered, and with them the memory of one task.
 REMEMBERED_PIECES = 400_000
-#: Pieces that begin alike share the table of their prefixes up to this length in bytes.
+#: Pieces of at most this length in bytes share one table of prefixes.
 SHARED_PREFIX = 24
 
 
@@ -40,6 +40,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class _Pieces(dict):
+    """Number of each piece met so far; a new one is encoded when it is asked for."""
+
+    def __init__(self, encoder: PrefixEncoder):
+        self.encoder = encoder
+
+    def __missing__(self, piece: str) -> int:
+        return self.encoder._place(piece)
+
+
 class PrefixEncoder:
     """Encodes and decodes texts by a table of token ranks."""
 
@@ -55,8 +65,8 @@ class PrefixEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._shared: dict[bytes | None, int] = {}
-        self._index: dict[str, int] = {}
+        self._shared: dict[bytes, int] = {}
+        self._index = _Pieces(self)
         self._starts, self._counts, self._ids = array("q"), array("q"), array("i")
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -104,31 +114,37 @@ class PrefixEncoder:
             self._apart[pair] = known
         return known
 
+    def _last_token(self, data: bytes, end: int, last: Callable[[int], int]) -> int:
+        """The token that comes last in the encoding of ``data[:end]``, given
+        those of shorter prefixes."""
+        ranks, apart = self.ranks, self._apart
+        for start in range(end - 1, max(-1, end - self.longest - 1), -1):
+            token = ranks.get(data[start:end])
+            if token is None:
+                continue
+            if not start:
+                if self._whole(token):
+                    return token
+                continue
+            before = last(start)
+            stays = apart.get((before, token))
+            if self.stays_apart(before, token) if stays is None else stays:
+                return token
+        raise ValueError("the ranks lack a single byte")
+
     def extend_prefixes(self, data: bytes, last: list[int]) -> None:
         """Complete the table of last tokens of ``data``: ``last[i]`` belongs to
         the prefix of i + 1 bytes, and what the table holds already stays."""
-        shared, ranks, apart = self._shared, self.ranks, self._apart
         for end in range(len(last) + 1, len(data) + 1):
-            prefix = data[:end] if end <= SHARED_PREFIX else None
-            found = shared.get(prefix)
-            if found is None:
-                for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-                    token = ranks.get(data[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        stays = apart.get((last[start - 1], token))
-                        if stays if stays is not None else self.stays_apart(last[start - 1], token):
-                            found = token
-                            break
-                    elif self._whole(token):
-                        found = token
-                        break
-                else:
-                    raise ValueError("the ranks lack a single byte")
-                if prefix is not None:
-                    shared[prefix] = found
-            last.append(found)
+            last.append(self._last_token(data, end, lambda at: last[at - 1]))
+
+    def _shared_last(self, data: bytes, end: int) -> int:
+        """As in the table of ``extend_prefixes``, from one table for all short pieces."""
+        prefix = data[:end]
+        found = self._shared.get(prefix)
+        if found is None:
+            found = self._shared[prefix] = self._last_token(data, end, lambda at: self._shared_last(data, at))
+        return found
 
     def _whole(self, token: int) -> bool:
         if token not in self._made:
@@ -140,12 +156,14 @@ class PrefixEncoder:
         """Tokens of one match of the split pattern."""
         if data in self.ranks:
             return [self.ranks[data]]
-        last: list[int] = []
-        self.extend_prefixes(data, last)
         found, end = [], len(data)
+        if end > SHARED_PREFIX:
+            last: list[int] = []
+            self.extend_prefixes(data, last)
         while end:
-            found.append(last[end - 1])
-            end -= len(self.tokens[last[end - 1]])
+            token = last[end - 1] if len(data) > SHARED_PREFIX else self._shared_last(data, end)
+            found.append(token)
+            end -= len(self.tokens[token])
         return found[::-1]
 
     def _place(self, piece: str) -> int:
@@ -160,12 +178,9 @@ class PrefixEncoder:
         """Token ids of all texts in a row, and each text's offsets in them."""
         if len(self._index) > REMEMBERED_PIECES:
             self._forget()
-        index, place = self._index, self._place
-        used, pieces = [], [0]
+        used, pieces = array("q"), [0]
         for text in texts:
-            for piece in self.pieces.findall(text):
-                at = index.get(piece)
-                used.append(place(piece) if at is None else at)
+            used.extend(map(self._index.__getitem__, self.pieces.findall(text)))
             pieces.append(len(used))
         at = np.array(used, dtype=np.int64)
         counts = np.frombuffer(self._counts, dtype=np.int64)[at] if used else at
@@ -183,10 +198,13 @@ def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTE
     ``rank_path`` on the driver; tasks get its content with the job.
     """
     ship_code()
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_path)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PrefixEncoder(ranks.value, pattern)
+        # A worker's tasks share its copy of the broadcast, and so the pieces it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = PrefixEncoder(shared.value["ranks"], pattern)
+        encoder = shared.value["encoder"]
         for batch in batches:
             _, offsets = text_bytes(batch.column(1))
             for at, end in slices(offsets):
