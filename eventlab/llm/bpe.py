@@ -29,8 +29,9 @@ from eventlab.session import ship_code
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose tokens are remembered, and with them the memory of one task.
-REMEMBERED_PIECES = 400_000
+#: How much is remembered between texts, which bounds the memory of a worker.
+REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PREFIXES = 300_000
 #: Pieces of at most this length in bytes share one table of prefixes.
 SHARED_PREFIX = 24
 
@@ -109,7 +110,7 @@ class PrefixEncoder:
                     # Of equal merges the leftmost comes first.
                     if rank < right_used and rank <= left_used and rank != math.inf:
                         known = False
-            if len(self._apart) > 4 * REMEMBERED_PIECES:
+            if len(self._apart) > REMEMBERED_PREFIXES:
                 self._apart.clear()
             self._apart[pair] = known
         return known
@@ -178,6 +179,8 @@ class PrefixEncoder:
         """Token ids of all texts in a row, and each text's offsets in them."""
         if len(self._index) > REMEMBERED_PIECES:
             self._forget()
+        if len(self._shared) > REMEMBERED_PREFIXES:
+            self._shared.clear()
         used, pieces = array("q"), [0]
         for text in texts:
             used.extend(map(self._index.__getitem__, self.pieces.findall(text)))
