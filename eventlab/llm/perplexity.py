@@ -29,9 +29,9 @@ from eventlab.session import ship_code
 
 START, END = np.uint64(0x5374617274000001), np.uint64(0x456E640000000001)
 #: Distinct pairs a counting task holds before it hands them on.
-HELD = 1 << 21
+HELD = 1 << 20
 #: Tokens for each range of the hash space: what one merging task holds.
-RANGE_TOKENS = 4_000_000
+RANGE_TOKENS = 1_500_000
 #: A word with more than this share of all tokens has its pairs spread over all ranges.
 COMMON_SHARE = 1 / 2000
 _TOP = np.uint64(0xFFFF << 48)
@@ -307,7 +307,9 @@ class BigramModel:
         """Per document: tokens, known tokens, and the log10 probability under this
         model and under single words with 0.1 added to each count."""
         before, tokens, ends = token_pairs(words)
-        word, context = self.words.find(tokens), self.words.find(before)
+        word, starts = self.words.find(tokens), np.concatenate([[0], ends[:-1]])
+        context = np.roll(word, 1)  # what is known of the token before
+        context[starts] = self.words.find(before[:1])
         pair = self.pairs.find(pair_keys(before, tokens, self.common))["count"].astype(np.float64)
         total = max(1, self.distinct_pairs)
         spread = self.word_discounts
@@ -322,7 +324,6 @@ class BigramModel:
         chance = (pair - take[np.minimum(pair, 3).astype(np.int64)]) / followed + back * single
         count = word["count"]
         base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
-        starts = np.concatenate([[0], ends[:-1]])
         return {
             "n_tokens": np.diff([0, *ends]),
             "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
