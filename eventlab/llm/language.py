@@ -169,7 +169,8 @@ def fit_language(labelled: DataFrame) -> ByteReader | None:
     spark = labelled.sparkSession
     shares = spark.createDataFrame([(k, FIT_DOCUMENTS / n) for k, n in counts.items()], "lang string, share double")
     spot = F.pmod(F.xxhash64(F.lit("fit"), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(shares, "lang").filter(spot < F.col("share")).select("doc_id", "text", "lang")
+    sample = labelled.join(F.broadcast(shares), "lang")  # one row per language
+    sample = sample.filter(spot < F.col("share")).select("doc_id", "text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,8 +25,6 @@ from eventlab.session import ship_code
 
 BANDS = 32
 BAND_ROWS = 4
-#: Turns in which documents unlike their bucket's centre get another centre.
-TURNS = 3
 
 
 def shingle_sets(words: WordSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +121,14 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return full.mapInArrow(run, "doc_id long, centre long, similar boolean")
 
 
+def _star_pairs(members: DataFrame) -> DataFrame:
+    """Each document with the smallest one of every bucket it is in: doc_id, centre."""
+    members = members.select("doc_id", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
+    found = members.join(centres.filter("centre < last").drop("last"), "bucket").filter("doc_id != centre")
+    return found.select("doc_id", "centre").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar.
 
@@ -141,24 +147,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Equal sets are linked outright, and one document stands for them from here on.
     sets = staging.save(usable.groupBy(same).agg(F.min("doc_id").alias("centre"), F.count("*").alias("copies")), "sets")
     links = usable.join(sets.filter("copies > 1"), same).select("doc_id", "centre").filter("doc_id != centre")
-    members = usable.join(sets.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi")
-    members = members.select("doc_id", F.explode("buckets").alias("bucket")).distinct()
-    texts = None
-    for turn in range(TURNS):
-        centres = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size")).filter("size > 1")
-        compared = members.join(centres, "bucket").filter("doc_id != centre").select("bucket", "doc_id", "centre")
-        compared = staging.save(compared, f"compared-{turn}")
-        pairs = staging.save(compared.select("doc_id", "centre").distinct(), f"pairs-{turn}")
-        if texts is None:
-            involved = pairs.select("doc_id").union(pairs.select("centre")).distinct()
-            texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
-            texts = staging.save(texts.dropDuplicates(["doc_id"]), "texts")
-        judged = staging.save(_similar(pairs, texts, width, percent), f"judged-{turn}")
-        links = links.union(judged.filter("similar").select("doc_id", "centre"))
-        unlike = judged.filter("not similar")
-        if unlike.isEmpty():
-            break
-        members = compared.join(unlike, ["doc_id", "centre"], "left_semi").select("doc_id", "bucket")
+    members = usable.join(sets.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "buckets")
+    pairs = staging.save(_star_pairs(members), "pairs")
+    involved = pairs.select("doc_id").union(pairs.select("centre")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = staging.save(texts.join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    judged = staging.save(_similar(pairs, texts, width, percent), "judged")
+    # A passage that many documents share can put them under a centre unlike all of
+    # them.  Those meet once more, in buckets so fine that they are sorted apart.
+    unlike = judged.filter("not similar").select("doc_id").distinct()
+    following = F.concat(F.slice("buckets", 2, BANDS - 1), F.slice("buckets", 1, 1))
+    finer = F.zip_with("buckets", following, lambda x, y: F.xxhash64(x, y))
+    again = _star_pairs(members.join(unlike, "doc_id", "left_semi").select("doc_id", finer.alias("buckets")))
+    again = again.join(judged.select("doc_id", "centre"), ["doc_id", "centre"], "left_anti")
+    rejudged = staging.save(_similar(again, texts, width, percent), "judged-again")
+    links = links.union(judged.union(rejudged).filter("similar").select("doc_id", "centre"))
     groups = connected_components(links, staging)
     component = F.coalesce("component", "doc_id")
     return found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
