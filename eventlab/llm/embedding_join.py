@@ -23,7 +23,7 @@ from eventlab.llm.staging import Staging
 from eventlab.session import ship_code
 
 LEADING = 6
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 4096
 LEAF_ROWS = 512
 #: Vectors from which the principal dimensions are found; they only steer what is skipped.
 FIT_VECTORS = 5000
@@ -210,7 +210,6 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     pairs = staging.save(pairs.select("block", "other").distinct(), "pairs")
     others = blocks.select(F.col("block").alias("other"), F.col("ids").alias("other_ids"), F.col("rows").alias("other_rows"))
     full = pairs.join(blocks.select("block", "ids", "rows"), "block").join(others, "other")
-    full = full.repartition(max(1, pairs.count()), "block", "other")
     links = staging.save(_links(full, size, axes, least), "links")
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(links.select("vec_id", "centre"), staging).withColumnRenamed("node", "vec_id")
