@@ -83,12 +83,10 @@ def forest(features_col: str = "features_vec", label_col: str = LABEL, seed: int
 
 
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURES, **kw) -> RandomForestClassificationModel:
-    """Fit the forest.  Each tree level is one pass over the data, so a
-    small input is first spread over every core."""
-    from ..sources.records import spread
+    """Fit the forest; each tree level is one pass over the data."""
 
     data = assemble_vector(train, features).select("features_vec", F.col(LABEL).cast("double").alias(LABEL))
-    return forest(**kw).fit(spread(data))
+    return forest(**kw).fit(data)
 
 
 def tree_summary(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:

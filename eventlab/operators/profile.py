@@ -272,7 +272,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = (*FEATURES, LABEL
         varies & (var_a > 0) & (var_b > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b)))
     )
     names = F.array(*[F.lit(c) for c in columns])
-    return sums.select(
+    # Every pair has a row, also without any input.
+    grid = df.sparkSession.createDataFrame([(i, j) for i in range(len(columns)) for j in range(len(columns))], "i int, j int")
+    return grid.join(sums, ["i", "j"], "left").select(
         F.element_at(names, F.col("i") + 1).alias("col_a"),
         F.element_at(names, F.col("j") + 1).alias("col_b"),
         corr.alias("corr"),

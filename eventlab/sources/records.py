@@ -46,7 +46,7 @@ def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False
         schema += ", digest binary"
     cols = list(dict.fromkeys(keep + ["frame"]))
     ship_code()
-    source = spread(frames.select(*cols))
+    source = frames.select(*cols)
 
     def run(batches):
         return fr.check_batches(batches, keep, decode=decode, digest=digest)
@@ -54,18 +54,6 @@ def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False
     return source.mapInArrow(run, schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before Python work.
-
-    Large inputs already arrive in many splits and are left alone, so this
-    never adds a shuffle to a big scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Check and decode every frame; ``error`` names the first failed check."""
     return check(frames, keep, decode=True)

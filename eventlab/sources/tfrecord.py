@@ -20,7 +20,6 @@ Options:
   files       comma-separated file list, used instead of ``path``
   splitBytes  bytes per range (default 134217728)
   batchRows   rows per Arrow batch (default 8192)
-  maxRecords  stop each range after this many frames (default: no limit)
 
 The streaming reader takes files from a landing folder in the order they
 land (modification time, then path); each micro-batch reads the files
@@ -185,7 +184,7 @@ def _verify(pending: list[tuple]) -> list[tuple]:
     ]
 
 
-def read_range(part: FileRange, batch_rows: int = 8192, max_records: int | None = None) -> Iterator[pa.RecordBatch]:
+def read_range(part: FileRange, batch_rows: int = 8192) -> Iterator[pa.RecordBatch]:
     """Frames starting inside one byte range, in bounded batches.
 
     The range stops at a cut frame or at a frame whose length header fails
@@ -202,8 +201,6 @@ def read_range(part: FileRange, batch_rows: int = 8192, max_records: int | None
         ordinal = 0
         pending: list[tuple] = []
         while pos < part.end or (part.start == 0 and part.end == 0 and pos < size):
-            if max_records is not None and ordinal >= max_records:
-                break
             if size - pos < 12:
                 pending.append((ordinal, pos, None, FRAME_CUT, None))
                 break
@@ -225,7 +222,7 @@ def read_range(part: FileRange, batch_rows: int = 8192, max_records: int | None
                     return
         rows = _verify([r for r in pending if r[3] == FRAME_OK]) if pending else []
         tail = [r + (True,) for r in pending if r[3] != FRAME_OK]
-        if pos >= part.end and pos < size and (max_records is None or ordinal < max_records) and not tail:
+        if pos >= part.end and pos < size and not tail:
             tail = _peek(f, pos, size, ordinal)
         rows = rows + tail
         stop = _header_failure(rows)
@@ -268,37 +265,39 @@ class _BatchReader(DataSourceReader):
         return file_ranges(self._files(), int(self.options.get("splitBytes", DEFAULT_SPLIT)))
 
     def read(self, partition: FileRange):
-        limit = self.options.get("maxRecords")
-        yield from read_range(partition, int(self.options.get("batchRows", 8192)), int(limit) if limit else None)
+        yield from read_range(partition, int(self.options.get("batchRows", 8192)))
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Landed files in (modification time, path) order; the offset is the
-    last (time, path) taken, kept in the query's checkpoint."""
+    """Landed files in (landing time, path) order; the offset is the last
+    (time, path) taken, kept in the query's checkpoint.
+
+    The landing time is when the file's entry last changed.  Copies that keep
+    an older modification time still land now, so none is passed over."""
 
     def __init__(self, options: dict):
         self.options = options
 
     def _landed(self) -> list[tuple[int, str]]:
         files = list_files(self.options["path"], self.options.get("suffix", ".tfrecord"))
-        return sorted((os.stat(p).st_mtime_ns, p) for p in files)
+        return sorted((os.stat(p).st_ctime_ns, p) for p in files)
 
     def initialOffset(self) -> dict:
-        return {"modified_ns": -1, "path": ""}
+        return {"landed_ns": -1, "path": ""}
 
     def latestOffset(self) -> dict:
         landed = self._landed()
         if not landed:
             return self.initialOffset()
         t, p = landed[-1]
-        return {"modified_ns": t, "path": p}
+        return {"landed_ns": t, "path": p}
 
     def partitions(self, start: dict, end: dict):
-        lo = (start["modified_ns"], start["path"])
-        hi = (end["modified_ns"], end["path"])
+        lo = (start["landed_ns"], start["path"])
+        hi = (end["landed_ns"], end["path"])
         chosen = [(t, p) for t, p in self._landed() if lo < (t, p) <= hi]
         return file_ranges([p for _, p in chosen], int(self.options.get("splitBytes", DEFAULT_SPLIT)),
-                           {p: t for t, p in chosen})
+                           {p: os.stat(p).st_mtime_ns for _, p in chosen})
 
     def read(self, partition: FileRange):
         yield from read_range(partition, int(self.options.get("batchRows", 8192)))
