@@ -45,8 +45,9 @@ def _binary_parts(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return buf, offsets[:-1], np.diff(offsets)
 
 
-def check_frames(frames: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Classify every frame of a batch.
+def check_frames(frames: pa.Array, intact: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Classify every frame of a batch; ``intact`` frames are known to pass
+    their checksums, which are then not computed again.
 
     Returns ``(status, n_bytes, data_start, buf)``: status per frame ('ok',
     'cut' or 'checksum'), the stated data length (-1 when the header itself
@@ -67,7 +68,7 @@ def check_frames(frames: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         stated[idx] = np.where(length64 <= np.uint64(2**62), length64, 2**62).astype(np.int64)
         status[idx[~fits]] = FRAME_CUT
         whole = idx[fits]
-        if len(whole):
+        if len(whole) and not intact:
             head_ok = mask(crc32c_ranges(buf, starts[whole], np.full(len(whole), 8))) == header_crc[fits]
             dlen = stated[whole]
             dstart = starts[whole] + HEADER_BYTES
@@ -96,13 +97,13 @@ def _float_list_array(blocks: list) -> pa.Array:
 
 def check_batches(
     batches: Iterator[pa.RecordBatch], keep: list[str], frame_col: str = "frame",
-    decode: bool = False, digest: bool = False,
+    decode: bool = False, digest: bool = False, intact: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: pass ``keep`` columns through and add check
     (and optionally decode, or content digest) columns for each frame."""
     for batch in batches:
         frames = batch.column(frame_col)
-        status, stated, data_start, buf = check_frames(frames)
+        status, stated, data_start, buf = check_frames(frames, intact)
         cols = [batch.column(c) for c in keep]
         names = list(keep)
         n_bytes = pa.array(stated, type=pa.int64(), mask=stated < 0)

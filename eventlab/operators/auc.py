@@ -9,8 +9,8 @@ the bounds, so partitions are balanced even when one group holds most
 rows) and sorted within partitions.  A first pass totals the negatives of
 each (partition, group) segment - a table of about one row per
 partition - which gives every segment its offset; a second pass computes
-running sums inside each partition in one vectorized step.  No task ever
-holds a whole group.
+running sums inside each partition.  Both passes go through a partition
+batch by batch, so no task ever holds a whole group or partition.
 
 Approximate: each score is binned at approximate quantiles of both
 classes, found in one aggregation with bounded memory, and values in one
@@ -20,7 +20,7 @@ bin count as ties.  With B bins per class the error is at most about
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,74 +28,89 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from ..session import ship_code
 
 
-def _segment_starts(table: pa.Table, key_names: list[str]) -> np.ndarray:
-    """Boolean mask of rows that start a new key group in a sorted table."""
-    new_group = np.zeros(table.num_rows, dtype=bool)
-    if table.num_rows:
-        new_group[0] = True
+def _segment_starts(batch: pa.RecordBatch, key_names: list[str]) -> np.ndarray:
+    """First row of every run of equal keys in a sorted batch."""
+    new_group = np.zeros(batch.num_rows, dtype=bool)
+    new_group[0] = True
     for k in key_names:
-        col = table.column(k)
-        if len(col) > 1:
-            a, b = col.slice(1), col.slice(0, len(col) - 1)
-            differ = pc.or_(
-                pc.fill_null(pc.not_equal(a, b), False), pc.not_equal(pc.is_null(a), pc.is_null(b))
-            )
-            new_group[1:] |= differ.to_numpy(zero_copy_only=False)
-    return new_group
-
-
-def _partition_table(batches) -> pa.Table | None:
-    tables = [pa.Table.from_batches([b]) for b in batches]
-    if not tables:
-        return None
-    table = pa.concat_tables(tables)
-    return table if table.num_rows else None
-
-
-def _segments(batches, key_names: list[str]):
-    """Per partition: one row per key group with its negatives total."""
-    from pyspark import TaskContext
+        col = batch.column(k)
+        a, b = col.slice(1), col.slice(0, len(col) - 1)
+        differ = pc.or_(
+            pc.fill_null(pc.not_equal(a, b), False), pc.not_equal(pc.is_null(a), pc.is_null(b))
+        )
+        new_group[1:] |= differ.to_numpy(zero_copy_only=False)
+    return np.flatnonzero(new_group)
 
-    table = _partition_table(batches)
-    if table is None:
-        return
-    pid = TaskContext.get().partitionId()
-    starts = np.nonzero(_segment_starts(table, key_names))[0]
-    n = table.column("n").to_numpy().astype(np.int64)
-    totals = np.add.reduceat(n, starts)
-    out = table.take(pa.array(starts)).select(key_names + ["s"])
-    out = out.append_column("pid", pa.array(np.full(len(starts), pid, dtype=np.int32)))
-    out = out.append_column("seg_n", pa.array(totals, type=pa.int64()))
-    yield from out.to_batches()
+
+def _runs(batches: Iterator[pa.RecordBatch], key_names: list[str]):
+    """Each non-empty batch of a sorted partition, with the first row and the
+    key of every run in it.  One batch is in memory at a time."""
+    for batch in batches:
+        if batch.num_rows:
+            starts = _segment_starts(batch, key_names)
+            keys = [batch.column(k).take(pa.array(starts)).to_pylist() for k in key_names]
+            yield batch, starts, list(zip(*keys)) if keys else [()] * len(starts)
 
 
-def _contributions(batches, key_names: list[str], offsets: dict):
-    """Per partition and key group: sum of p * (2b + n), and class totals."""
+def _segments(batches: Iterator[pa.RecordBatch], key_names: list[str], schema: pa.Schema):
+    """Per partition: one row per key group with its lowest score and its
+    negatives total.  A group that goes on in the next batch stays open."""
     from pyspark import TaskContext
 
-    table = _partition_table(batches)
-    if table is None:
-        return
     pid = TaskContext.get().partitionId()
-    start_mask = _segment_starts(table, key_names)
-    starts = np.nonzero(start_mask)[0]
-    n = table.column("n").to_numpy().astype(np.float64)
-    p = table.column("p").to_numpy().astype(np.float64)
-    cum = np.cumsum(n) - n
-    seg_id = np.cumsum(start_mask) - 1
-    first_rows = table.take(pa.array(starts)).select(key_names).to_pylist()
-    seg_offset = np.array([offsets[(pid, *[r[k] for k in key_names])] for r in first_rows], dtype=np.float64)
-    below = cum - cum[starts][seg_id] + seg_offset[seg_id]
-    contrib = p * (2.0 * below + n)
-    out = table.take(pa.array(starts)).select(key_names)
-    out = out.append_column("u2", pa.array(np.add.reduceat(contrib, starts)))
-    out = out.append_column("p", pa.array(np.add.reduceat(p, starts).astype(np.int64)))
-    out = out.append_column("n", pa.array(np.add.reduceat(n, starts).astype(np.int64)))
-    yield from out.to_batches()
+    key = low = None
+    total = 0
+    for batch, starts, keys in _runs(batches, key_names):
+        closed = []
+        negatives = np.add.reduceat(batch.column("n").to_numpy().astype(np.int64), starts)
+        lows = batch.column("s").take(pa.array(starts)).to_pylist()
+        for following, score, n in zip(keys, lows, negatives.tolist()):
+            if following != key:
+                if key is not None:
+                    closed.append((*key, low, pid, total))
+                key, low, total = following, score, 0
+            total += n
+        yield _rows(closed, schema)
+    if key is not None:
+        yield _rows([(*key, low, pid, total)], schema)
+
+
+def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _contributions(batches: Iterator[pa.RecordBatch], key_names: list[str], offsets: dict):
+    """Per batch and key group: sum of p * (2b + n), and class totals.
+
+    ``offsets`` holds each group's negatives in earlier partitions; those of
+    earlier batches are carried along.
+    """
+    from pyspark import TaskContext
+
+    pid = TaskContext.get().partitionId()
+    key, seen = None, 0
+    for batch, starts, keys in _runs(batches, key_names):
+        n = batch.column("n").to_numpy().astype(np.float64)
+        p = batch.column("p").to_numpy().astype(np.float64)
+        before = np.array([seen if k == key else offsets[(pid, *k)] for k in keys], dtype=np.float64)
+        negatives, lengths = np.add.reduceat(n, starts), np.diff(np.append(starts, len(n)))
+        cum = np.cumsum(n) - n
+        below = cum + np.repeat(before - cum[starts], lengths)
+        key, seen = keys[-1], before[-1] + negatives[-1]
+        columns = [batch.column(k).take(pa.array(starts)) for k in key_names]
+        columns += [
+            pa.array(np.add.reduceat(p * (2.0 * below + n), starts)),
+            pa.array(np.add.reduceat(p, starts).astype(np.int64)),
+            pa.array(negatives.astype(np.int64)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, [*key_names, "u2", "p", "n"])
 
 
 def exact_auc(
@@ -128,10 +143,15 @@ def exact_auc(
         key_ddl = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in key_fields)
         key_names = list(keys)
 
+        segment = StructType([
+            *key_fields, StructField("s", DoubleType()), StructField("pid", IntegerType()), StructField("seg_n", LongType())
+        ])
+        segment_arrow = to_arrow_schema(segment)
+
         def seg(batches):
-            return _segments(batches, key_names)
+            return _segments(batches, key_names, segment_arrow)
 
-        segs = ranged.mapInArrow(seg, key_ddl + "s double, pid int, seg_n bigint").collect()
+        segs = ranged.mapInArrow(seg, segment).collect()
         # Offsets: negatives in earlier segments of the same group.  One
         # entry per (partition, group) segment, so the table stays small.
         by_group: dict[tuple, list] = {}

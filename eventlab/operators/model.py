@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from ..functions.columns import is_missing
 from ..schema import FEATURES, LABEL
 from .auc import exact_auc
+from .quantiles import values_at_ranks
 
 SEED = 42
 NUM_TREES = 100
@@ -104,6 +109,74 @@ def predict(model: RandomForestClassificationModel, df: DataFrame, keys: Sequenc
                          F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def score_events(model: RandomForestClassificationModel, df: DataFrame, keys: Sequence[str],
+                 features: Sequence[str] = FEATURES) -> DataFrame:
+    """Signal probability and predicted class of every row; both are null
+    where a feature is null, NaN or infinite."""
+    missing = F.lit(False)
+    for c in features:
+        missing = missing | is_missing(F.col(c))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features_vec", handleInvalid="keep").transform(df)
+    prob = F.when(~missing, vector_to_array(F.col("probability"))[1])
+    return model.transform(vectors).select(
+        *keys, F.col(LABEL).cast("int").alias(LABEL), prob.alias("probability"),
+        F.when(prob > 0.5, 1.0).when(prob.isNotNull(), 0.0).alias("prediction"),
+    )
+
+
+def working_points(scored: DataFrame, percents: Sequence[int], score: str = "score", label: str = LABEL) -> DataFrame:
+    """The greatest score cut that keeps each percentage of the signal, and what passes it.
+
+    Returns efficiency_pct, cut, signal and background (rows at or above the
+    cut), background_pct and purity; no rows without signal.  Rows with a null
+    score are left out.  Cuts are found by rank selection, so no task sorts
+    all scores.
+    """
+    spark = scored.sparkSession
+    s = F.col(score).cast("double")
+    rows = scored.where(s.isNotNull()).select(F.col(label).alias("label"), s.alias("score"))
+    totals = rows.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
+    schema = ("efficiency_pct int, cut double, signal bigint, background bigint, background_pct double, purity double")
+    if not totals["p"]:
+        return spark.createDataFrame([], schema)
+    # As many signal rows as each percentage needs, rounded up, counted from the top.
+    ranks = {e: totals["p"] - max(1, -(-e * totals["p"] // 100)) for e in percents}
+    cuts = values_at_ranks(rows.where(F.col("label") == 1).select("score"), list(ranks.values()))
+    cuts = {e: cuts[rank] for e, rank in ranks.items()}
+    passed = rows.agg(*[
+        F.count_if((F.col("label") == k) & (F.col("score") >= cut)).alias(f"{e}_{k}") for e, cut in cuts.items() for k in (0, 1)
+    ]).first()
+    table = []
+    for e, cut in cuts.items():
+        signal, background = passed[f"{e}_1"], passed[f"{e}_0"]
+        let_through = 100.0 * background / totals["n"] if totals["n"] else None
+        table.append((e, cut, signal, background, let_through, signal / (signal + background)))
+    return spark.createDataFrame(table, schema)
+
+
+def compare_classifiers(train: DataFrame, keys: Sequence[str], folds: int = 3) -> tuple[DataFrame, PipelineModel]:
+    """Cross-validate forests of two depths and boosted trees on complete rows.
+
+    Returns one row per candidate (model, num_trees, max_depth, mean_auc, rank)
+    and the best one refitted on all rows.  Folds follow from the row keys, so
+    exact copies of an event are never on both sides.
+    """
+    boosted = GBTClassifier(featuresCol="features_vec", labelCol=LABEL, maxIter=20, maxDepth=5, seed=SEED)
+    candidates = [("forest", NUM_TREES, 5, forest(max_depth=5)), ("forest", NUM_TREES, 10, forest(max_depth=10)), ("boosted", 20, 5, boosted)]
+    fold = F.pmod(F.xxhash64(F.lit("fold"), F.lit(SEED), *keys), F.lit(folds)).cast("int")
+    data = assemble_vector(train).select("features_vec", F.col(LABEL).cast("double").alias(LABEL), fold.alias("fold"))
+    pipeline = Pipeline(stages=[])
+    search = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=[{pipeline.stages: [c[3]]} for c in candidates],
+        evaluator=BinaryClassificationEvaluator(labelCol=LABEL, numBins=0), numFolds=folds, foldCol="fold", seed=SEED,
+    )
+    found = search.fit(data)
+    order = sorted(range(len(candidates)), key=lambda i: -found.avgMetrics[i])
+    rows = [(*candidates[i][:3], float(found.avgMetrics[i]), rank) for rank, i in enumerate(order, 1)]
+    table = train.sparkSession.createDataFrame(rows, "model string, num_trees int, max_depth int, mean_auc double, rank int")
+    return table, found.bestModel
+
+
 def calibration_table(pred: DataFrame, bins: int = 10, score: str = "probability", label: str = LABEL) -> DataFrame:
     """Reliability table of a score in [0, 1]: ``bins`` equal-width bins
     (closed on the left, the last on both sides); per bin the rows, the mean

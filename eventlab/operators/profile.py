@@ -83,6 +83,18 @@ def missing_jet_rate(clean: DataFrame, by: Sequence[str] = (), columns: Sequence
     return long.select("feature", *by, _pct(F.col("zeros"), F.col("__rows")).alias("missing_pct"))
 
 
+def jet_category_yields(clean: DataFrame) -> DataFrame:
+    """Clean events by number of jets seen (momentum above 0) and of those b-tagged (tag above 0).
+
+    A number that a missing value leaves open is null and forms its own category.
+    """
+    jets = [(F.col(c), F.col(c.replace("_pt", "_b_tag"))) for c in SENTINEL_COLUMNS]
+    n_jets = sum(((pt > 0).cast("int") for pt, _ in jets), F.lit(0))
+    n_btags = sum((F.when(pt > 0, (tag > 0).cast("int")).otherwise(0) for pt, tag in jets), F.lit(0))
+    rows = clean.select(LABEL, n_jets.alias("n_jets"), F.when(n_jets.isNotNull(), n_btags).alias("n_btags"))
+    return class_balance_of_labels(rows, ["n_jets", "n_btags"], F.lit(True)).drop("background_pct")
+
+
 def brief_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ("split",), counted: F.Column | None = None) -> DataFrame:
     """n, mean, sample std, min and max of ``columns`` per group, in double.
 

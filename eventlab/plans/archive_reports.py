@@ -88,6 +88,11 @@ def missing_jet_rate_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return profile.missing_jet_rate(clean_archive(spark, folder), [LABEL])
 
 
+def jet_category_yields(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events per category of a signal search: jets seen and b-tagged jets."""
+    return profile.jet_category_yields(clean_archive(spark, folder))
+
+
 def brief_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per split: n, mean, std, min, max of the label and three headline features."""
     raw = quality.nonfinite_to_null(archive_events(spark, folder))

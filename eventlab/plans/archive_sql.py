@@ -285,3 +285,15 @@ def _histograms(features, bins: int) -> str:
 
 FEATURE_HISTOGRAMS_SQL = _histograms(FEATURES, 50)
 MASS_HISTOGRAMS_SQL = _histograms(MASS_FEATURES, 60)
+
+_N_JETS = " + ".join(f"CAST({_q(c)} > 0 AS INTEGER)" for c in SENTINEL_COLUMNS)
+_N_BTAGS = " + ".join(
+    f"CASE WHEN {_q(c)} > 0 THEN CAST({_q(c.replace('_pt', '_b_tag'))} > 0 AS INTEGER) ELSE 0 END" for c in SENTINEL_COLUMNS
+)
+
+JET_CATEGORY_YIELDS_SQL = (
+    f"{_CLEAN}, jets AS (SELECT label, {_N_JETS} AS n_jets, {_N_BTAGS} AS tagged FROM clean) "
+    "SELECT n_jets, CAST(CASE WHEN n_jets IS NOT NULL THEN tagged END AS INTEGER) AS n_btags, count(*) AS total, "
+    "count(*) FILTER (label = 1) AS signal, count(*) FILTER (label = 0) AS background, "
+    "100.0 * count(*) FILTER (label = 1) / count(*) AS signal_pct FROM jets GROUP BY 1, 2"
+)

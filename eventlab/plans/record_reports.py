@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.frames import FRAME_OK
-from ..operators import audits, profile
+from ..operators import audits, changes, profile
 from ..session import small_lookup, work_dir
 from ..sources import records as rec
 from ..sources.tables import raw_records, shard_deliveries
@@ -34,7 +33,7 @@ def tolerant_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery decoded the lenient way: bad records skipped, a file
     abandoned at its first bad frame, labels truncated, sentinels zeroed."""
     frames = raw_records(spark, folder)
-    decoded = rec.decode(rec.readable(frames), ["delivery_id", "shard", "record_index"])
+    decoded = rec.decode(rec.readable(frames), ["delivery_id", "shard", "record_index"], intact=True)
     return rec.tolerant_rows(decoded, ["delivery_id", "shard", "record_index"])
 
 
@@ -100,6 +99,17 @@ def etl_job(spark: SparkSession, folder: str, output: str | None = None) -> Data
     return report.class_balance
 
 
+def etl_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The ETL over every shard's latest delivery; returns what became of the
+    frames of each split and how its stored events are distributed."""
+    return etl.etl_job(raw_records(spark, folder), output or work_dir(spark, "etl")).splits
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events that each repeated delivery of a shard adds, removes or alters."""
+    return changes.delivery_changes(raw_records(spark, folder))
+
+
 def etl_job_sample(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The ETL over the first shard file of each split only."""
     frames = raw_records(spark, folder)
@@ -111,8 +121,7 @@ def etl_job_sample(spark: SparkSession, folder: str, output: str | None = None)
 def readable_frame_count(spark: SparkSession, folder: str) -> DataFrame:
     """Frames per delivery that are intact and before any bad frame."""
     frames = raw_records(spark, folder)
-    checked = rec.check(rec.readable(frames), ["delivery_id"])
-    return checked.where(F.col("status") == FRAME_OK).groupBy("delivery_id").count()
+    return rec.readable(frames).groupBy("delivery_id").count()
 
 
 def shard_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +141,7 @@ def feature_drift_by_landing_week(spark: SparkSession, folder: str) -> DataFrame
     """
     keys = ["delivery_id", "shard", "record_index"]
     current = rec.latest_files(raw_records(spark, folder))
-    kept = rec.tolerant_rows(rec.decode(rec.readable(current), keys), keys)
+    kept = rec.tolerant_rows(rec.decode(rec.readable(current), keys, intact=True), keys)
     # One row per logged delivery: broadcast only when proven small.
     weeks = small_lookup(
         audits.distinct_log(shard_deliveries(spark, folder)).select(

@@ -3,7 +3,7 @@
 The training job cleans the archived training events, leaves out rows
 with a missing feature, splits the rest 80/20 by a seeded hash of the row
 key, fits 100 trees of depth at most 10, scores the held-out fifth once
-(the predictions are persisted and every metric reads them), and reports
+(the predictions are stored and every metric reads them), and reports
 metrics, feature importances and importance beside per-feature
 separation.  The metrics record is written as JSON and the model saved.
 """
@@ -13,23 +13,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_nonfinite
+from ..functions.columns import is_missing
 from ..operators import model as M
 from ..operators import profile
-from ..schema import FEATURES
+from ..operators.auc import exact_auc
+from ..schema import FEATURES, LABEL
 from ..session import work_dir
+from ..sources import records as rec
 from ..sources.metrics import write_metrics
+from ..sources.tables import raw_records
 from .archive_reports import clean_archive
+from .etl import etl_job
 
 ARCHIVE_KEYS = ["source_shard", "record_index"]
+RECORD_KEYS = ["shard", "record_index"]
 
 
 @dataclass
 class TrainingReport:
     metrics: DataFrame
+    predictions: DataFrame
     part_sizes: DataFrame
     importance: DataFrame
     importance_vs_auc: DataFrame
@@ -42,6 +49,12 @@ def _local(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table, replacing an earlier one, and return it as stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fit_and_evaluate(
     clean: DataFrame, keys: list[str], output: str, training_records: int | None = None,
     separation_source: DataFrame | None = None,
@@ -55,11 +68,8 @@ def fit_and_evaluate(
     n_complete = sum(r["n"] for r in sizes.collect())
     model = M.fit_forest(parted.where(F.col("part") == "train"))
     model_path = M.save_model(model, f"{output}/model")
-    preds = M.predict(model, parted.where(F.col("part") == "test"), keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        metrics = M.classifier_metrics(preds)
-    finally:
-        preds.unpersist()
+    preds = _stored(M.predict(model, parted.where(F.col("part") == "test"), keys), f"{output}/predictions")
+    metrics = M.classifier_metrics(preds)
     record = M.metrics_record(metrics, "full", M.NUM_TREES, M.MAX_DEPTH,
                               training_records if training_records is not None else n_complete)
     metrics_path = f"{output}/metrics"
@@ -68,6 +78,7 @@ def fit_and_evaluate(
     auc = profile.feature_auc(separation_source if separation_source is not None else clean)
     return TrainingReport(
         metrics=written,
+        predictions=preds,
         part_sizes=sizes,
         importance=_local(importance),
         importance_vs_auc=_local(M.importance_vs_separation(importance, auc)),
@@ -116,10 +127,12 @@ def forest_train(spark: SparkSession, folder: str, output: str | None = None) ->
     return M.tree_summary(spark, model)
 
 
-def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
+def forest_predict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Scores of the held-out fifth, stored so that all metrics read one scoring."""
     parted = _parts(spark, folder)
     model = M.fit_forest(parted.where(F.col("part") == "train"))
-    return M.predict(model, parted.where(F.col("part") == "test"), ARCHIVE_KEYS)
+    preds = M.predict(model, parted.where(F.col("part") == "test"), ARCHIVE_KEYS)
+    return _stored(preds, f"{output or work_dir(spark, 'predictions')}/predictions")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,24 +179,77 @@ def validation_calibration(spark: SparkSession, folder: str, bins: int = 10) ->
     return M.calibration_table(forest_predict_validation(spark, folder), bins)
 
 
-def train_on_etl_output(spark: SparkSession, etl_output: str, output: str) -> DataFrame:
+def train_on_etl_output(spark: SparkSession, etl_output: str, output: str) -> TrainingReport:
     """Fit and evaluate on the ETL job's train split, leaving out rows with a
     non-finite feature; training_records counts the ETL's train rows."""
     train = spark.read.parquet(etl_output).where(F.col("split") == "train")
-    n_train = train.count()
-    finite = F.lit(True)
+    missing = F.lit(False)
     for c in FEATURES:
-        finite = finite & F.coalesce(~is_nonfinite(F.col(c)), F.lit(False))
-    # The stored table has no key, so the split hashes the row's values.
-    keyed = train.where(finite).withColumn("row_key", F.xxhash64(*[F.col(c) for c in ("label", *FEATURES)]))
-    return fit_and_evaluate(keyed, ["row_key"], output, training_records=n_train).metrics
+        missing = missing | is_missing(F.col(c))
+    return fit_and_evaluate(train.where(~missing), RECORD_KEYS, output, training_records=train.count())
 
 
-def etl_train_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def etl_training_report(spark: SparkSession, folder: str, output: str | None = None) -> TrainingReport:
     """Run the ETL job, then train and evaluate on its train-split output."""
-    from ..sources.tables import raw_records
-    from .etl import etl_job
-
     output = output or work_dir(spark, "etl-train")
     etl_job(raw_records(spark, folder), f"{output}/clean")
     return train_on_etl_output(spark, f"{output}/clean", f"{output}/fit")
+
+
+def etl_train_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The metrics record of a training run on the ETL output."""
+    return etl_training_report(spark, folder, output).metrics
+
+
+def etl_train_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Scores of the held-out events of a training run on the ETL output, each
+    with the shard and record it came from."""
+    return etl_training_report(spark, folder, output).predictions
+
+
+@dataclass
+class ScoringReport:
+    """Scored events, how many of them have no score, and the stored forest."""
+
+    events: DataFrame
+    unscored: int
+    model_path: str
+
+
+def score_shards(spark: SparkSession, folder: str, output: str) -> ScoringReport:
+    """Score every clean event of the current shard files with a forest fitted on the archive.
+
+    The forest is stored and loaded again before it scores.  Events are written
+    with one directory per split, replacing earlier output; an event with a
+    non-finite feature has a null score.
+    """
+    archive = M.complete_rows(clean_archive(spark, folder, "train"))
+    model_path = M.save_model(M.fit_forest(archive), f"{output}/model")
+    current = rec.latest_files(raw_records(spark, folder))
+    clean = rec.tolerant_rows(rec.decode(rec.readable(current), RECORD_KEYS, intact=True), RECORD_KEYS)
+    scored = M.score_events(M.load_model(model_path), clean, RECORD_KEYS).withColumn("split", rec.split_of(F.col("shard")))
+    scored.write.mode("overwrite").partitionBy("split").parquet(f"{output}/events")
+    events = spark.read.parquet(f"{output}/events").select("split", *scored.columns[:-1])
+    return ScoringReport(events, events.where(F.col("probability").isNull()).count(), model_path)
+
+
+def shard_scoring_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The scored events of :func:`score_shards`."""
+    return score_shards(spark, folder, output or work_dir(spark, "scoring")).events
+
+
+def model_selection_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Choose between forests and boosted trees by cross-validation, then test the winner.
+
+    A fifth of the clean training events is held out of every fit and of the
+    choice.  The winner, refitted on the rest, is stored under ``output`` and
+    its ROC AUC on the held-out events is reported beside it.
+    """
+    output = output or work_dir(spark, "model-selection")
+    parted = _stored(_parts(spark, folder), f"{output}/events")
+    table, best = M.compare_classifiers(parted.where(F.col("part") == "train"), ARCHIVE_KEYS)
+    best.write().overwrite().save(f"{output}/model")
+    scored = best.transform(M.assemble_vector(parted.where(F.col("part") == "test")))
+    held_out = scored.select(LABEL, vector_to_array("probability")[1].alias("value"))
+    auc = [r["auc"] for r in exact_auc(held_out, []).collect()]
+    return table.withColumn("test_auc", F.when(F.col("rank") == 1, F.lit(auc[0] if auc else None).cast("double")))

@@ -31,12 +31,13 @@ def _ddl(df: DataFrame, cols: list[str]) -> str:
 
 
 def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False,
-          digest: bool = False) -> DataFrame:
+          digest: bool = False, intact: bool = False) -> DataFrame:
     """Add ``status`` and ``n_bytes`` (and decode columns, or a SHA-256
     ``digest`` of the record data, if asked) per frame.
 
     ``keep`` names the input columns to carry through (default: all but the
-    frame bytes).  Narrow: no shuffle.
+    frame bytes).  ``intact`` says that the frames are :func:`readable` ones,
+    whose checksums need no second look.  Narrow: no shuffle.
     """
     keep = keep if keep is not None else [c for c in frames.columns if c != "frame"]
     schema = _ddl(frames, keep) + ", " + fr.CHECK_FIELDS
@@ -49,14 +50,14 @@ def check(frames: DataFrame, keep: list[str] | None = None, decode: bool = False
     source = frames.select(*cols)
 
     def run(batches):
-        return fr.check_batches(batches, keep, decode=decode, digest=digest)
+        return fr.check_batches(batches, keep, decode=decode, digest=digest, intact=intact)
 
     return source.mapInArrow(run, schema)
 
 
-def decode(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode(frames: DataFrame, keep: list[str] | None = None, intact: bool = False) -> DataFrame:
     """Check and decode every frame; ``error`` names the first failed check."""
-    return check(frames, keep, decode=True)
+    return check(frames, keep, decode=True, intact=intact)
 
 
 def first_bad_frames(frames: DataFrame) -> DataFrame:
@@ -64,7 +65,11 @@ def first_bad_frames(frames: DataFrame) -> DataFrame:
 
     Columns: delivery_id, shard, first_bad_index, problem ('cut' or 'checksum').
     """
-    checked = check(frames, ["delivery_id", "shard", "record_index"])
+    return first_bad_checked(check(frames, FRAME_KEYS))
+
+
+def first_bad_checked(checked: DataFrame) -> DataFrame:
+    """:func:`first_bad_frames` of frames that :func:`check` has seen."""
     return (
         checked.where(F.col("status") != fr.FRAME_OK)
         .groupBy("delivery_id")

@@ -19,6 +19,7 @@ CASES = [
     "missing_jet_rate_by_class", "brief_summary", "feature_summary", "feature_summary_by_class",
     "feature_summary_by_split", "correlation_matrix", "feature_auc", "feature_auc_by_split",
     "separation_ranking", "feature_histograms", "mass_histograms",
+    "jet_category_yields",
 ]
 
 

@@ -3,6 +3,7 @@ records, including damaged ones (all content here is invented for the test)."""
 
 from __future__ import annotations
 
+import random
 import struct
 
 import numpy as np
@@ -13,6 +14,8 @@ from eventlab.functions.crc32c import crc32c_ranges, masked_crc32c
 from eventlab.functions.example import decode_record
 from eventlab.functions.frames import check_frames
 
+from . import brute
+
 HEADER = bytes.fromhex("080112041202081c")
 
 
@@ -156,3 +159,26 @@ def test_split_reads_match_sequential(spark, tmp_path, split):
         assert seq == list(enumerate(statuses)), name
     ok_bytes = [r["frame"] for r in rows if r["path"].endswith("clean.tfrecord")]
     assert all(b is not None and len(b) > 16 for b in ok_bytes)
+
+
+def test_replaced_parts_must_be_valid():
+    """A part that a later one replaces still has to parse (records made up for the test)."""
+    broken = ld(2, ld(1, b"abc"))  # three bytes of packed floats
+    replaced_entry = example([("label", broken), ("label", float_feature([1.0])), ("features", bytes_feature(payload()))])
+    replaced_member = example([("label", broken + bytes_feature(b"x") + float_feature([1.0])), ("features", bytes_feature(payload()))])
+    for data in (replaced_entry, replaced_member):
+        assert decode_record(data)[0] == "example" == brute.decode(data)[0]
+
+
+def test_damaged_records_get_the_verdict_of_a_protobuf_parser():
+    """Bytes of valid records are damaged at random, outside and inside their values."""
+    rng = random.Random(7)
+    for _ in range(20_000):
+        data = bytearray(good(label=rng.choice([0.0, 1.0]), extra=b"\x00" * rng.randrange(3)))
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(40) if rng.random() < 0.7 else rng.randrange(len(data))
+            data[at] = rng.choice([rng.randrange(256), data[at] ^ 1 << rng.randrange(8)])
+        error, label, n_bytes, marker, _ = decode_record(bytes(data))
+        wanted = brute.decode(bytes(data))
+        assert error == wanted[0], bytes(data).hex()
+        assert (repr(label), n_bytes, marker) == (repr(wanted[1]), *wanted[3:]), bytes(data).hex()

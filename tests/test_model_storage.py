@@ -122,3 +122,33 @@ def test_validation_scores_and_calibration(spark, folder):
         exp.append((k, k / 10, (k + 1) / 10, len(rs), mean, rate))
     assert_same_rows(M.calibration_table(preds), exp)
     preds.unpersist()
+
+
+def test_etl_predictions_give_the_metrics_of_their_run(spark, folder, tmp_path):
+    report = tr.etl_training_report(spark, folder, str(tmp_path / "run"))
+    again = M.classifier_metrics(report.predictions).first()
+    stored = report.metrics.first()
+    assert all(abs(again[c] - stored[c]) <= 5.1e-5 for c in ("auc_roc", "accuracy", "f1_score"))
+    assert report.predictions.columns == ["shard", "record_index", "label", "probability", "prediction"]
+    assert report.predictions.select("shard", "record_index").distinct().count() == again["n"] > 0
+
+
+def test_scored_shards_hold_every_clean_event(spark, folder, tmp_path):
+    from eventlab.plans import record_reports as rr
+
+    report = tr.score_shards(spark, folder, str(tmp_path / "run"))
+    balance = {r["split"]: r["total"] for r in rr.etl_job(spark, folder, str(tmp_path / "etl")).collect()}
+    assert {r["split"]: r["count"] for r in report.events.groupBy("split").count().collect()} == balance
+    clean = spark.read.parquet(str(tmp_path / "etl"))
+    odd = clean.where(" or ".join(f"isnan({c}) or abs({c}) = double('inf')" for c in FEATURES)).count()
+    assert report.unscored == odd == report.events.where("prediction is null").count()
+    assert M.classifier_metrics(report.events.where("probability is not null")).first()["auc_roc"] > 0.6
+
+
+def test_model_selection(spark, folder, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    rows = tr.model_selection_job(spark, folder, str(tmp_path / "run")).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3] and rows[0]["mean_auc"] >= rows[1]["mean_auc"] >= rows[2]["mean_auc"] > 0.6
+    assert rows[0]["test_auc"] > 0.6 and rows[1]["test_auc"] is rows[2]["test_auc"] is None
+    assert PipelineModel.load(str(tmp_path / "run" / "model")).stages

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import math
 import os
+import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -289,3 +292,63 @@ def test_producer_delivery_report(spark, folder):
         for p, a in acc.items()
     ]
     assert_same_rows(rr.producer_delivery_report(spark, folder), exp, places=4)
+
+
+def _clean_event(r):
+    t = brute.truncated(r["label"]) if r["error"] is None else None
+    if t is None:
+        return None
+    return (t, *(0.0 if i in (5, 9, 13, 17) and v < 0 else v for i, v in enumerate(r["floats"])))
+
+
+def test_etl_report(spark, folder, tmp_path):
+    rows = brute.latest(brute.analysed(folder))
+    readable = {(r["delivery_id"], r["record_index"]) for r in brute.readable(rows)}
+    exp = []
+    for split in {brute.split_of(r["shard"]) for r in rows}:
+        mine = [r for r in rows if brute.split_of(r["shard"]) == split]
+        ok = [r for r in mine if (r["delivery_id"], r["record_index"]) in readable]
+        kept = [e for e in map(_clean_event, ok) if e]
+        undecodable = sum(r["error"] is not None for r in ok)
+        row = [split, len({r["delivery_id"] for r in mine}), len({r["delivery_id"] for r in mine if r["status"] != "ok"}), len(mine),
+               len(mine) - len(ok), undecodable, len(ok) - undecodable - len(kept), len(kept), sum(e[0] for e in kept), sum(1 - e[0] for e in kept)]
+        for i in (0, 1, 26, 28):
+            v = [float(e[i]) for e in kept if math.isfinite(e[i])]
+            row += [len(kept) - len(v)] if i else []
+            row += [statistics.fmean(v), statistics.stdev(v), min(v), max(v)] if len(v) > 1 else [*v, None, *v, *v] if v else [None] * 4
+        exp.append(tuple(row))
+    got = rr.etl_report(spark, folder, str(tmp_path / "out"))
+    assert got.columns[10:16] == ["label_mean", "label_std", "label_min", "label_max", "lepton_pT_nonfinite", "lepton_pT_mean"]
+    assert_same_rows(got, exp)
+
+
+def test_redelivery_changes(spark, folder):
+    files = {}
+    for d, rs in brute.by_delivery(brute.analysed(folder)).items():
+        files.setdefault(rs[0]["shard"], {})[d] = {}
+    for r in brute.readable(brute.analysed(folder)):
+        if event := _clean_event(r):
+            files[r["shard"]][r["delivery_id"]][r["record_index"]] = event
+    exp = []
+    for shard, deliveries in files.items():
+        order = sorted(deliveries)
+        for old, new in zip(order, order[1:]):
+            a, b = deliveries[old], deliveries[new]
+            exp += [(shard, new, i, "insert", *b[i]) for i in b.keys() - a.keys()]
+            exp += [(shard, new, i, "delete", *[None] * 29) for i in a.keys() - b.keys()]
+            exp += [(shard, new, i, "update", *b[i]) for i in a.keys() & b.keys()
+                    if not all(x == y or (x != x and y != y) for x, y in zip(a[i], b[i]))]
+    assert_same_rows(rr.redelivery_changes(spark, folder), exp)
+
+
+def test_name_features(spark, folder):
+    exp = [(r["delivery_id"], r["record_index"], r["label"], *r["floats"]) for r in brute.analysed(folder) if r["error"] is None]
+    assert_same_rows(rr.name_features(spark, folder), exp)
+
+
+def test_readable_frame_count_and_rejects(spark, folder):
+    readable = brute.readable(brute.analysed(folder))
+    assert_same_rows(rr.readable_frame_count(spark, folder), list(Counter(r["delivery_id"] for r in readable).items()))
+    reasons = {r["reason"]: r["n"] for r in rr.tolerant_ingest_rejects(spark, folder).collect()}
+    assert reasons.get("decode", 0) == sum(r["error"] is not None for r in readable)
+    assert sum(reasons.values()) == len(brute.analysed(folder)) - sum(_clean_event(r) is not None for r in readable)

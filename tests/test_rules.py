@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlab.operators import profile, quality
 from eventlab.operators.auc import approx_auc, exact_auc
+from eventlab.operators.model import working_points
 from eventlab.operators.quantiles import exact_quantiles
 
 INF = float("inf")
@@ -175,3 +177,29 @@ def test_calibration_bins_at_edges(spark):
     assert got[0] == (1, 0.0, 0.0) and got[1] == (1, 0.1, 1.0) and got[3] == (2, 0.3, 0.5)
     assert got[7] == (1, 0.7, 1.0) and got[9][0] == 2 and got[9][2] == 1.0
     assert got[2] == (0, None, None)
+
+
+def test_exact_auc_reads_many_batches_in_order(spark):
+    """Groups and ties that reach over Arrow batches and partitions."""
+    rng = random.Random(5)
+    rows = [(g, float(rng.randrange(60)), rng.randrange(2)) for g in ("a", "b", None) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, value double, label int")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        got = {r["g"]: r["auc"] for r in exact_auc(df, ["g"], partitions=3).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    for g in ("a", "b", None):
+        pos, neg = ([v for k, v, y in rows if k == g and y == cls] for cls in (1, 0))
+        wanted = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+        assert abs(got[g] - wanted) < 1e-12
+
+
+def test_working_points(spark):
+    rows = [(1, 0.9), (1, 0.9), (1, 0.5), (1, 0.1), (0, 0.9), (0, 0.3), (0, 0.1), (1, None)]
+    df = spark.createDataFrame(rows, "label int, score double")
+    got = [tuple(r) for r in working_points(df, (10, 50, 75, 99)).collect()]
+    assert got == [(10, 0.9, 2, 1, 100 / 3, 2 / 3), (50, 0.9, 2, 1, 100 / 3, 2 / 3), (75, 0.5, 3, 1, 100 / 3, 0.75), (99, 0.1, 4, 3, 100.0, 4 / 7)]
+    assert working_points(df.where("label = 0"), (50,)).count() == 0
+    assert working_points(df.where("label = 1"), (50,)).first()["background_pct"] is None
