@@ -24,6 +24,8 @@ from eventlab.session import ship_code
 UNDETERMINED = "und"
 STRETCH = 64
 HIDDEN = 8
+#: Stretches that are read at the same time: few enough for their states to stay in the cache.
+ABREAST = 1024
 #: Documents per language, and stretches from anywhere in each, that a model is fitted on.
 FIT_DOCUMENTS = 400
 FIT_STRETCHES = 8
@@ -44,19 +46,23 @@ def new_direction(rng: np.random.Generator, hidden: int) -> dict[str, np.ndarray
 
 
 def read_stretches(w: dict[str, np.ndarray], codes: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """States after each step; ``codes`` has a row per step, a column per stretch."""
+    """States after each step, indexed by step, hidden unit and stretch; ``codes``
+    has a row per step, a column per stretch.
+
+    Stretches lie side by side in memory, so that every operation runs over long rows.
+    """
     hidden = w["state"].shape[0]
-    h = np.zeros((codes.shape[1], hidden), dtype=np.float32)
-    states = np.empty((*codes.shape, hidden), dtype=np.float32)
+    by_byte, by_gate, by_state = (np.ascontiguousarray(w[k].T) for k in ("byte", "gates", "state"))
+    h = np.zeros((hidden, codes.shape[1]), dtype=np.float32)
+    states = np.empty((len(codes), *h.shape), dtype=np.float32)
     for t, now in enumerate(codes):
-        x = w["byte"][now]
-        gates = _sigmoid(x[:, : 2 * hidden] + h @ w["gates"])
-        z, r = gates[:, :hidden], gates[:, hidden:]
-        candidate = np.tanh(x[:, 2 * hidden :] + (r * h) @ w["state"])
+        x = np.take(by_byte, now, axis=1)
+        gates = _sigmoid(x[: 2 * hidden] + by_gate @ h)
+        z, r = gates[:hidden], gates[hidden:]
+        candidate = np.tanh(x[2 * hidden :] + by_state @ (r * h))
         if keep is not None:
-            keep.append((h, z, r, candidate))
-        h = h + z * (candidate - h)
-        states[t] = h
+            keep.append((h.T, z.T, r.T, candidate.T))
+        h = np.add(h, z * (candidate - h), out=states[t])
     return states
 
 
@@ -90,21 +96,21 @@ class ByteReader:
     output: dict[str, np.ndarray]
 
     def positions(self, codes: np.ndarray) -> np.ndarray:
-        """Language probabilities at every position of stretches (a row per step)."""
+        """Language probabilities at every position, indexed by step, language and stretch."""
         ahead = read_stretches(self.forward, codes)
         behind = read_stretches(self.backward, codes[::-1])[::-1]
-        hidden = ahead.shape[-1]
-        return softmax(ahead @ self.output["w"][:hidden] + behind @ self.output["w"][hidden:] + self.output["b"])
+        ahead_w, behind_w = np.split(self.output["w"].T, 2, axis=1)
+        return softmax(ahead_w @ ahead + behind_w @ behind + self.output["b"][:, None], axis=1)
 
     def documents(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Mean language probabilities of the documents that ``offsets`` delimit."""
         codes, doc = stretches(data, offsets)
         total = np.zeros((len(offsets) - 1, len(self.languages)))
-        for at in range(0, len(doc), 4096):
-            part = codes[at : at + 4096].T
-            found = (self.positions(part) * (part != _PAD)[..., None]).sum(axis=0)
-            for c in range(len(self.languages)):
-                total[:, c] += np.bincount(doc[at : at + 4096], found[:, c], len(total))
+        for at in range(0, len(doc), ABREAST):
+            part = np.ascontiguousarray(codes[at : at + ABREAST].T)
+            found = (self.positions(part) * (part != _PAD)[:, None]).sum(axis=0)
+            for c, values in enumerate(found):
+                total[:, c] += np.bincount(doc[at : at + ABREAST], values, len(total))
         return total / np.maximum(np.diff(offsets), 1)[:, None]
 
 
@@ -136,7 +142,7 @@ def train(
         kept_ahead, kept_behind = [], []
         ahead = read_stretches(model.forward, x, kept_ahead)
         behind = read_stretches(model.backward, x[::-1], kept_behind)[::-1]
-        states = np.concatenate([ahead, behind], axis=-1)
+        states = np.concatenate([ahead, behind], axis=1).transpose(0, 2, 1)
         error = softmax(states @ output["w"] + output["b"])
         error[:, np.arange(batch), y] -= 1
         error *= ((x != _PAD) / max(1, (x != _PAD).sum()))[..., None]
