@@ -32,6 +32,8 @@ START, END = np.uint64(0x5374617274000001), np.uint64(0x456E640000000001)
 HELD = 1 << 20
 #: Tokens for each range of the hash space: what one merging task holds.
 RANGE_TOKENS = 1_500_000
+#: Documents for each range of the words' hashes.
+RANGE_DOCUMENTS = 10_000
 #: A word with more than this share of all tokens has its pairs spread over all ranges.
 COMMON_SHARE = 1 / 2000
 _TOP = np.uint64(0xFFFF << 48)
@@ -90,24 +92,40 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 
 
 def _write(folder: str, rows: np.ndarray) -> str:
+    """Write records sorted by their first field: all first fields, then all the
+    rest, so that a search reads an array as it lies in the file."""
     store, path = fs.FileSystem.from_uri(folder)
     name = uuid.uuid4().hex
     store.create_dir(path, recursive=True)
     with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-        out.write(rows)
+        first, *rest = rows.dtype.names
+        out.write(np.ascontiguousarray(rows[first]))
+        out.write(rows[rest].astype(_rest(rows.dtype)))
     return name
 
 
-def _map(folder: str, name: str, kind: np.dtype) -> np.ndarray:
+def _rest(kind: np.dtype) -> np.dtype:
+    """A record without its first field."""
+    return np.dtype(kind.descr[1:])
+
+
+def _map(folder: str, name: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """First fields and the rest of a file's records."""
+    data = np.asarray(_map_bytes(folder, name))
+    cut = len(data) // kind.itemsize * kind[0].itemsize
+    return data[:cut].view(kind[0]), data[cut:].view(_rest(kind))
+
+
+def _map_bytes(folder: str, name: str) -> np.ndarray:
     store, path = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", dtype=kind, mode="r")
+        return np.memmap(f"{path}/{name}", mode="r")
     copy = tempfile.TemporaryFile()  # has no name, so nothing is left when the task ends
     with store.open_input_stream(f"{path}/{name}", compression=None) as source:
         while block := source.read(1 << 24):
             copy.write(block)
     copy.flush()
-    return np.memmap(copy, dtype=kind, mode="r")
+    return np.memmap(copy, mode="r")
 
 
 @dataclass
@@ -123,14 +141,14 @@ class SortedRanges:
         self.maps = {k: _map(self.folder, name, self.kind) for k, name in self.files.items()}
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
-        """The record of each wanted value, zeros where there is none."""
+        """The rest of each wanted value's record, zeros where there is none."""
         distinct, back = np.unique(wanted, return_inverse=True)
-        found = np.zeros(len(distinct), dtype=self.kind)
+        found = np.zeros(len(distinct), dtype=_rest(self.kind))
         cuts = np.searchsorted(range_of(distinct, self.ranges), np.arange(self.ranges + 1))
-        for k, rows in self.maps.items():
+        for k, (keys, rest) in self.maps.items():
             part = distinct[cuts[k] : cuts[k + 1]]
-            at, there = found_at(rows[self.kind.names[0]], part)
-            found[cuts[k] : cuts[k + 1]][there] = rows[at[there]]
+            at, there = found_at(keys, part)
+            found[cuts[k] : cuts[k + 1]][there] = rest[at[there]]
         return found[back]
 
 
@@ -151,7 +169,7 @@ def _packed(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBa
 
 
 def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in table[name]), dtype=kind)
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
 
 
 def _count_words(texts: DataFrame, ranges: int) -> DataFrame:
@@ -234,7 +252,7 @@ def _merge_pairs(counted: DataFrame, folder: str, ranges: int, word_ranges: int,
         rows = np.empty(len(starts), dtype=PAIR)
         rows["pair"], rows["count"] = keys[starts], np.minimum(counts, np.iinfo(np.uint32).max)
         before, tokens = before[order[starts]], tokens[order[starts]]
-        zero, one = np.zeros(len(counts), dtype=np.int64), np.ones(len(counts), dtype=np.int64)
+        zero, one = np.zeros(len(counts), dtype=np.int32), np.ones(len(counts), dtype=np.int32)
         as_first = (counts, (counts == 1) * one, (counts == 2) * one, (counts > 2) * one, zero)
         as_second = (zero, zero, zero, zero, one)
         columns = (np.concatenate(x) for x in zip(as_first, as_second))
@@ -337,7 +355,7 @@ def train_bigrams(docs: DataFrame) -> BigramModel:
     ship_code()
     staging = Staging(docs.sparkSession, "perplexity")
     texts = docs.select(F.col("text").cast("string"))
-    word_ranges = max(1, docs.count() // 10_000)
+    word_ranges = max(1, docs.count() // RANGE_DOCUMENTS)
     counted = staging.save(_count_words(texts, word_ranges), "word-counts")
     tokens = counted.agg(F.sum("total")).first()[0] or 0
     common = _common_words(counted, max(1.0, tokens * COMMON_SHARE))
