@@ -111,21 +111,24 @@ def _rest(kind: np.dtype) -> np.dtype:
 
 def _map(folder: str, name: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """First fields and the rest of a file's records."""
-    data = np.asarray(_map_bytes(folder, name))
+    data = _map_bytes(folder, name)
     cut = len(data) // kind.itemsize * kind[0].itemsize
     return data[:cut].view(kind[0]), data[cut:].view(_rest(kind))
 
 
 def _map_bytes(folder: str, name: str) -> np.ndarray:
+    """A file mapped into memory; no file stays open, however many are mapped."""
     store, path = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", mode="r")
-    copy = tempfile.TemporaryFile()  # has no name, so nothing is left when the task ends
-    with store.open_input_stream(f"{path}/{name}", compression=None) as source:
-        while block := source.read(1 << 24):
-            copy.write(block)
-    copy.flush()
-    return np.memmap(copy, mode="r")
+        with pa.memory_map(f"{path}/{name}") as file:
+            return np.frombuffer(file.read_buffer(), dtype=np.uint8)
+    with tempfile.NamedTemporaryFile() as copy:  # the mapping outlives the name
+        with store.open_input_stream(f"{path}/{name}", compression=None) as source:
+            while block := source.read(1 << 24):
+                copy.write(block)
+        copy.flush()
+        with pa.memory_map(copy.name) as file:
+            return np.frombuffer(file.read_buffer(), dtype=np.uint8)
 
 
 @dataclass
