@@ -34,8 +34,8 @@ HELD = 1 << 20
 RANGE_TOKENS = 1_500_000
 #: Documents for each range of the words' hashes.
 RANGE_DOCUMENTS = 10_000
-#: A word with more than this share of all tokens has its pairs spread over all ranges.
-COMMON_SHARE = 1 / 2000
+#: A word with more tokens has its pairs spread over all ranges.
+COMMON_TOKENS = RANGE_TOKENS // 10
 _TOP = np.uint64(0xFFFF << 48)
 
 WORD = np.dtype(
@@ -160,9 +160,8 @@ def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
-def _packed(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per range that sorted keys fall in, with their columns as bytes."""
-    part = range_of(keys, ranges)
+def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per range number, which must be in order, with its columns' values as bytes."""
     starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else part
     ends = [*starts[1:], len(part)]
     data = {"part": pa.array(part[starts], pa.int64())}
@@ -172,7 +171,14 @@ def _packed(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBa
 
 
 def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
+    return np.concatenate([np.empty(0, dtype=kind), *(np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name])])
+
+
+def _placed(keys: np.ndarray, some: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values of some of the sorted keys laid out for all of them, zero elsewhere."""
+    out = np.zeros(len(keys), dtype=values.dtype)
+    out[np.searchsorted(keys, some)] = values
+    return out
 
 
 def _count_words(texts: DataFrame, ranges: int) -> DataFrame:
@@ -181,8 +187,9 @@ def _count_words(texts: DataFrame, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out():
             words, counts = summed(*(np.concatenate(x) for x in zip(*held)))
-            batch = _packed(words, ranges, word=words, count=counts)
-            totals = np.add.reduceat(counts, np.searchsorted(range_of(words, ranges), batch["part"].to_numpy()))
+            part = range_of(words, ranges)
+            batch = _packed(part, word=words, count=counts)
+            totals = np.add.reduceat(counts, np.searchsorted(part, batch["part"].to_numpy()))
             return batch.append_column("total", pa.array(totals))
 
         held, size = [], 0
@@ -200,19 +207,20 @@ def _count_words(texts: DataFrame, ranges: int) -> DataFrame:
     return texts.mapInArrow(run, "part long, word binary, count binary, total long")
 
 
-def _common_words(counted: DataFrame, least: float) -> np.ndarray:
-    """Words counted more than ``least`` times; there are at most tokens / least."""
+def _common_words(counted: DataFrame) -> np.ndarray:
+    """Words counted more than ``COMMON_TOKENS`` times: at most ten for each range of pairs."""
 
     def pick(table: pa.Table) -> pa.Table:
         words, counts = summed(_joined(table, "word", "<u8"), _joined(table, "count", "<i8"))
-        return pa.table({"word": words[counts > least].view(np.int64)})
+        return pa.table({"word": words[counts > COMMON_TOKENS].view(np.int64)})
 
     found = counted.groupBy("part").applyInArrow(pick, "word long").toArrow()["word"].to_numpy()
     return np.sort(found.view(np.uint64))
 
 
 def _count_pairs(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFrame:
-    """Packed pair counts of each task: part, pair, before, token, count."""
+    """Packed pair counts of each task: part, token, count, and each first word once
+    with the number of pairs it has there: before, length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out():
@@ -222,8 +230,16 @@ def _count_pairs(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFrame
             keys = keys[order]
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             counts = np.diff([*starts, len(keys)]).astype(np.uint32)
-            first = order[starts]
-            return _packed(keys[starts], ranges, before=before[first], token=tokens[first], count=counts)
+            before, tokens, part = before[order[starts]], tokens[order[starts]], range_of(keys[starts], ranges)
+            order = np.lexsort((before, part))
+            before, part = before[order], part[order]
+            starts = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (part[1:] != part[:-1])]))
+            lengths = np.diff([*starts, len(part)]).astype(np.uint32)
+            firsts = _packed(part[starts], before=before[starts], length=lengths)
+            pairs = _packed(part, token=tokens[order], count=counts[order])
+            return pa.RecordBatch.from_arrays(
+                [*firsts.columns, *pairs.columns[1:]], ["part", "before", "length", "token", "count"]
+            )
 
         held, size = [], 0
         for batch in batches:
@@ -237,73 +253,72 @@ def _count_pairs(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFrame
         if held:
             yield out()
 
-    return texts.mapInArrow(run, "part long, before binary, token binary, count binary")
+    return texts.mapInArrow(run, "part long, before binary, length binary, token binary, count binary")
+
+
+#: What words gather from the pairs they are in.
+GATHERED = {name: WORD[name].str for name in ("followed", "once", "twice", "more", "before")}
 
 
-def _merge_pairs(counted: DataFrame, folder: str, ranges: int, word_ranges: int, common: np.ndarray) -> DataFrame:
+def _merge_pairs(counted: DataFrame, folder: str, word_ranges: int, common: np.ndarray) -> DataFrame:
     """Write each range's pair counts as one file; what words gather from pairs
     goes on as packed rows, with the file and how many pairs were seen 1 to 4 times."""
 
     def merge(table: pa.Table) -> pa.Table:
-        before, tokens = _joined(table, "before", "<u8"), _joined(table, "token", "<u8")
-        counts = _joined(table, "count", "<u4").astype(np.int64)
+        before = np.repeat(_joined(table, "before", "<u8"), _joined(table, "length", "<u4"))
+        tokens = _joined(table, "token", "<u8")
         keys = pair_keys(before, tokens, common)
         order = np.argsort(keys)
         keys = keys[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        counts = np.add.reduceat(counts[order], starts)
+        counts = np.add.reduceat(_joined(table, "count", "<u4")[order].astype(np.int64), starts)
+        before, tokens = before[order[starts]], tokens[order[starts]]
         rows = np.empty(len(starts), dtype=PAIR)
         rows["pair"], rows["count"] = keys[starts], np.minimum(counts, np.iinfo(np.uint32).max)
-        before, tokens = before[order[starts]], tokens[order[starts]]
-        zero, one = np.zeros(len(counts), dtype=np.int32), np.ones(len(counts), dtype=np.int32)
-        as_first = (counts, (counts == 1) * one, (counts == 2) * one, (counts > 2) * one, zero)
-        as_second = (zero, zero, zero, zero, one)
-        columns = (np.concatenate(x) for x in zip(as_first, as_second))
-        words, *sums = summed(np.concatenate([before, tokens]), *columns)
-        found = np.zeros(len(words), dtype=WORD)
-        found["word"] = words
-        for name, values in zip(("followed", "once", "twice", "more", "before"), sums):
-            found[name] = values
-        out = _packed(words, word_ranges, words=found)
-        n = len(out)
+        file = _write(folder, rows)
+        del rows, keys, order
+        firsts, *sums = summed(before, counts, *(x.astype(np.int32) for x in (counts == 1, counts == 2, counts > 2)))
+        seconds, different = np.unique(tokens, return_counts=True)
+        words = np.union1d(firsts, seconds)
+        columns = [*(_placed(words, firsts, x) for x in sums), _placed(words, seconds, different)]
+        gathered = {name: x.astype(kind) for (name, kind), x in zip(GATHERED.items(), columns)}
+        out = pa.Table.from_batches([_packed(range_of(words, word_ranges), word=words, **gathered)])
+        rest = [None] * (len(out) - 1)
         seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        return pa.table(
-            {
-                "part": out["part"],
-                "words": out["words"],
-                "range": pa.array([table["part"][0].as_py()] + [None] * (n - 1), pa.int64()),
-                "file": pa.array([_write(folder, rows)] + [None] * (n - 1), pa.string()),
-                "seen": pa.array([seen] + [None] * (n - 1), pa.list_(pa.int64())),
-            }
-        )
+        out = out.append_column("range", pa.array([table["part"][0].as_py(), *rest], pa.int64()))
+        out = out.append_column("file", pa.array([file, *rest], pa.string()))
+        return out.append_column("seen", pa.array([seen, *rest], pa.list_(pa.int64())))
 
-    return counted.groupBy("part").applyInArrow(merge, "part long, words binary, range long, file string, seen array<long>")
+    columns = ", ".join(f"{name} binary" for name in ("word", *GATHERED))
+    return counted.groupBy("part").applyInArrow(merge, f"part long, {columns}, range long, file string, seen array<long>")
 
 
-def _merge_words(parts: DataFrame, folder: str) -> DataFrame:
-    """Write each range's words as one file: part, file, words, seen (by how many
+def _merge_words(counted: DataFrame, gathered: DataFrame, folder: str) -> DataFrame:
+    """Write each range's words as one file: part, file, words, pairs, seen (by how many
     different words 1 to 4 times)."""
 
-    def merge(table: pa.Table) -> pa.Table:
-        rows = _joined(table, "words", WORD)
-        words, *sums = summed(rows["word"], *(rows[name].astype(np.int64) for name in WORD.names[1:]))
-        found = np.zeros(len(words), dtype=WORD)
-        found["word"] = words
-        for name, values in zip(WORD.names[1:], sums):
-            found[name] = values
-        tokens = found["count"] > 0
+    def merge(key: tuple[pa.Scalar, ...], counted: pa.Table, gathered: pa.Table) -> pa.Table:
+        tokens, counts = summed(_joined(counted, "word", "<u8"), _joined(counted, "count", "<i8"))
+        columns = (_joined(gathered, name, kind) for name, kind in GATHERED.items())
+        paired, *sums = summed(_joined(gathered, "word", "<u8"), *columns)
+        words = np.union1d(tokens, paired)
+        found = np.empty(len(words), dtype=WORD)
+        found["word"], found["count"] = words, _placed(words, tokens, counts)
+        for name, values in zip(GATHERED, sums):
+            found[name] = _placed(words, paired, values)
         seen = [int((found["before"] == k).sum()) for k in (1, 2, 3, 4)]
         return pa.table(
             {
-                "part": table["part"][:1],
+                "part": [key[0].as_py()],
                 "file": [_write(folder, found)],
-                "words": [int(tokens.sum())],
+                "words": [len(tokens)],
                 "pairs": [int(found["before"].sum())],
                 "seen": [seen],
             }
         )
 
-    return parts.groupBy("part").applyInArrow(merge, "part long, file string, words long, pairs long, seen array<long>")
+    both = counted.groupBy("part").cogroup(gathered.groupBy("part"))
+    return both.applyInArrow(merge, "part long, file string, words long, pairs long, seen array<long>")
 
 
 @dataclass
@@ -361,24 +376,12 @@ def train_bigrams(docs: DataFrame) -> BigramModel:
     word_ranges = max(1, docs.count() // RANGE_DOCUMENTS)
     counted = staging.save(_count_words(texts, word_ranges), "word-counts")
     tokens = counted.agg(F.sum("total")).first()[0] or 0
-    common = _common_words(counted, max(1.0, tokens * COMMON_SHARE))
+    common = _common_words(counted)
     ranges = max(1, tokens // RANGE_TOKENS)
-    merged = _merge_pairs(_count_pairs(texts, ranges, common), f"{staging.root}/pairs", ranges, word_ranges, common)
+    merged = _merge_pairs(_count_pairs(texts, ranges, common), f"{staging.root}/pairs", word_ranges, common)
     merged = staging.save(merged, "pair-words")
     files = merged.filter("file is not null").select("range", "file", "seen").collect()
-
-    def as_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for word, count in zip(batch["word"], batch["count"]):
-                words = np.frombuffer(word.as_py(), dtype="<u8")
-                rows = np.zeros(len(words), dtype=WORD)
-                rows["word"], rows["count"] = words, np.frombuffer(count.as_py(), dtype="<i8")
-                out.append(rows.tobytes())
-            yield pa.RecordBatch.from_arrays([batch["part"], pa.array(out, pa.binary())], ["part", "words"])
-
-    parts = merged.select("part", "words").union(counted.mapInArrow(as_words, "part long, words binary"))
-    found = staging.save(_merge_words(parts, f"{staging.root}/words"), "words-written").collect()
+    found = staging.save(_merge_words(counted, merged, f"{staging.root}/words"), "words-written").collect()
     word_discounts = discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0))
     distinct = sum(r["pairs"] for r in found)
     seen = np.sum([r["seen"] for r in found] or [[0] * 4], axis=0)
