@@ -180,32 +180,24 @@ def exact_auc(
     return agg.select(*keys, F.try_divide(F.col("u2"), denom).alias("auc"), "n_signal", "n_background")
 
 
-def _binned_counts(batches, features: list[str], splits: dict[str, np.ndarray], label: str):
-    """Per batch: class counts per (feature, bin), bins found by binary search."""
+def _binned_counts(batches, splits: dict[str, np.ndarray], label: str):
+    """Class counts per (feature, bin) of a task's rows, bins found by binary search."""
+    counts = {c: np.zeros((2, len(edges) + 1), dtype=np.int64) for c, edges in splits.items()}
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        feat = batch.column("feature").to_numpy(zero_copy_only=False)
-        val = batch.column("value").to_numpy(zero_copy_only=False).astype(np.float64)
-        lab = batch.column(label).to_numpy(zero_copy_only=False)
-        out_f, out_b, out_p, out_n = [], [], [], []
-        for f in np.unique(feat):
-            rows = feat == f
-            edges = splits[f]
-            bins = np.searchsorted(edges, val[rows], side="right")
-            size = len(edges) + 1
-            p = np.bincount(bins, weights=(lab[rows] == 1), minlength=size).astype(np.int64)
-            n = np.bincount(bins, weights=(lab[rows] == 0), minlength=size).astype(np.int64)
-            used = np.nonzero((p + n) > 0)[0]
-            out_f += [f] * len(used)
-            out_b.append(used)
-            out_p.append(p[used])
-            out_n.append(n[used])
+        signal = batch.column(label).to_numpy(zero_copy_only=False) == 1
+        for c, edges in splits.items():
+            column = batch.column(c)
+            known = column.is_valid().to_numpy(zero_copy_only=False)
+            bins = np.searchsorted(edges, column.to_numpy(zero_copy_only=False)[known], side="right")
+            for k, rows in enumerate((~signal[known], signal[known])):
+                counts[c][k] += np.bincount(bins[rows], minlength=len(edges) + 1)
+    for c, (n, p) in counts.items():
+        used = np.flatnonzero(p + n)
         yield pa.RecordBatch.from_pydict({
-            "feature": pa.array(out_f, type=pa.string()),
-            "bin": pa.array(np.concatenate(out_b).astype(np.int32)),
-            "p": pa.array(np.concatenate(out_p)),
-            "n": pa.array(np.concatenate(out_n)),
+            "feature": pa.array([c] * len(used), type=pa.string()),
+            "bin": pa.array(used.astype(np.int32)),
+            "p": pa.array(p[used]),
+            "n": pa.array(n[used]),
         })
 
 
@@ -223,18 +215,10 @@ def approx_auc(
     spark = wide.sparkSession
     ship_code()
     probs = [i / bins for i in range(1, bins)]
-    long = wide.select(label, *[F.col(c).cast("double").alias(c) for c in features]).unpivot(
-        [label], features, "feature", "value"
-    ).where(F.col("value").isNotNull() & F.col(label).isin(0, 1))
+    rows = wide.where(F.col(label).isin(0, 1)).select(label, *[F.col(c).cast("double").alias(c) for c in features])
     # Bounded: features x classes x bins values.
-    edges = (
-        long.groupBy("feature", label)
-        .agg(F.percentile_approx("value", probs, accuracy).alias("qs"))
-        .collect()
-    )
-    points: dict[str, set[float]] = {c: set() for c in features}
-    for row in edges:
-        points[row["feature"]].update(float(x) for x in row["qs"])
+    edges = rows.groupBy(label).agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in features]).collect()
+    points = {c: {float(x) for row in edges for x in row[c] or []} for c in features}
     splits = {}
     for c in features:
         pts = np.array(sorted(points[c]), dtype=np.float64)
@@ -242,10 +226,10 @@ def approx_auc(
         splits[c] = np.union1d(pts, np.nextafter(pts, np.inf))
 
     def run(batches):
-        return _binned_counts(batches, features, splits, label)
+        return _binned_counts(batches, splits, label)
 
     counts = (
-        long.mapInArrow(run, "feature string, bin int, p bigint, n bigint")
+        rows.mapInArrow(run, "feature string, bin int, p bigint, n bigint")
         .groupBy("feature", "bin")
         .agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
     )

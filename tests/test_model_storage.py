@@ -124,6 +124,13 @@ def test_validation_scores_and_calibration(spark, folder):
     preds.unpersist()
 
 
+def test_validation_evaluate(spark, folder):
+    found = tr.validation_evaluate(spark, folder).first()
+    rows = {split: M.complete_rows(ar.clean_archive(spark, folder, split)).count() for split in ("train", "validation")}
+    assert (found["n_train"], found["n_validation"]) == (rows["train"], rows["validation"])
+    assert 0.6 < found["auc_roc"] < 1 and 0.5 < found["accuracy"] < 1 and 0.5 < found["f1_score"] < 1
+
+
 def test_etl_predictions_give_the_metrics_of_their_run(spark, folder, tmp_path):
     report = tr.etl_training_report(spark, folder, str(tmp_path / "run"))
     again = M.classifier_metrics(report.predictions).first()
