@@ -217,8 +217,8 @@ def approx_auc(
     probs = [i / bins for i in range(1, bins)]
     rows = wide.where(F.col(label).isin(0, 1)).select(label, *[F.col(c).cast("double").alias(c) for c in features])
     # Bounded: features x classes x bins values.
-    edges = rows.groupBy(label).agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in features]).collect()
-    points = {c: {float(x) for row in edges for x in row[c] or []} for c in features}
+    quantiles = [rows.where(F.col(label) == k).approxQuantile(features, probs, 1 / accuracy) for k in (0, 1)]
+    points = {c: {x for found in quantiles for x in found[i]} for i, c in enumerate(features)}
     splits = {}
     for c in features:
         pts = np.array(sorted(points[c]), dtype=np.float64)
