@@ -4,18 +4,20 @@ A document's set of word shingles is hashed once; the hash range is cut into
 bins and each bin keeps its smallest hash.  An empty bin borrows from another
 one, picked by a probe sequence that is the same for all documents (optimal
 densification).  Bands of bins send similar documents to common buckets.  In
-a bucket every document is compared with one centre only, so pairs grow with
-the number of documents, not with its square.  Each candidate is confirmed on
-the full shingle sets.
+a bucket documents are compared with one centre first, then with more and more
+of them, until any two are linked, directly or through others, or were compared
+themselves.  Most pairs of unlike documents are told apart by a few bits of
+each bin; the others are compared on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlab.llm.components import connected_components
@@ -25,6 +27,13 @@ from eventlab.session import ship_code
 
 BANDS = 32
 BAND_ROWS = 4
+#: Bits kept of each bin for a first comparison, a plane of all bins for each.
+PLANES = 4
+PLANE_WORDS = BANDS * BAND_ROWS // 64
+#: Each further turn has this many times as many centres in a bucket.
+MORE_CENTRES = 8
+#: Documents of a large bucket that one task compares with the centres.
+BLOCK = 1024
 
 
 def shingle_sets(words: WordSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +81,14 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     return mix(keys + np.arange(keys.shape[1], dtype=np.uint64))
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """The lowest bits of each bin, packed by planes: a row of 64-bit words per document."""
+    bits = [np.packbits((signature >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(PLANES)]
+    return np.ascontiguousarray(np.concatenate(bits, axis=1)).view(np.int64)
+
+
 def _describe(docs: DataFrame, width: int) -> DataFrame:
-    """Set size, a 128-bit digest of the set and the buckets of each document."""
+    """Set size, a 128-bit digest of the set, the buckets and the sketch of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,21 +96,23 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
                 n = end - at
                 doc, hashes = shingle_sets(words, width)
                 sizes = np.bincount(doc, minlength=n)
-                keys = band_keys(signatures(doc, hashes, n, BANDS * BAND_ROWS), BAND_ROWS)
+                signature = signatures(doc, hashes, n, BANDS * BAND_ROWS)
+                keys, sketch = band_keys(signature, BAND_ROWS), sketches(signature)
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 digests = []
                 for salt in (1, 2):
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(salt)))])
                     digests.append(pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel())
-                )
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
+                    for x in (keys.view(np.int64), sketch)
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[at:end], pa.array(sizes.astype(np.int64)), *digests, lists],
-                    ["doc_id", "n_shingles", "digest_1", "digest_2", "buckets"],
+                    [batch.column(0)[at:end], pa.array(sizes.astype(np.int64)), *digests, *lists],
+                    ["doc_id", "n_shingles", "digest_1", "digest_2", "buckets", "sketch"],
                 )
 
-    schema = "doc_id long, n_shingles long, digest_1 long, digest_2 long, buckets array<long>"
+    schema = "doc_id long, n_shingles long, digest_1 long, digest_2 long, buckets array<long>, sketch array<long>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
@@ -129,6 +146,53 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     return found.select("doc_id", "centre").distinct()
 
 
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with the component that each is in so far."""
+    groups = groups.select(F.col("node").alias("doc_id"), "component")
+    return members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, numbered from 0 in each
+    bucket: bucket, doc_id, place, last (the bucket's highest), n_shingles, s0, s1, ..."""
+    placed = _grouped(members.select("doc_id", F.explode("buckets").alias("bucket")), groups)
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    several = several.filter("low < high and size > 2").select("bucket", (F.col("size") - 1).alias("last"))
+    order = Window.partitionBy("bucket").orderBy("doc_id")
+    placed = placed.join(several, "bucket").select("bucket", "doc_id", "last", (F.row_number().over(order) - 1).alias("place"))
+    words = [F.col("sketch")[k].alias(f"s{k}") for k in range(PLANES * PLANE_WORDS)]
+    return placed.join(members.select("doc_id", "n_shingles", *words), "doc_id")
+
+
+def _further_pairs(placed: DataFrame, groups: DataFrame, start: int, end: int, percent: int) -> DataFrame:
+    """Pairs (doc_id, centre) of different components that may be similar: the members
+    at places from ``start`` up to ``end`` of a bucket with all that come after them.
+
+    A similar pair agrees in about ``percent`` of its bins; six standard deviations
+    less are let through.
+    """
+    members = _grouped(placed, groups).withColumn("block", F.expr(f"place div {BLOCK}"))
+    centres = members.filter((F.col("place") >= start) & (F.col("place") < end))
+    centres = centres.withColumn("block", F.explode(F.expr(f"sequence(block, last div {BLOCK})")))
+    a, b = members.alias("a"), centres.alias("b")
+    unequal = F.lit(0)
+    for word in range(PLANE_WORDS):
+        planes = [f"s{k * PLANE_WORDS + word}" for k in range(PLANES)]
+        unequal += F.bit_count(reduce(Column.bitwiseOR, [F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}")) for s in planes]))
+    bins, share = BANDS * BAND_ROWS, percent / 100
+    most = bins * (1 - share) + 6 * (bins * share * (1 - share)) ** 0.5
+    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    near = (
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.block") == F.col("b.block"))
+        & (F.col("a.place") > F.col("b.place"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        & (unequal <= most)
+    )
+    return a.join(b, near).select(F.col("a.doc_id").alias("doc_id"), F.col("b.doc_id").alias("centre")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar.
 
@@ -147,22 +211,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Equal sets are linked outright, and one document stands for them from here on.
     sets = staging.save(usable.groupBy(same).agg(F.min("doc_id").alias("centre"), F.count("*").alias("copies")), "sets")
     links = usable.join(sets.filter("copies > 1"), same).select("doc_id", "centre").filter("doc_id != centre")
-    members = usable.join(sets.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "buckets")
+    members = usable.join(sets.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi")
     pairs = staging.save(_star_pairs(members), "pairs")
     involved = pairs.select("doc_id").union(pairs.select("centre")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = staging.save(texts.join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     judged = staging.save(_similar(pairs, texts, width, percent), "judged")
-    # A passage that many documents share can put them under a centre unlike all of
-    # them.  Those meet once more, in buckets so fine that they are sorted apart.
-    unlike = judged.filter("not similar").select("doc_id").distinct()
-    following = F.concat(F.slice("buckets", 2, BANDS - 1), F.slice("buckets", 1, 1))
-    finer = F.zip_with("buckets", following, lambda x, y: F.xxhash64(x, y))
-    again = _star_pairs(members.join(unlike, "doc_id", "left_semi").select("doc_id", finer.alias("buckets")))
-    again = again.join(judged.select("doc_id", "centre"), ["doc_id", "centre"], "left_anti")
-    rejudged = staging.save(_similar(again, texts, width, percent), "judged-again")
-    links = links.union(judged.union(rejudged).filter("similar").select("doc_id", "centre"))
-    groups = connected_components(links, staging)
+    links = links.union(judged.filter("similar").select("doc_id", "centre"))
+    groups = staging.save(connected_components(links, staging), "groups-0")
+    # The first centre may be unlike documents that are similar to each other.
+    placed = staging.save(_open_buckets(members, groups), "open")
+    largest = placed.agg(F.max("last")).first()[0] or 0
+    start, end, turn = 1, 1 + MORE_CENTRES, 0
+    while start < largest:
+        turn += 1
+        pairs = _further_pairs(placed, groups, start, end, percent).join(judged, ["doc_id", "centre"], "left_anti")
+        pairs = staging.save(pairs, f"pairs-{turn}")
+        if not pairs.isEmpty():
+            again = staging.save(_similar(pairs, texts, width, percent), f"judged-{turn}")
+            judged = judged.union(again)
+            new = again.filter("similar").select("doc_id", "centre")
+            if not new.isEmpty():
+                known = groups.select("node", "component")
+                groups = staging.save(connected_components(known.union(new), Staging(docs.sparkSession, "near-dedup")), f"groups-{turn}")
+        start, end = end, end + (end - start) * MORE_CENTRES
     component = F.coalesce("component", "doc_id")
     return found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

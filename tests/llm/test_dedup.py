@@ -90,6 +90,23 @@ def test_near_copies(spark, width):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_large_group_of_edited_copies(spark):
+    """Copies of one made-up text, each with its own edits, are mostly just too unlike each other."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(203)]
+    texts = []
+    for i in range(600):
+        edited = set(rng.sample(range(203), rng.choice([4, 5, 6])))
+        texts.append((i, " ".join(f"x{i}" if k in edited else w for k, w in enumerate(base))))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(200)} for _, t in texts]
+    close = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    linked = [(i, j) for i in range(600) for j in range(i + 1, 600) if close(sets[i], sets[j])]
+    expected = components(range(600), linked)
+    assert 50 < sum(expected[i] != i for i in expected) < 550
+    got = near_dedup.near_duplicates(table(spark, texts), width=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == expected
+
+
 def test_repeated_passages(spark):
     texts, width = invented(seed=9), 50
     first = {}
