@@ -18,8 +18,11 @@ from eventlab.llm.staging import Staging
 
 def readable_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language at all: null texts and texts without letters."""
-    found = language.identify_language(docs, language.fit_language(docs))
-    return Staging(spark, "readable-language").without(docs, found.filter(F.col("lang_pred") == language.UNDETERMINED))
+    staging = Staging(spark, "readable-language")
+    rows = staging.with_row_ids(docs)
+    found = language.identify_language(rows.withColumn("doc_id", F.col("_row_id")), language.fit_language(docs))
+    unreadable = found.filter(F.col("lang_pred") == language.UNDETERMINED)
+    return staging.without(rows, unreadable.select(F.col("doc_id").alias("_row_id"))).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +32,10 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    found = near_dedup.near_duplicates(docs)
-    return Staging(spark, "near-copies").without(docs, found.filter("not kept"))
+    staging = Staging(spark, "near-copies")
+    rows = staging.with_row_ids(docs)
+    found = near_dedup.near_duplicates(rows.withColumn("doc_id", F.col("_row_id")))
+    return staging.without(rows, found.filter("not kept").select(F.col("doc_id").alias("_row_id"))).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

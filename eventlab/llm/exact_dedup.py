@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlab.llm.staging import Staging
@@ -96,17 +96,21 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The documents that stay, all columns kept.  Rows that repeat a doc_id are
-    one document, and one of them stays."""
+    """The documents that stay, all columns kept.  Different texts stay even if they
+    share a doc_id or have none; of rows with equal ids and equal texts, the longest does."""
     staging = Staging(docs.sparkSession, "distinct-documents")
-    decided = staging.save(deduplicate(docs, index).select("doc_id", "kept"), "decided")
-    by_id = decided.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    stay = staging.without(docs, by_id.filter("not kept"))
-    repeated = staging.save(by_id.filter("kept and rows > 1").select(F.col("doc_id").alias("_again")), "repeated")
+    decided = staging.save(deduplicate(docs, index).select("doc_id", F.col("text_sha256").alias("_digest"), "kept"), "decided")
+    decided = decided.groupBy("doc_id", "_digest").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    digested = docs.withColumn("_digest", text_digest(F.col("text")))
+    stay = staging.without(digested, decided.filter("not kept").select("doc_id", "_digest"))
+    repeated = decided.filter("kept and rows > 1").select(F.col("doc_id").alias("_again"), F.col("_digest").alias("_same"))
+    repeated = staging.save(repeated, "repeated")
     if repeated.isEmpty():
-        return stay
-    same = stay["doc_id"].eqNullSafe(repeated["_again"])
-    return stay.join(repeated, same, "left_anti").union(stay.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+        return stay.select(*docs.columns)
+    same = stay["doc_id"].eqNullSafe(repeated["_again"]) & (stay["_digest"] == repeated["_same"])
+    longest = Window.partitionBy("doc_id", "_digest").orderBy(F.length("text").desc_nulls_last(), "text")
+    one = stay.join(repeated, same, "left_semi").withColumn("_nth", F.row_number().over(longest)).filter("_nth = 1")
+    return stay.join(repeated, same, "left_anti").union(one.drop("_nth")).select(*docs.columns)
 
 
 def exact_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

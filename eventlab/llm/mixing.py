@@ -96,10 +96,13 @@ def plan_mix(
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus itself, with the columns of ``docs``: a row for every
     time that a document is taken; where a budget ends inside a document, its
-    text stops after the last word taken.  Rows must not repeat a doc_id."""
-    plan = plan_mix(docs, **settings).filter("taken > 0")
+    text stops after the last word taken.  Rows may share a doc_id or have none,
+    but must not repeat both id and text."""
+    columns = docs.columns
+    docs = Staging(docs.sparkSession, "mixed-documents").with_row_ids(docs)
+    plan = plan_mix(docs.withColumn("doc_id", F.col("_row_id")), **settings).filter("taken > 0")
     plan = plan.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
+    taken = docs.join(plan, docs["_row_id"] == plan["_id"])
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
     taken = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     words = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
@@ -109,7 +112,7 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
         F.expr("substring(text, 1, length(text) - length(_rest))")
     )
     taken = taken.withColumn("_rest", F.when(words < F.col("_size"), rest))
-    return taken.withColumn("text", text).select(*docs.columns)
+    return taken.withColumn("text", text).select(*columns)
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:

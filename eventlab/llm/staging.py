@@ -6,7 +6,9 @@ the lineage of what follows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlab.session import work_dir
@@ -30,10 +32,23 @@ class Staging:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def without(self, docs: DataFrame, dropped: DataFrame) -> DataFrame:
-        """The rows of ``docs`` whose doc_id is not among ``dropped``.
+        """The rows of ``docs`` that agree with no row of ``dropped`` in all of its columns.
 
         The list is staged, so that Spark knows its size and broadcasts it if it
         is small, which leaves the texts where they are.
         """
-        dropped = self.save(dropped.select(F.col("doc_id").alias("_dropped_id")).distinct(), "dropped")
-        return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped_id"]), "left_anti")
+        names = dropped.columns
+        dropped = self.save(dropped.distinct().toDF(*(f"_dropped_{name}" for name in names)), "dropped")
+        same = [docs[name].eqNullSafe(dropped[f"_dropped_{name}"]) for name in names]
+        return docs.join(dropped, reduce(Column.__and__, same), "left_anti")
+
+    def with_row_ids(self, docs: DataFrame) -> DataFrame:
+        """Add ``_row_id``, which only rows with equal ids and texts share: the doc_id
+        itself or, where it is null or repeated, a hash of id and text from 2^62 up."""
+        doc_id = F.col("doc_id").cast("long")
+        repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null")
+        repeated = self.save(repeated.select(F.col("doc_id").alias("_repeated_id")), "repeated-ids")
+        hashed = F.shiftrightunsigned(F.xxhash64(doc_id, "text"), 2).bitwiseOR(F.lit(1 << 62))
+        unclear = F.col("doc_id").isNull() | F.col("_repeated_id").isNotNull()
+        joined = docs.join(repeated, docs["doc_id"] == repeated["_repeated_id"], "left")
+        return joined.withColumn("_row_id", F.when(unclear, hashed).otherwise(doc_id)).drop("_repeated_id")
