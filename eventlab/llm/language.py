@@ -201,8 +201,8 @@ def fit_language(labelled: DataFrame) -> ByteReader | None:
 def identify_language(docs: DataFrame, model: ByteReader | None) -> DataFrame:
     """The language of every text: doc_id, lang_pred, score (its mean probability).
 
-    A text that is null or has no letter is ``und`` with score 0, as is every
-    text without a model.
+    A text that is null or has no letter is ``und`` with score 0.  Without a
+    model, the language of every other text is null, also with score 0.
     """
     ship_code()
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -215,8 +215,9 @@ def identify_language(docs: DataFrame, model: ByteReader | None) -> DataFrame:
             for at, end in slices(offsets) if reader else ():
                 found = reader.documents(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
                 best[at:end], scores[at:end] = found.argmax(axis=1), np.minimum(found.max(axis=1), 1)
-            lettered = batch.column(2).to_numpy(zero_copy_only=False).astype(bool) & (best >= 0)
-            names = [reader.languages[k] if known else UNDETERMINED for k, known in zip(best, lettered)]
+            lettered = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            languages = reader.languages if reader else [None]
+            names = [languages[k] if known else UNDETERMINED for k, known in zip(best, lettered)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(np.where(lettered, scores, 0.0))],
                 ["doc_id", "lang_pred", "score"],

@@ -21,3 +21,9 @@ def test_rows_with_shared_or_missing_ids_are_told_apart(spark):
     assert sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str) == sorted(expected, key=str)
     mixed = corpus_pipeline.mixed_sources(spark, docs, "")
     assert {(r["doc_id"], r["text"]) for r in mixed.collect()} >= set(expected)
+
+
+def test_texts_without_any_label_stay(spark):
+    # Made-up texts.
+    docs = documents(spark, [(1, "a text", None), (2, "12 !?", None), (3, None, None), (4, "another", None)])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.readable_language(spark, docs, "").collect()) == [1, 4]
