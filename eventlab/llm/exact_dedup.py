@@ -33,13 +33,19 @@ class DigestIndex:
 
     The table lives at ``location`` and outlasts the session; opening the
     same location again continues with what it holds.  The number of buckets
-    is fixed when an index is first made.
+    is fixed when an index is first made: its folder is named for it, and an
+    index that exists already keeps its own whatever ``buckets`` says.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            made = [f.getPath().getName().rpartition("-") for f in files.listStatus(path)]
+            buckets = next((int(count) for name, _, count in made if name == "buckets"), buckets)
         self.spark, self.buckets = spark, buckets
         self.name = f"digest_index_{hashlib.md5(location.encode()).hexdigest()}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        quoted = f"{location}/buckets-{buckets}".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest STRING, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{quoted}'"
@@ -51,13 +57,10 @@ class DigestIndex:
     def append_new(self, texts: DataFrame) -> None:
         """Add the rows (digest, keep_id), one per digest, whose digest is not yet known."""
         known = self.table().select("digest").hint("merge")
-        (
-            texts.select("digest", "keep_id")
-            .join(known, "digest", "left_anti")
-            .repartition(self.buckets, "digest")
-            .sortWithinPartitions("digest")
-            .write.insertInto(self.name)
-        )
+        # All rows of a bucket go to one task, so each bucket gets one file however many tasks there are.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        new = texts.select("digest", "keep_id").join(known, "digest", "left_anti")
+        new.repartition(self.buckets, bucket).write.insertInto(self.name)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlab.llm import embedding_join, exact_dedup, near_dedup, substring_dedup
 from eventlab.llm.components import connected_components
@@ -64,10 +65,19 @@ def test_index_remembers_earlier_batches(spark):
     place = f"{Staging(spark, 'test').root}/index"
     index = exact_dedup.DigestIndex(spark, place, buckets=4)
     exact_dedup.deduplicate(table(spark, [(5, "a b"), (6, "c")]), index)
-    reopened = exact_dedup.DigestIndex(spark, place, buckets=4)
+    spark.sql(f"DROP TABLE {index.name}")  # as in a new session, which knows only the folder
+    reopened = exact_dedup.DigestIndex(spark, place, buckets=8)
+    assert reopened.buckets == 4
     got = {r["doc_id"]: r["keep_id"] for r in exact_dedup.deduplicate(table(spark, [(1, "ab"), (2, "d")]), reopened).collect()}
     assert got == {1: 5, 2: 2}
-    assert index.table().count() == 3
+    assert reopened.table().count() == 3
+
+
+def test_index_has_one_file_for_each_bucket(spark):
+    index = exact_dedup.DigestIndex(spark, f"{Staging(spark, 'test').root}/index", buckets=5)
+    texts = spark.range(0, 2000, 1, 23).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"), F.col("id").alias("keep_id"))
+    index.append_new(texts)
+    assert index.table().count() == 2000 and len(index.table().inputFiles()) == 5
 
 
 def test_one_row_of_each_text_stays(spark):
