@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import math
 import os
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,14 +23,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlab.llm.remembered import RememberedPieces
 from eventlab.llm.words import slices, text_bytes
 from eventlab.session import ship_code
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: How much is remembered between texts, which bounds the memory of a worker.
-REMEMBERED_PIECES = 1_000_000
-REMEMBERED_PREFIXES = 300_000
+#: Prefixes, and pairs of tokens, remembered between texts.
+REMEMBERED_PREFIXES = 100_000
 #: Pieces of at most this length in bytes share one table of prefixes.
 SHARED_PREFIX = 24
 
@@ -41,16 +40,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class _Pieces(dict):
-    """Number of each piece met so far; a new one is encoded when it is asked for."""
-
-    def __init__(self, encoder: PrefixEncoder):
-        self.encoder = encoder
-
-    def __missing__(self, piece: str) -> int:
-        return self.encoder._place(piece)
-
-
 class PrefixEncoder:
     """Encodes and decodes texts by a table of token ranks."""
 
@@ -63,12 +52,8 @@ class PrefixEncoder:
         self._left: dict[int, list[tuple[bytes, float]]] = {}
         self._made: dict[int, bool] = {}
         self._apart: dict[tuple[int, int], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         self._shared: dict[bytes, int] = {}
-        self._index = _Pieces(self)
-        self._starts, self._counts, self._ids = array("q"), array("q"), array("i")
+        self._met = RememberedPieces(lambda piece: self.encode_piece(piece.encode()))
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes this one; None for a single byte or
@@ -167,31 +152,11 @@ class PrefixEncoder:
             end -= len(self.tokens[token])
         return found[::-1]
 
-    def _place(self, piece: str) -> int:
-        ids = self.encode_piece(piece.encode())
-        at = self._index[piece] = len(self._starts)
-        self._starts.append(len(self._ids))
-        self._counts.append(len(ids))
-        self._ids.extend(ids)
-        return at
-
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and each text's offsets in them."""
-        if len(self._index) > REMEMBERED_PIECES:
-            self._forget()
         if len(self._shared) > REMEMBERED_PREFIXES:
             self._shared.clear()
-        used, pieces = array("q"), [0]
-        for text in texts:
-            used.extend(map(self._index.__getitem__, self.pieces.findall(text)))
-            pieces.append(len(used))
-        at = np.array(used, dtype=np.int64)
-        counts = np.frombuffer(self._counts, dtype=np.int64)[at] if used else at
-        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-        if not used:
-            return np.empty(0, dtype=np.int32), ends[pieces]
-        spots = np.arange(ends[-1]) + np.repeat(np.frombuffer(self._starts, dtype=np.int64)[at] - ends[:-1], counts)
-        return np.frombuffer(self._ids, dtype=np.int32)[spots], ends[pieces]
+        return self._met.ids(map(self.pieces.findall, texts))
 
 
 def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
