@@ -50,7 +50,7 @@ def _prefixes(turns: DataFrame, staging: Staging) -> DataFrame:
     earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy(*part).agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    sizes = staging.save(sizes.withColumn("length", F.sum("size").over(Window.partitionBy("conv_id"))), "sizes")
+    sizes = sizes.withColumn("length", F.sum("size").over(Window.partitionBy("conv_id")))
     depth = F.col("start") + F.row_number().over(inside)
     rows = rows.join(sizes, part).withColumn("depth", depth.cast("long"))
     rows = rows.withColumns({"x": F.xxhash64("depth", "x", "y"), "y": F.xxhash64("y", "x", "depth")})
@@ -61,7 +61,7 @@ def _prefixes(turns: DataFrame, staging: Staging) -> DataFrame:
     inside = Window.partitionBy(*part).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
     a = F.bit_xor("x").over(inside).bitwiseXOR(F.col("before_p"))
     b = F.bit_xor("y").over(inside).bitwiseXOR(F.col("before_q"))
-    found = rows.join(staging.save(before, "before"), part).withColumns({"a": a, "b": b})
+    found = rows.join(before, part).withColumns({"a": a, "b": b})
     parent = F.struct(F.col("a").bitwiseXOR(F.col("x")).alias("a"), F.col("b").bitwiseXOR(F.col("y")).alias("b"))
     return staging.save(found.select("conv_id", "depth", F.struct("a", "b").alias("node"), parent.alias("parent"), "bytes", "last"), "prefixes")
 
@@ -139,31 +139,29 @@ def subtree_totals(tree: DataFrame, staging: Staging) -> DataFrame:
     ``tree`` has node, parent (null for the root), depth, leaves and saved.  Each
     turn leaves at most half of the leaves, however deep or wide the tree is.
     """
-    nothing = {"edge_leaves": F.lit(0).cast("long"), "edge_saved": F.lit(0).cast("long")}
-    active, gone, raked, turn = tree.withColumns(nothing), [], [], 0
+    zero = F.lit(0).cast("long")
+    active, gone, raked, turn = tree.withColumns({"edge_leaves": zero, "edge_saved": zero}), [], [], 0
     while True:
         # The children of a node with several are only counted.
         children = active.filter("parent is not null").groupBy(F.col("parent").alias("node")).agg(
             F.count("*").alias("kids"), F.min("node").alias("child"),
             F.sum("edge_leaves").alias("child_leaves"), F.sum("edge_saved").alias("child_saved"),
         )
-        active = active.join(children, "node", "left").withColumn("kids", F.coalesce("kids", F.lit(0)))
+        active = active.join(children, "node", "left").withColumn("kids", F.coalesce("kids", zero))
         active, chained = _compress(staging.save(active, f"active-{turn}"), staging, turn)
         active = staging.save(active, f"compressed-{turn}")
-        leaves = active.filter("kids = 0")
+        leaves, inner = active.filter("kids = 0"), active.filter("kids > 0")
         gone.append(chained)
         raked.append(leaves.select("node", "leaves", "saved"))
-        gains = leaves.filter("parent is not null").groupBy(F.col("parent").alias("node")).agg(
+        if inner.isEmpty():
+            break
+        gains = leaves.groupBy(F.col("parent").alias("node")).agg(
             F.sum(F.col("leaves") + F.col("edge_leaves")).alias("more_leaves"), F.sum(F.col("saved") + F.col("edge_saved")).alias("more_saved")
         )
-        zero = F.lit(0)
-        active = active.filter("kids > 0").join(gains, "node", "left").select(
+        active = inner.join(gains, "node", "left").select(
             "node", "parent", "depth", "edge_leaves", "edge_saved",
             (F.col("leaves") + F.coalesce("more_leaves", zero)).alias("leaves"), (F.col("saved") + F.coalesce("more_saved", zero)).alias("saved"),
         )
-        active = staging.save(active, f"raked-{turn}")
-        if active.isEmpty():
-            break
         turn += 1
     totals = None
     for turn in range(len(gone) - 1, -1, -1):
