@@ -20,6 +20,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASE = 0xD6E8FEB86659FD93
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes between terms: ASCII that is neither letter nor digit.
+NOT_IN_TERMS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -108,14 +110,15 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = end
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> WordSlice:
-    """Find and hash the words of the documents that ``offsets`` delimit in ``data``."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> WordSlice:
+    """Find and hash the words of the documents that ``offsets`` delimit in ``data``.
+    ``separator`` tells for each byte value whether it stands between words."""
     data = data[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_SEPARATOR[data], out=inside[:-1])
+    np.logical_not(separator[data], out=inside[:-1])
     edge = np.empty(len(data) + 1, dtype=bool)  # a new run may begin here
     edge[0] = True
     np.logical_not(inside[:-1], out=edge[1:])
@@ -128,12 +131,12 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     return WordSlice(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def word_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, WordSlice]]:
+def word_slices(column: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Iterator[tuple[int, int, WordSlice]]:
     """The words of a text column, a bounded slice of documents at a time:
     (first document, end document, words)."""
     data, offsets = text_bytes(column)
     for at, end in slices(offsets):
-        yield at, end, split_words(data, offsets[at : end + 1], lower)
+        yield at, end, split_words(data, offsets[at : end + 1], lower, separator)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
