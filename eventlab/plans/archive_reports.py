@@ -14,6 +14,7 @@ from ..functions.columns import strict_label_ok
 from ..operators import profile, quality
 from ..schema import BRIEF_COLUMNS, LABEL, MASS_FEATURES
 from ..session import work_dir
+from ..sources.export import export_events
 from ..sources.parquet import read_events, write_events
 from ..sources.parquet import write_verify as verify_written
 from ..sources.tables import archive_events
@@ -152,6 +153,11 @@ def parquet_sink(spark: SparkSession, folder: str, output: str | None = None) ->
     return write_events(archive_events(spark, folder), output or work_dir(spark, "events"))
 
 
+def record_export_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned archive as framed record files; return the events read back from them."""
+    return export_events(clean_archive(spark, folder), output or work_dir(spark, "records"))
+
+
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The archive exactly as stored."""
     return read_events(spark, f"{folder.rstrip('/')}/archive_events.parquet")

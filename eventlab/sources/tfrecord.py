@@ -21,24 +21,39 @@ Options:
   splitBytes  bytes per range (default 134217728)
   batchRows   rows per Arrow batch (default 8192)
 
-The streaming reader takes files from a landing folder in the order they
-land (modification time, then path); each micro-batch reads the files
-that landed since the previous one.
+  log         folder where the streaming reader logs the files it has taken
+
+Paths may be URIs of a shared store (see :mod:`.storage`); only the bytes of a
+task's own range are fetched.  Writing, in mode "overwrite", takes rows of
+(folder, frame) and puts the files of each folder under a new version of
+``path``, which :func:`current_export` finds.
 """
 
 from __future__ import annotations
 
-import os
+import json
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceReader,
+    DataSourceStreamReader,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 from ..functions.crc32c import crc32c_ranges, mask
 from ..functions.frames import FRAME_CHECKSUM, FRAME_CUT, FRAME_OK
+from .storage import StoredFile, connect, list_files, open_file
 
 SCHEMA = (
     "path string, modified_ns bigint, range_start bigint, ordinal bigint, offset bigint, "
@@ -49,31 +64,19 @@ DEFAULT_SPLIT = 128 * 1024 * 1024
 PROBE_BYTES = 1 << 20
 
 
-def list_files(root: str, suffix: str = ".tfrecord") -> list[str]:
-    """Files under ``root`` (or ``root`` itself) in path order."""
-    if os.path.isfile(root):
-        return [root]
-    out = []
-    for dirpath, _, names in os.walk(root):
-        out += [os.path.join(dirpath, n) for n in names if n.endswith(suffix) and not n.startswith((".", "_"))]
-    return sorted(out)
-
-
 class FileRange(InputPartition):
     def __init__(self, path: str, modified_ns: int, start: int, end: int, size: int):
         super().__init__((path, start))
         self.path, self.modified_ns, self.start, self.end, self.size = path, modified_ns, start, end, size
 
 
-def file_ranges(paths: list[str], split_bytes: int, with_time: dict | None = None) -> list[FileRange]:
-    out = []
-    for p in paths:
-        st = os.stat(p)
-        t = with_time.get(p, st.st_mtime_ns) if with_time else st.st_mtime_ns
-        size = st.st_size
-        starts = range(0, max(size, 1), split_bytes)
-        out += [FileRange(p, t, s, min(s + split_bytes, size), size) for s in starts]
-    return out
+def file_ranges(files: list[StoredFile], split_bytes: int) -> list[FileRange]:
+    """Cut files into ranges of at most ``split_bytes``; an empty file is one range."""
+    return [
+        FileRange(f.path, f.modified_ns, start, min(start + split_bytes, f.size), f.size)
+        for f in files
+        for start in range(0, max(f.size, 1), split_bytes)
+    ]
 
 
 def _u32(b: bytes) -> int:
@@ -193,7 +196,7 @@ def read_range(part: FileRange, batch_rows: int = 8192) -> Iterator[pa.RecordBat
     be counted; :func:`frames_from_files` marks them.
     """
     size = part.size
-    with open(part.path, "rb", buffering=1 << 20) as f:
+    with open_file(part.path) as f:
         pos = part.start if part.start == 0 else find_boundary(f, part.start, part.end, size)
         if pos is None or pos >= part.end and part.start != 0:
             return
@@ -256,48 +259,58 @@ class _BatchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
-    def _files(self) -> list[str]:
-        if self.options.get("files"):
-            return [p for p in self.options["files"].split(",") if p]
-        return list_files(self.options["path"], self.options.get("suffix", ".tfrecord"))
-
     def partitions(self):
-        return file_ranges(self._files(), int(self.options.get("splitBytes", DEFAULT_SPLIT)))
+        named = [p for p in self.options.get("files", "").split(",") if p] or [self.options["path"]]
+        files = [f for p in named for f in list_files(p, self.options.get("suffix", ".tfrecord"))]
+        return file_ranges(files, int(self.options.get("splitBytes", DEFAULT_SPLIT)))
 
     def read(self, partition: FileRange):
         yield from read_range(partition, int(self.options.get("batchRows", 8192)))
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Landed files in (landing time, path) order; the offset is the last
-    (time, path) taken, kept in the query's checkpoint.
+    """Files of a landing folder, each once.
 
-    The landing time is when the file's entry last changed.  Copies that keep
-    an older modification time still land now, so none is passed over."""
+    A log beside the query's checkpoint lists the files taken: entry n holds the
+    files first seen by the n-th look that found any.  The offset is the last
+    entry, so a restart goes on where the query stopped, and a file is found
+    however old the time it carries is.  A file written again counts as new.
+    """
 
     def __init__(self, options: dict):
         self.options = options
+        self.log: list[list[list]] = []
 
-    def _landed(self) -> list[tuple[int, str]]:
-        files = list_files(self.options["path"], self.options.get("suffix", ".tfrecord"))
-        return sorted((os.stat(p).st_ctime_ns, p) for p in files)
+    def _entry(self, number: int) -> tuple[fs.FileSystem, str]:
+        return connect(f"{self.options['log'].rstrip('/')}/{number:012d}.json")
+
+    def _logged(self) -> list[list[list]]:
+        """All entries; those read before are remembered."""
+        while True:
+            store, path = self._entry(len(self.log) + 1)
+            if store.get_file_info(path).type == fs.FileType.NotFound:
+                return self.log
+            with store.open_input_stream(path) as file:
+                self.log.append(json.loads(file.read()))
 
     def initialOffset(self) -> dict:
-        return {"landed_ns": -1, "path": ""}
+        return {"entry": 0}
 
     def latestOffset(self) -> dict:
-        landed = self._landed()
-        if not landed:
-            return self.initialOffset()
-        t, p = landed[-1]
-        return {"landed_ns": t, "path": p}
+        known = {(path, size, changed) for entry in self._logged() for path, size, changed in entry}
+        landed = list_files(self.options["path"], self.options.get("suffix", ".tfrecord"))
+        new = [(f.path, f.size, f.modified_ns) for f in landed if (f.path, f.size, f.modified_ns) not in known]
+        if new:
+            store, path = self._entry(len(self.log) + 1)
+            store.create_dir(path.rpartition("/")[0], recursive=True)
+            with store.open_output_stream(f"{path}.new") as file:
+                file.write(json.dumps(new).encode())
+            store.move(f"{path}.new", path)
+        return {"entry": len(self._logged())}
 
     def partitions(self, start: dict, end: dict):
-        lo = (start["landed_ns"], start["path"])
-        hi = (end["landed_ns"], end["path"])
-        chosen = [(t, p) for t, p in self._landed() if lo < (t, p) <= hi]
-        return file_ranges([p for _, p in chosen], int(self.options.get("splitBytes", DEFAULT_SPLIT)),
-                           {p: os.stat(p).st_mtime_ns for _, p in chosen})
+        files = [StoredFile(*f) for entry in self._logged()[start["entry"] : end["entry"]] for f in entry]
+        return file_ranges(files, int(self.options.get("splitBytes", DEFAULT_SPLIT)))
 
     def read(self, partition: FileRange):
         yield from read_range(partition, int(self.options.get("batchRows", 8192)))
@@ -306,6 +319,68 @@ class _StreamReader(DataSourceStreamReader):
         return None
 
 
+@dataclass
+class WrittenFiles(WriterCommitMessage):
+    """Where a task put its files, and where they belong."""
+
+    files: list[tuple[str, str]]
+
+
+class _Writer(DataSourceArrowWriter):
+    """Writes rows (folder, frame) as one file per task and folder.
+
+    Every export gets a version of its own.  Tasks write under names of their
+    own attempt; when all are done, the driver puts their files in place and
+    then names the version in the file ``_current``.  Until then, and for good if
+    the export fails, the earlier version stays the current one.
+    """
+
+    def __init__(self, options: dict):
+        self.root = options["path"].rstrip("/")
+        self.version = f"export-{uuid.uuid4().hex[:12]}"
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenFiles:
+        part = uuid.uuid4().hex[:12]
+        store, version = connect(f"{self.root}/{self.version}")
+        store.create_dir(f"{version}/_written", recursive=True)
+        open_files: dict = {}
+        try:
+            for batch in batches:
+                folders, frames = batch.column(0).dictionary_encode(), batch.column(1)
+                for k, folder in enumerate(folders.dictionary.to_pylist()):
+                    if folder not in open_files:
+                        open_files[folder] = store.open_output_stream(f"{version}/_written/{part}-{len(open_files)}")
+                    own = frames.filter(pc.equal(folders.indices, k))
+                    open_files[folder].write(b"".join(own.to_pylist()))
+        finally:
+            for file in open_files.values():
+                file.close()
+        return WrittenFiles([(f"_written/{part}-{k}", f"{folder}/part-{part}.tfrecord") for k, folder in enumerate(open_files)])
+
+    def commit(self, messages: list[WrittenFiles | None]) -> None:
+        store, version = connect(f"{self.root}/{self.version}")
+        store.create_dir(version, recursive=True)
+        files = [f for m in messages if m for f in m.files]
+        for folder in {target.rpartition("/")[0] for _, target in files}:
+            store.create_dir(f"{version}/{folder}", recursive=True)
+        for source, target in files:
+            store.move(f"{version}/{source}", f"{version}/{target}")
+        root = version.rpartition("/")[0]
+        with store.open_output_stream(f"{root}/_current.{self.version}") as file:
+            file.write(self.version.encode())
+        store.move(f"{root}/_current.{self.version}", f"{root}/_current")
+
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        """Nothing names the files of a failed export."""
+
+
+def current_export(root: str) -> str:
+    """The folder of the files that the latest complete export wrote."""
+    store, path = connect(f"{root.rstrip('/')}/_current")
+    with store.open_input_stream(path) as file:
+        return f"{root.rstrip('/')}/{file.read().decode()}"
+
+
 class TFRecordDataSource(DataSource):
     """Framed record files; see the module documentation for options."""
 
@@ -322,6 +397,11 @@ class TFRecordDataSource(DataSource):
     def streamReader(self, schema) -> DataSourceStreamReader:
         return _StreamReader(self.options)
 
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        if not overwrite:
+            raise ValueError("record files are only written in mode 'overwrite'")
+        return _Writer(self.options)
+
 
 def register(spark) -> None:
     """Make ``format("tfrecord")`` available in this session."""
