@@ -3,11 +3,14 @@
 A document's set of word shingles is hashed once; the hash range is cut into
 bins and each bin keeps its smallest hash.  An empty bin borrows from another
 one, picked by a probe sequence that is the same for all documents (optimal
-densification).  Bands of bins send similar documents to common buckets.  In
-a bucket documents are compared with one centre first, then with more and more
-of them, until any two are linked, directly or through others, or were compared
-themselves.  Most pairs of unlike documents are told apart by a few bits of
-each bin; the others are compared on the full shingle sets.
+densification).  Bands of bins send similar documents to common buckets, where
+each is compared with one centre: edges form stars, as many as there are documents.
+
+The centre may be unlike documents that are similar to each other.  So buckets
+that still hold several groups are searched whole, in blocks: a few bits of each
+bin tell which documents might be similar, and those that hang together, a
+cloud, are compared on their full shingle sets.  Pairs are looked at inside a
+block and only links leave it, so tables stay as long as the documents are many.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlab.llm.components import connected_components
@@ -30,10 +33,9 @@ BAND_ROWS = 4
 #: Bits kept of each bin for a first comparison, a plane of all bins for each.
 PLANES = 4
 PLANE_WORDS = BANDS * BAND_ROWS // 64
-#: Each further turn has this many times as many centres in a bucket.
-MORE_CENTRES = 8
-#: Documents of a large bucket that one task compares with the centres.
-BLOCK = 1024
+#: Documents, and shingles, in a block; two blocks at a time are compared.
+BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingle_sets(words: WordSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,44 +155,102 @@ def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, numbered from 0 in each
-    bucket: bucket, doc_id, place, last (the bucket's highest), n_shingles, s0, s1, ..."""
+    """The members of buckets that hold several components: bucket, doc_id, component, n_shingles, sketch."""
     placed = _grouped(members.select("doc_id", F.explode("buckets").alias("bucket")), groups)
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-    several = several.filter("low < high and size > 2").select("bucket", (F.col("size") - 1).alias("last"))
-    order = Window.partitionBy("bucket").orderBy("doc_id")
-    placed = placed.join(several, "bucket").select("bucket", "doc_id", "last", (F.row_number().over(order) - 1).alias("place"))
-    words = [F.col("sketch")[k].alias(f"s{k}") for k in range(PLANES * PLANE_WORDS)]
-    return placed.join(members.select("doc_id", "n_shingles", *words), "doc_id")
+    several = several.filter("low < high and size > 2").select("bucket")
+    return placed.join(several, "bucket").join(members.select("doc_id", "n_shingles", "sketch"), "doc_id")
 
 
-def _further_pairs(placed: DataFrame, groups: DataFrame, start: int, end: int, percent: int) -> DataFrame:
-    """Pairs (doc_id, centre) of different components that may be similar: the members
-    at places from ``start`` up to ``end`` of a bucket with all that come after them.
+def _block_pairs(rows: DataFrame, group: str) -> DataFrame:
+    """Pack each group's rows so that any two of them meet in one row of the result:
+    same (whether this is one block, not two), rows (their other columns, with their block)."""
+    sizes = rows.groupBy(group).agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    placed = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    packed = F.collect_list(F.struct("block", *[c for c in rows.columns if c != group]))
+    packs = placed.groupBy(group, "block", "blocks").agg(packed.alias("rows"))
+    meeting = packs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    met = meeting.groupBy(group, *ends).agg(F.flatten(F.collect_list("rows")).alias("rows"))
+    return met.select((F.col("low") == F.col("high")).alias("same"), "rows")
+
+
+def _may_be_similar(block: np.ndarray, same: bool, component: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
+    """For any two documents, whether they are of different components and may be similar.
 
     A similar pair agrees in about ``percent`` of its bins; six standard deviations
-    less are let through.
+    less are let through.  Two documents of one block meet where it is alone.
     """
-    members = _grouped(placed, groups).withColumn("block", F.expr(f"place div {BLOCK}"))
-    centres = members.filter((F.col("place") >= start) & (F.col("place") < end))
-    centres = centres.withColumn("block", F.explode(F.expr(f"sequence(block, last div {BLOCK})")))
-    a, b = members.alias("a"), centres.alias("b")
-    unequal = F.lit(0)
+    sketch = np.ascontiguousarray(sketch).view(np.uint64)  # of signed numbers, the bits of the absolute value are counted
+    unequal = np.zeros((len(size), len(size)), dtype=np.uint16)
     for word in range(PLANE_WORDS):
-        planes = [f"s{k * PLANE_WORDS + word}" for k in range(PLANES)]
-        unequal += F.bit_count(reduce(Column.bitwiseOR, [F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}")) for s in planes]))
+        planes = [sketch[:, k * PLANE_WORDS + word] for k in range(PLANES)]
+        unequal += np.bitwise_count(reduce(np.bitwise_or, [plane[:, None] ^ plane for plane in planes]))
     bins, share = BANDS * BAND_ROWS, percent / 100
-    most = bins * (1 - share) + 6 * (bins * share * (1 - share)) ** 0.5
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    near = (
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.block") == F.col("b.block"))
-        & (F.col("a.place") > F.col("b.place"))
-        & (F.col("a.component") != F.col("b.component"))
-        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        & (unequal <= most)
-    )
-    return a.join(b, near).select(F.col("a.doc_id").alias("doc_id"), F.col("b.doc_id").alias("centre")).distinct()
+    near = unequal <= bins * (1 - share) + 6 * (bins * share * (1 - share)) ** 0.5
+    near &= component[:, None] != component
+    near &= 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
+    return near if same else near & (block[:, None] != block)
+
+
+def _clouds(placed: DataFrame, percent: int) -> DataFrame:
+    """Links (doc_id, centre) that join documents of a bucket which may be similar, directly or through others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends: list[list[np.ndarray]] = [[np.empty(0, np.int64)], [np.empty(0, np.int64)]]
+            for same, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+                columns = {f.name: rows.values.field(k) for k, f in enumerate(rows.values.type)}
+                ids, block, component, size = (columns[c].to_numpy() for c in ("doc_id", "block", "component", "n_shingles"))
+                sketch = columns["sketch"].flatten().to_numpy().reshape(len(ids), -1)
+                near = _may_be_similar(block, same, component, size, sketch, percent)
+                label = np.arange(len(ids))
+                while True:  # each takes the lowest label next to it until none changes
+                    lower = np.minimum(label, np.where(near, label, len(ids)).min(axis=1))
+                    if (lower == label).all():
+                        break
+                    label = lower
+                moved = label != np.arange(len(ids))
+                ends[0].append(ids[moved])
+                ends[1].append(ids[label[moved]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(e)) for e in ends], ["doc_id", "centre"])
+
+    return _block_pairs(placed, "bucket").mapInArrow(run, "doc_id long, centre long").distinct()
+
+
+def _cloud_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (doc_id, centre) between components, found by comparing the full shingle
+    sets of all documents of a cloud.  Pairs that others link already are passed over."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, end, words in word_slices(batch.column(1), lower=True):
+                doc, hashes = shingle_sets(words, width)
+                cuts = pa.array(np.searchsorted(doc, np.arange(end - at + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[at:end], pa.ListArray.from_arrays(cuts, pa.array(hashes.view(np.int64)))], ["doc_id", "shingles"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links: list[tuple[int, int]] = []
+            for same, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+                columns = {f.name: rows.values.field(k) for k, f in enumerate(rows.values.type)}
+                ids, block, component, size = (columns[c].to_numpy() for c in ("doc_id", "block", "component", "n_shingles"))
+                hashes = columns["shingles"].flatten().to_numpy().view(np.uint64)
+                found = np.split(hashes, np.cumsum(size)[:-1])
+                sketch = sketches(signatures(np.repeat(np.arange(len(ids)), size), hashes, len(ids), BANDS * BAND_ROWS))
+                near = np.triu(_may_be_similar(block, same, component, size, sketch, percent))
+                part = component.copy()
+                for i, j in zip(*np.nonzero(near)):
+                    if part[i] == part[j]:
+                        continue
+                    both = len(np.intersect1d(found[i], found[j], assume_unique=True))
+                    if 100 * both >= percent * (len(found[i]) + len(found[j]) - both):
+                        links.append((ids[i], ids[j]))
+                        part[part == part[j]] = part[i]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["doc_id", "centre"])
+
+    found = texts.mapInArrow(sets, "doc_id long, shingles array<long>")
+    return _block_pairs(members.join(found, "doc_id"), "cloud").mapInArrow(run, "doc_id long, centre long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -213,28 +273,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = usable.join(sets.filter("copies > 1"), same).select("doc_id", "centre").filter("doc_id != centre")
     members = usable.join(sets.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi")
     pairs = staging.save(_star_pairs(members), "pairs")
-    involved = pairs.select("doc_id").union(pairs.select("centre")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = staging.save(texts.join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    judged = staging.save(_similar(pairs, texts, width, percent), "judged")
+    involved = pairs.select("doc_id").union(pairs.select("centre")).distinct()
+    judged = _similar(pairs, texts.join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), width, percent)
     links = links.union(judged.filter("similar").select("doc_id", "centre"))
-    groups = staging.save(connected_components(links, staging), "groups-0")
-    # The first centre may be unlike documents that are similar to each other.
-    placed = staging.save(_open_buckets(members, groups), "open")
-    largest = placed.agg(F.max("last")).first()[0] or 0
-    start, end, turn = 1, 1 + MORE_CENTRES, 0
-    while start < largest:
-        turn += 1
-        pairs = _further_pairs(placed, groups, start, end, percent).join(judged, ["doc_id", "centre"], "left_anti")
-        pairs = staging.save(pairs, f"pairs-{turn}")
-        if not pairs.isEmpty():
-            again = staging.save(_similar(pairs, texts, width, percent), f"judged-{turn}")
-            judged = judged.union(again)
-            new = again.filter("similar").select("doc_id", "centre")
-            if not new.isEmpty():
-                known = groups.select("node", "component")
-                groups = staging.save(connected_components(known.union(new), Staging(docs.sparkSession, "near-dedup")), f"groups-{turn}")
-        start, end = end, end + (end - start) * MORE_CENTRES
+    groups = staging.save(connected_components(links, staging), "groups")
+    # The centre may be unlike documents that are similar to each other.
+    clouds = connected_components(_clouds(staging.save(_open_buckets(members, groups), "open"), percent), Staging(docs.sparkSession, "near-dedup"))
+    clouds = staging.save(clouds.select(F.col("node").alias("doc_id"), F.col("component").alias("cloud")), "clouds")
+    inside = _grouped(clouds.join(members.select("doc_id", "n_shingles"), "doc_id"), groups)
+    texts = texts.join(clouds.select("doc_id").hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    new = staging.save(_cloud_links(inside, texts, width, percent), "new-links")
+    if not new.isEmpty():
+        known = groups.select("node", "component")
+        groups = connected_components(known.union(new), Staging(docs.sparkSession, "near-dedup"))
     component = F.coalesce("component", "doc_id")
     return found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
