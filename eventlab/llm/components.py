@@ -20,17 +20,17 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
     links, turn = staging.save(links, "links-0"), 0
     while True:
-        # Done when only stars are left: no node hangs on two others, or on one that hangs itself.
-        ends = links.select(F.col("high").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
-        ends = ends.union(links.select("low", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
-        if ends.filter("hangs + holds > 1 and hangs > 0").isEmpty():
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-                links.select("low", "low").distinct()
-            )
-        both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-        up = both.filter("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
-        up = up.distinct()
+        ends = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
+        smaller = F.col("other") < F.col("node")
+        nodes = ends.groupBy("node").agg(
+            F.least("node", F.min("other")).alias("component"), F.count_if(smaller).alias("hangs"), F.count_if(~smaller).alias("holds")
+        )
+        nodes = staging.save(nodes, f"nodes-{turn}")
+        # Done when only stars are left: no node hangs on two others, or on one while another hangs on it.
+        if nodes.filter("hangs > 1 or hangs = 1 and holds > 0").isEmpty():
+            return nodes.select("node", "component")
+        least = nodes.select(F.col("node").alias("low"), F.col("component").alias("least"))
+        up = links.join(least, "low").select("high", F.col("least").alias("low"))
         least = up.groupBy("high").agg(F.min("low").alias("least"))
         down = up.join(least, "high").select(
             F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"), F.col("least").alias("low")
@@ -38,4 +38,5 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
         # Where a node's neighbour moves to the smallest one, the node itself does through its own smallest link.
         following = staging.save(down.distinct(), f"links-{turn + 1}")
         staging.drop(f"links-{turn}")
+        staging.drop(f"nodes-{turn}")
         links, turn = following, turn + 1

@@ -215,11 +215,11 @@ def _clouds(placed: DataFrame, percent: int) -> DataFrame:
                 ends[1].append(ids[label[moved]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(e)) for e in ends], ["doc_id", "centre"])
 
-    return _block_pairs(placed, "bucket").mapInArrow(run, "doc_id long, centre long").distinct()
+    return _block_pairs(placed, "bucket").mapInArrow(run, "doc_id long, centre long")
 
 
 def _cloud_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (doc_id, centre) between components, found by comparing the full shingle
+    """Pairs of components (one, other) that a link joins, found by comparing the full shingle
     sets of all documents of a cloud.  Pairs that others link already are passed over."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,12 +245,12 @@ def _cloud_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
                         continue
                     both = len(np.intersect1d(found[i], found[j], assume_unique=True))
                     if 100 * both >= percent * (len(found[i]) + len(found[j]) - both):
-                        links.append((ids[i], ids[j]))
+                        links.append((component[i], component[j]))
                         part[part == part[j]] = part[i]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["doc_id", "centre"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["one", "other"])
 
     found = texts.mapInArrow(sets, "doc_id long, shingles array<long>")
-    return _block_pairs(members.join(found, "doc_id"), "cloud").mapInArrow(run, "doc_id long, centre long")
+    return _block_pairs(members.join(found, "doc_id"), "cloud").mapInArrow(run, "one long, other long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -284,12 +284,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     inside = _grouped(clouds.join(members.select("doc_id", "n_shingles"), "doc_id"), groups)
     texts = texts.join(clouds.select("doc_id").hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     new = staging.save(_cloud_links(inside, texts, width, percent), "new-links")
-    if not new.isEmpty():
-        known = groups.select("node", "component")
-        groups = connected_components(known.union(new), Staging(docs.sparkSession, "near-dedup"))
     component = F.coalesce("component", "doc_id")
-    return found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    found = found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", component)
+    if not new.isEmpty():
+        merged = connected_components(new, Staging(docs.sparkSession, "near-dedup")).toDF("component", "whole")
+        found = found.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
+    return found.select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"), F.col("component").eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
