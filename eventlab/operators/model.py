@@ -7,6 +7,8 @@ and importances are DataFrames.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -289,3 +291,26 @@ def load_model(path: str) -> RandomForestClassificationModel:
     return RandomForestClassificationModel.load(path)
 
 
+def rows_fingerprint(train: DataFrame, features: Sequence[str] = FEATURES) -> str:
+    """A digest of the rows to fit on, whatever their order, and of the forest's settings."""
+    row = F.xxhash64(LABEL, *features)
+    found = train.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(20,0)"))).first()
+    settings = sorted((p.name, str(v)) for p, v in forest().extractParamMap().items())
+    return hashlib.sha256(repr((list(found), list(features), settings)).encode()).hexdigest()[:32]
+
+
+def stored_forest(train: DataFrame, store: str) -> tuple[RandomForestClassificationModel, str]:
+    """The forest for these rows and where it is stored.
+
+    It is fitted only if ``store`` does not hold it yet.  A new one is written
+    beside its place and then renamed, so a fit that was stopped leaves no half model.
+    """
+    spark = train.sparkSession
+    place = f"{store}/forest-{rows_fingerprint(train)}"
+    final = spark._jvm.org.apache.hadoop.fs.Path(place)
+    files = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(final):
+        written = save_model(fit_forest(train), f"{store}/unfinished-{uuid.uuid4().hex}")
+        if not files.exists(final):
+            files.rename(spark._jvm.org.apache.hadoop.fs.Path(written), final)
+    return load_model(place), place

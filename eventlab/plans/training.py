@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from ..operators import model as M
 from ..operators import profile
 from ..operators.auc import exact_auc
 from ..schema import FEATURES, LABEL
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources import records as rec
 from ..sources.metrics import write_metrics
 from ..sources.tables import raw_records
@@ -90,14 +91,14 @@ def fit_and_evaluate(
 
 def training_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The full training job on the archive; returns the metrics record."""
-    output = output or work_dir(spark, "training")
-    clean = clean_archive(spark, folder, "train")
-    return fit_and_evaluate(clean, ARCHIVE_KEYS, output).metrics
+    return training_report(spark, folder, output).metrics
 
 
 def training_report(spark: SparkSession, folder: str, output: str | None = None) -> TrainingReport:
     output = output or work_dir(spark, "training")
-    return fit_and_evaluate(clean_archive(spark, folder, "train"), ARCHIVE_KEYS, output)
+    # Cleaned once: the fit, the scoring and the separation all read the stored rows.
+    clean = _stored(clean_archive(spark, folder, "train"), f"{output}/clean")
+    return fit_and_evaluate(clean, ARCHIVE_KEYS, output)
 
 
 def _parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,32 +121,30 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return M.split_sizes(_parts(spark, folder))
 
 
-def forest_train(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Fit the forest on the fitting part; one row per tree.  The model is saved."""
-    model = M.fit_forest(_parts(spark, folder).where(F.col("part") == "train"))
-    M.save_model(model, f"{output or work_dir(spark, 'forest')}/model")
-    return M.tree_summary(spark, model)
+def fitted_forest(spark: SparkSession, folder: str) -> tuple[RandomForestClassificationModel, str]:
+    """The forest of the fitting part, and its path.  All queries on it share one fit."""
+    return M.stored_forest(_parts(spark, folder).where(F.col("part") == "train"), f"{checkpoint_root(spark)}/eventlab-work/forests")
+
+
+def forest_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest of the fitting part, one row per tree.  :func:`fitted_forest` tells where it is stored."""
+    return M.tree_summary(spark, fitted_forest(spark, folder)[0])
 
 
 def forest_predict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Scores of the held-out fifth, stored so that all metrics read one scoring."""
-    parted = _parts(spark, folder)
-    model = M.fit_forest(parted.where(F.col("part") == "train"))
-    preds = M.predict(model, parted.where(F.col("part") == "test"), ARCHIVE_KEYS)
+    model, _ = fitted_forest(spark, folder)
+    preds = M.predict(model, _parts(spark, folder).where(F.col("part") == "test"), ARCHIVE_KEYS)
     return _stored(preds, f"{output or work_dir(spark, 'predictions')}/predictions")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    model = M.fit_forest(_parts(spark, folder).where(F.col("part") == "train"))
-    return M.feature_importance(spark, model)
+    return M.feature_importance(spark, fitted_forest(spark, folder)[0])
 
 
 def importance_vs_auc(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_archive(spark, folder, "train")
-    parted = M.complete_rows(clean).withColumn("part", M.split_part(ARCHIVE_KEYS))
-    model = M.fit_forest(parted.where(F.col("part") == "train"))
-    importance = M.feature_importance(spark, model)
-    return M.importance_vs_separation(importance, profile.feature_auc(clean))
+    importance = M.feature_importance(spark, fitted_forest(spark, folder)[0])
+    return M.importance_vs_separation(importance, profile.feature_auc(clean_archive(spark, folder, "train")))
 
 
 def validation_evaluate(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,24 @@ def test_training_report(spark, folder, tmp_path):
     assert len(again) == 1
 
 
+def test_queries_share_one_forest(spark, folder, monkeypatch):
+    model, path = tr.fitted_forest(spark, folder)
+    assert M.load_model(path).getNumTrees == model.getNumTrees == 100
+
+    def fit_again(*_):
+        raise AssertionError("the stored forest was not used")
+
+    monkeypatch.setattr(M, "fit_forest", fit_again)
+    assert tr.fitted_forest(spark, folder)[1] == path
+    assert tr.forest_train(spark, folder).count() == 100
+    importance = {r["feature"]: r["importance"] for r in tr.feature_importance(spark, folder).collect()}
+    assert {r["feature"]: r["importance"] for r in tr.importance_vs_auc(spark, folder).collect()} == importance
+    assert tr.forest_predict(spark, folder).count() > 0
+    fewer = M.complete_rows(ar.clean_archive(spark, folder, "train")).limit(500)
+    with pytest.raises(AssertionError):  # other rows have a forest of their own
+        M.stored_forest(fewer, os.path.dirname(path))
+
+
 def test_parquet_round_trip(spark, folder, tmp_path):
     target = str(tmp_path / "events")
     first = ar.parquet_sink(spark, folder, target)
