@@ -165,7 +165,7 @@ def train(
 
 def fit_language(labelled: DataFrame) -> ByteReader | None:
     """Fit to rows (doc_id, text, lang).  Every language with a text takes part,
-    with about ``FIT_DOCUMENTS`` documents chosen by a hash of the id and
+    with about ``FIT_DOCUMENTS`` documents chosen by a hash of id and text and
     ``FIT_STRETCHES`` stretches spread over each.  None without labelled text."""
     ship_code()
     labelled = labelled.filter("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
@@ -174,7 +174,7 @@ def fit_language(labelled: DataFrame) -> ByteReader | None:
         return None
     spark = labelled.sparkSession
     shares = spark.createDataFrame([(k, FIT_DOCUMENTS / n) for k, n in counts.items()], "lang string, share double")
-    spot = F.pmod(F.xxhash64(F.lit("fit"), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
+    spot = F.pmod(F.xxhash64(F.lit("fit"), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(F.broadcast(shares), "lang")  # one row per language
     sample = sample.filter(spot < F.col("share")).select("doc_id", "text", "lang")
 
@@ -191,7 +191,7 @@ def fit_language(labelled: DataFrame) -> ByteReader | None:
     rows = sample.mapInArrow(run, "doc_id long, codes binary, lang string").collect()
     if not rows:  # few documents, none of them chosen
         return None
-    rows.sort(key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"]))
+    rows.sort(key=lambda r: (r["lang"], r["doc_id"] or 0, r["codes"]))
     languages = sorted({r["lang"] for r in rows})
     codes = [np.frombuffer(r["codes"], dtype=np.int16).reshape(-1, STRETCH).astype(np.int64) for r in rows]
     classes = np.repeat([languages.index(r["lang"]) for r in rows], [len(x) for x in codes])

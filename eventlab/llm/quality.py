@@ -115,11 +115,11 @@ def train(
 
 def fit_quality(labelled: DataFrame, limit: int = FIT_DOCUMENTS) -> SubwordModel | None:
     """Fit to rows (doc_id, text, quality 0 or 1); at most about ``limit``
-    documents, chosen by a hash of the id.  None without any labelled row."""
+    documents, chosen by a hash of id and text.  None without any labelled row."""
     ship_code()
     labelled = labelled.filter("quality in (0, 1)").select("doc_id", "text", F.col("quality").cast("int"))
     share = min(1.0, limit / max(1, labelled.count()))
-    spot = F.pmod(F.xxhash64(F.lit("fit"), F.col("doc_id")), F.lit(1 << 20))
+    spot = F.pmod(F.xxhash64(F.lit("fit"), "doc_id", "text"), F.lit(1 << 20))
     sample = labelled.filter(spot < int(share * (1 << 20)) + (share == 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

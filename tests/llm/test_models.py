@@ -53,6 +53,12 @@ def test_language_on_held_out_documents(spark, sf_small):
     assert {r["doc_id"] for r in found if r["lang_pred"] == "und"} == {1, 2, 3, 4}
 
 
+def test_languages_are_learned_without_ids(spark, sf_small):
+    docs = documents(spark, sf_small).withColumn("doc_id", F.lit(None).cast("long"))
+    known = {r["lang"] for r in docs.filter("lang is not null").select("lang").distinct().collect()}
+    assert set(language.fit_language(docs).languages) == known
+
+
 def test_perplexity_against_brute_force(spark):
     # Made-up sentences.
     texts = ["the cat sat on the mat", "The dog sat", "a cat ran on", "the mat ran", None, ""]
