@@ -55,7 +55,7 @@ def plan_mix(
     """
     spark = docs.sparkSession
     staging = Staging(spark, "mixing")
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    key = F.xxhash64(F.lit(seed), "doc_id", "text")
     sizes = staging.save(
         docs.select(
             "doc_id",
