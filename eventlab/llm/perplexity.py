@@ -1,13 +1,14 @@
-"""Perplexity by an interpolated modified Kneser-Ney bigram model.
+"""Perplexity by an interpolated modified Kneser-Ney trigram model.
 
-Spark counts words and word pairs; tasks merge packed, sorted arrays of
-64-bit hashes, so no row per pair ever exists.  The model is a set of files
+Spark counts words and runs of three words; tasks merge packed, sorted arrays
+of 64-bit hashes, so no row per run ever exists.  The lower orders count in how
+many different contexts a pair or a word was seen.  The model is a set of files
 of sorted hashes with their counts in the shared checkpoint folder.  Scoring
-tasks map the files into memory and look words up by binary search; where the
-folder is not a local path, a task maps its own unnamed copy instead.
+tasks map the files they need into memory and look words up by binary search;
+where the folder is not a local path, a task maps its own unnamed copy instead.
 
 A text's tokens are its words (A-Z lower-cased) and one end.  The first word
-follows a start mark.
+follows two start marks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +30,7 @@ from eventlab.llm.words import WordSlice, mix, word_slices
 from eventlab.session import ship_code
 
 START, END = np.uint64(0x5374617274000001), np.uint64(0x456E640000000001)
-#: Distinct pairs a counting task holds before it hands them on.
+#: Tokens a counting task holds before it hands them on.
 HELD = 1 << 20
 #: Tokens for each range of the hash space: what one merging task holds.
 RANGE_TOKENS = 1_500_000
@@ -36,12 +38,20 @@ RANGE_TOKENS = 1_500_000
 RANGE_DOCUMENTS = 10_000
 #: A word with more tokens has its pairs spread over all ranges.
 COMMON_TOKENS = RANGE_TOKENS // 10
+#: Model files a task keeps mapped; Linux allows a process about 65,000 mappings.
+MAPPED = 20_000
 _TOP = np.uint64(0xFFFF << 48)
+_HALF = np.uint64(0xFFFFFFFF << 32)
 
 WORD = np.dtype(
     [("word", "<u8"), ("count", "<i8"), ("followed", "<i8"), ("once", "<i4"), ("twice", "<i4"), ("more", "<i4"), ("before", "<i4")]
 )
+#: ``count``: after how many different words the pair was seen.
 PAIR = np.dtype([("pair", "<u8"), ("count", "<u4")])
+TRIPLE = np.dtype([("triple", "<u8"), ("count", "<u4")])
+#: Pairs that some word followed at least twice: how often, and how many different
+#: words did so once, twice and more often.
+CONTEXT = np.dtype([("pair", "<u8"), ("followed", "<i8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
 
 
 def token_pairs(words: WordSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +65,13 @@ def token_pairs(words: WordSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, tokens, ends
 
 
+def word_before(before: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The word two places before every token, given the one before it."""
+    first = np.roll(before, 1)
+    first[np.concatenate([[0], ends[:-1]])] = START
+    return first
+
+
 def pair_keys(before: np.ndarray, token: np.ndarray, common: np.ndarray) -> np.ndarray:
     """One hash for each pair.  Pairs with one first word lie close together in the
     order of hashes, but for common first words."""
@@ -64,6 +81,11 @@ def pair_keys(before: np.ndarray, token: np.ndarray, common: np.ndarray) -> np.n
     return keys
 
 
+def triple_keys(context: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """One hash for each context and token, in the same range as the context."""
+    return context & _HALF | mix(context * np.uint64(0x9E3779B97F4A7C15) + token) & ~_HALF
+
+
 def found_at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where wanted values are in sorted keys, and whether they are there."""
     if not len(keys):
@@ -72,13 +94,21 @@ def found_at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, keys[at] == wanted
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal values begins in columns that are sorted together."""
+    if not len(columns[0]):
+        return np.empty(0, dtype=np.int64)
+    changes = np.logical_or.reduce([x[1:] != x[:-1] for x in columns])
+    return np.flatnonzero(np.concatenate([[True], changes]))
+
+
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted distinct keys and the sums of their values."""
     if not len(keys):
         return keys, *values
     order = np.argsort(keys)
     keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    starts = run_starts(keys)
     return keys[starts], *(np.add.reduceat(v[order], starts) for v in values)
 
 
@@ -91,6 +121,14 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip(found, [0, 0.05, 0.1, 0.15], [0, 0.95, 1.9, 2.85])
 
 
+def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
+    """Columns as records; counts beyond what a field holds stay at its greatest value."""
+    rows = np.empty(len(columns[0]), dtype=kind)
+    for name, values in zip(kind.names, columns):
+        rows[name] = np.minimum(values, np.iinfo(kind[name]).max)
+    return rows
+
+
 def _write(folder: str, rows: np.ndarray) -> str:
     """Write records sorted by their first field: all first fields, then all the
     rest, so that a search reads an array as it lies in the file."""
@@ -141,14 +179,24 @@ class SortedRanges:
     kind: np.dtype
 
     def open(self) -> None:
-        self.maps = {k: _map(self.folder, name, self.kind) for k, name in self.files.items()}
+        self.maps = {}
+
+    def _range(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        if k not in self.maps:
+            if len(self.maps) >= MAPPED:
+                self.maps.clear()
+            self.maps[k] = _map(self.folder, self.files[k], self.kind)
+        return self.maps[k]
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The rest of each wanted value's record, zeros where there is none."""
         distinct, back = np.unique(wanted, return_inverse=True)
         found = np.zeros(len(distinct), dtype=_rest(self.kind))
         cuts = np.searchsorted(range_of(distinct, self.ranges), np.arange(self.ranges + 1))
-        for k, (keys, rest) in self.maps.items():
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            if k not in self.files:
+                continue
+            keys, rest = self._range(k)
             part = distinct[cuts[k] : cuts[k + 1]]
             at, there = found_at(keys, part)
             found[cuts[k] : cuts[k + 1]][there] = rest[at[there]]
@@ -162,7 +210,7 @@ def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per range number, which must be in order, with its columns' values as bytes."""
-    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else part
+    starts = run_starts(part)
     ends = [*starts[1:], len(part)]
     data = {"part": pa.array(part[starts], pa.int64())}
     for name, values in columns.items():
@@ -218,34 +266,49 @@ def _common_words(counted: DataFrame) -> np.ndarray:
     return np.sort(found.view(np.uint64))
 
 
-def _count_pairs(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFrame:
-    """Packed pair counts of each task: part, token, count, and each first word once
-    with the number of pairs it has there: before, length."""
+def _packed_pairs(before: np.ndarray, tokens: np.ndarray, ranges: int, common: np.ndarray) -> pa.RecordBatch:
+    """Packed counts of pairs: part, token, count, and each first word once with the
+    number of pairs it has there: before, length."""
+    keys = pair_keys(before, tokens, common)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    counts = np.diff([*starts, len(keys)]).astype(np.uint32)
+    before, tokens, part = before[order[starts]], tokens[order[starts]], range_of(keys[starts], ranges)
+    return _by_word(part, before, "before", token=tokens, count=counts)
+
+
+def _by_word(part: np.ndarray, word: np.ndarray, name: str, **columns: np.ndarray) -> pa.RecordBatch:
+    """Packed rows in which each word stands once, with its number of values in ``length``."""
+    order = np.lexsort((word, part))
+    word, part = word[order], part[order]
+    starts = run_starts(word, part)
+    lengths = np.diff([*starts, len(part)]).astype(np.uint32)
+    words = _packed(part[starts], **{name: word[starts]}, length=lengths)
+    rest = _packed(part, **{k: v[order] for k, v in columns.items()})
+    return pa.RecordBatch.from_arrays([*words.columns, *rest.columns[1:]], ["part", name, "length", *columns])
+
+
+def _count_triples(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFrame:
+    """Packed counts of each task's runs of three words: part, first, token, count, and
+    each middle word once with its number of runs there: middle, length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out():
-            before, tokens = (np.concatenate(x) for x in zip(*held))
-            keys = pair_keys(before, tokens, common)
+            first, middle, tokens = (np.concatenate(x) for x in zip(*held))
+            keys = triple_keys(pair_keys(middle, first, common), tokens)
             order = np.argsort(keys)
             keys = keys[order]
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            starts = run_starts(keys)
             counts = np.diff([*starts, len(keys)]).astype(np.uint32)
-            before, tokens, part = before[order[starts]], tokens[order[starts]], range_of(keys[starts], ranges)
-            order = np.lexsort((before, part))
-            before, part = before[order], part[order]
-            starts = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (part[1:] != part[:-1])]))
-            lengths = np.diff([*starts, len(part)]).astype(np.uint32)
-            firsts = _packed(part[starts], before=before[starts], length=lengths)
-            pairs = _packed(part, token=tokens[order], count=counts[order])
-            return pa.RecordBatch.from_arrays(
-                [*firsts.columns, *pairs.columns[1:]], ["part", "before", "length", "token", "count"]
-            )
+            some, part = order[starts], range_of(keys[starts], ranges)
+            return _by_word(part, middle[some], "middle", first=first[some], token=tokens[some], count=counts)
 
         held, size = [], 0
         for batch in batches:
             for _, _, words in word_slices(batch.column(0), lower=True):
-                before, tokens, _ = token_pairs(words)
-                held.append((before, tokens))
+                before, tokens, ends = token_pairs(words)
+                held.append((word_before(before, ends), before, tokens))
                 size += len(tokens)
                 if size > HELD:
                     yield out()
@@ -253,7 +316,50 @@ def _count_pairs(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFrame
         if held:
             yield out()
 
-    return texts.mapInArrow(run, "part long, before binary, length binary, token binary, count binary")
+    return texts.mapInArrow(run, "part long, middle binary, length binary, first binary, token binary, count binary")
+
+
+def _merge_triples(counted: DataFrame, folder: str, ranges: int, common: np.ndarray) -> DataFrame:
+    """Write each range's runs of three words, and the pairs they begin with, as a file each.
+    The pairs they end with go on as packed rows, counted once for each different
+    word before them, with the files and how many runs were seen 1 to 4 times."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        middle = np.repeat(_joined(table, "middle", "<u8"), _joined(table, "length", "<u4"))
+        tokens = _joined(table, "token", "<u8")
+        contexts = pair_keys(middle, _joined(table, "first", "<u8"), common)
+        keys = triple_keys(contexts, tokens)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = run_starts(keys)
+        counts = np.add.reduceat(_joined(table, "count", "<u4")[order].astype(np.int64), starts)
+        some = order[starts]
+        file = _write(f"{folder}/triples", _records(TRIPLE, keys[starts], counts))
+        del keys, order
+        found = summed(contexts[some], counts, *(x.astype(np.int64) for x in (counts == 1, counts == 2, counts > 2)))
+        again = found[1] > 1
+        contexts = _records(CONTEXT, *(x[again] for x in found))
+        context_file = _write(f"{folder}/contexts", contexts) if len(contexts) else None
+        out = pa.Table.from_batches([_packed_pairs(middle[some], tokens[some], ranges, common)])
+        return _with_files(out, table, counts, file=file, context_file=context_file)
+
+    columns = "part long, before binary, length binary, token binary, count binary"
+    return counted.groupBy("part").applyInArrow(merge, f"{columns}, {FILES}, context_file string")
+
+
+#: What a merged range tells of its files.
+FILES = "range long, seen array<long>, file string"
+
+
+def _with_files(out: pa.Table, table: pa.Table, counts: np.ndarray, **files: str | None) -> pa.Table:
+    """Add the range's number, how many counts are 1 to 4, and its files to the first row."""
+    seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+    rest = [None] * (len(out) - 1)
+    out = out.append_column("range", pa.array([table["part"][0].as_py(), *rest], pa.int64()))
+    out = out.append_column("seen", pa.array([seen, *rest], pa.list_(pa.int64())))
+    for name, file in files.items():
+        out = out.append_column(name, pa.array([file, *rest], pa.string()))
+    return out
 
 
 #: What words gather from the pairs they are in.
@@ -270,27 +376,21 @@ def _merge_pairs(counted: DataFrame, folder: str, word_ranges: int, common: np.n
         keys = pair_keys(before, tokens, common)
         order = np.argsort(keys)
         keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        starts = run_starts(keys)
         counts = np.add.reduceat(_joined(table, "count", "<u4")[order].astype(np.int64), starts)
         before, tokens = before[order[starts]], tokens[order[starts]]
-        rows = np.empty(len(starts), dtype=PAIR)
-        rows["pair"], rows["count"] = keys[starts], np.minimum(counts, np.iinfo(np.uint32).max)
-        file = _write(folder, rows)
-        del rows, keys, order
+        file = _write(folder, _records(PAIR, keys[starts], counts))
+        del keys, order
         firsts, *sums = summed(before, counts, *(x.astype(np.int32) for x in (counts == 1, counts == 2, counts > 2)))
         seconds, different = np.unique(tokens, return_counts=True)
         words = np.union1d(firsts, seconds)
         columns = [*(_placed(words, firsts, x) for x in sums), _placed(words, seconds, different)]
         gathered = {name: x.astype(kind) for (name, kind), x in zip(GATHERED.items(), columns)}
         out = pa.Table.from_batches([_packed(range_of(words, word_ranges), word=words, **gathered)])
-        rest = [None] * (len(out) - 1)
-        seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        out = out.append_column("range", pa.array([table["part"][0].as_py(), *rest], pa.int64()))
-        out = out.append_column("file", pa.array([file, *rest], pa.string()))
-        return out.append_column("seen", pa.array([seen, *rest], pa.list_(pa.int64())))
+        return _with_files(out, table, counts, file=file)
 
     columns = ", ".join(f"{name} binary" for name in ("word", *GATHERED))
-    return counted.groupBy("part").applyInArrow(merge, f"part long, {columns}, range long, file string, seen array<long>")
+    return counted.groupBy("part").applyInArrow(merge, f"part long, {columns}, {FILES}")
 
 
 def _merge_words(counted: DataFrame, gathered: DataFrame, folder: str) -> DataFrame:
@@ -321,22 +421,46 @@ def _merge_words(counted: DataFrame, gathered: DataFrame, folder: str) -> DataFr
     return both.applyInArrow(merge, "part long, file string, words long, pairs long, seen array<long>")
 
 
+def _interpolated(count: np.ndarray, context: np.ndarray, take: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probabilities from discounted counts after a context, what the discounts free
+    going to the lower order; that order alone where the context was never seen."""
+    followed = np.maximum(context["followed"], 1)
+    back = (take[1] * context["once"] + take[2] * context["twice"] + take[3] * context["more"]) / followed
+    back = np.where(context["followed"] > 0, back, 1.0)
+    return (count - take[np.minimum(count, 3).astype(np.int64)]) / followed + back * lower
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files as soon as its result is written."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @dataclass
-class BigramModel:
+class TrigramModel:
     words: SortedRanges
     pairs: SortedRanges
+    triples: SortedRanges
+    contexts: SortedRanges
     common: np.ndarray
     tokens: int  # in the training texts
     vocabulary: int
     distinct_pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     freed: float  # share of the lowest order that discounting frees
 
-    def open(self) -> BigramModel:
+    def open(self) -> TrigramModel:
         """Map the files; call once in each task."""
-        self.words.open()
-        self.pairs.open()
+        for files in (self.words, self.pairs, self.triples, self.contexts):
+            files.open()
         return self
 
     def score(self, words: WordSlice) -> dict[str, np.ndarray]:
@@ -353,11 +477,16 @@ class BigramModel:
         # The lowest order counts how many different words come before a word; what
         # discounting frees is shared evenly by the vocabulary and one unknown word.
         single = (seen - spread[np.minimum(word["before"], 3)]) / total + self.freed / (self.vocabulary + 1)
-        followed = np.maximum(context["followed"], 1)
-        take = self.pair_discounts
-        back = (take[1] * context["once"] + take[2] * context["twice"] + take[3] * context["more"]) / followed
-        back = np.where(context["followed"] > 0, back, 1.0)
-        chance = (pair - take[np.minimum(pair, 3).astype(np.int64)]) / followed + back * single
+        chance = _interpolated(pair, context, self.pair_discounts, single)
+        # A pair that is in no file of contexts but was seen, was followed once.
+        contexts = pair_keys(before, word_before(before, ends), self.common)
+        context = self.contexts.find(contexts)
+        seen = np.roll(pair, 1) > 0
+        seen[starts] = self.tokens > 0
+        seen &= context["followed"] == 0
+        context["followed"][seen] = context["once"][seen] = 1
+        triple = self.triples.find(triple_keys(contexts, tokens))["count"].astype(np.float64)
+        chance = _interpolated(triple, context, self.triple_discounts, chance)
         count = word["count"]
         base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
         return {
@@ -368,7 +497,7 @@ class BigramModel:
         }
 
 
-def train_bigrams(docs: DataFrame) -> BigramModel:
+def train_trigrams(docs: DataFrame) -> TrigramModel:
     """Count the texts of ``docs`` into a model in the shared checkpoint folder."""
     ship_code()
     staging = Staging(docs.sparkSession, "perplexity")
@@ -378,31 +507,39 @@ def train_bigrams(docs: DataFrame) -> BigramModel:
     tokens = counted.agg(F.sum("total")).first()[0] or 0
     common = _common_words(counted)
     ranges = max(1, tokens // RANGE_TOKENS)
-    merged = _merge_pairs(_count_pairs(texts, ranges, common), f"{staging.root}/pairs", word_ranges, common)
-    merged = staging.save(merged, "pair-words")
-    files = merged.filter("file is not null").select("range", "file", "seen").collect()
-    found = staging.save(_merge_words(counted, merged, f"{staging.root}/words"), "words-written").collect()
+    with freed_shuffles(docs.sparkSession):
+        triples = _merge_triples(_count_triples(texts, ranges, common), staging.root, ranges, common)
+        triples = staging.save(triples, "triple-pairs")
+        runs = triples.filter("file is not null").select("range", "file", "context_file", "seen").collect()
+        merged = staging.save(_merge_pairs(triples, f"{staging.root}/pairs", word_ranges, common), "pair-words")
+        staging.drop("triple-pairs")
+        files = merged.filter("file is not null").select("range", "file", "seen").collect()
+        found = staging.save(_merge_words(counted, merged, f"{staging.root}/words"), "words-written").collect()
+        staging.drop("pair-words")
     word_discounts = discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0))
     distinct = sum(r["pairs"] for r in found)
     seen = np.sum([r["seen"] for r in found] or [[0] * 4], axis=0)
     vocabulary = sum(r["words"] for r in found)
     freed = word_discounts[1] * seen[0] + word_discounts[2] * seen[1] + word_discounts[3] * (vocabulary - seen[0] - seen[1])
-    return BigramModel(
+    return TrigramModel(
         SortedRanges(f"{staging.root}/words", {r["part"]: r["file"] for r in found}, word_ranges, WORD),
         SortedRanges(f"{staging.root}/pairs", {r["range"]: r["file"] for r in files}, ranges, PAIR),
+        SortedRanges(f"{staging.root}/triples", {r["range"]: r["file"] for r in runs}, ranges, TRIPLE),
+        SortedRanges(f"{staging.root}/contexts", {r["range"]: r["context_file"] for r in runs if r["context_file"]}, ranges, CONTEXT),
         common,
         tokens,
         vocabulary,
         distinct,
+        discounts(np.sum([r["seen"] for r in runs] or [[0] * 4], axis=0)),
         discounts(np.sum([r["seen"] for r in files] or [[0] * 4], axis=0)),
         word_discounts,
         freed / distinct if distinct else 1.0,
     )
 
 
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """Score every text: doc_id, n_tokens, n_known, base_score, score (see
-    ``BigramModel.score``).  A null or empty text consists of its end alone."""
+    ``TrigramModel.score``).  A null or empty text consists of its end alone."""
     ship_code()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -422,7 +559,7 @@ def perplexity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of a folder's ``documents``, learned from nine tenths of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
-    model = train_bigrams(docs.filter(~held_out))
+    model = train_trigrams(docs.filter(~held_out))
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

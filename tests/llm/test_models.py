@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -59,11 +60,65 @@ def test_languages_are_learned_without_ids(spark, sf_small):
     assert set(language.fit_language(docs).languages) == known
 
 
+def kneser_ney(texts):
+    """log10 probability of a token list by plain dictionaries: interpolated modified
+    Kneser-Ney over three words, lower orders counting different words before."""
+    marked = [["<s>", "<s>", *t] for t in texts]
+    triples = Counter(tuple(t[i - 2 : i + 1]) for t in marked for i in range(2, len(t)))
+    pairs = Counter(t[1:] for t in triples)
+    singles = Counter(t[1:] for t in pairs)
+    orders = [(c, perplexity.discounts([sum(n == k for n in c.values()) for k in (1, 2, 3, 4)])) for c in (singles, pairs, triples)]
+    vocabulary = len(singles)
+
+    def chance(run):
+        if not run:
+            return 1 / (vocabulary + 1)
+        counts, take = orders[len(run) - 1]
+        after = [n for r, n in counts.items() if r[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        freed = sum(take[min(n, 3)] for n in after)
+        n = counts[run]
+        return (n - take[min(n, 3)] + freed * chance(run[1:])) / sum(after)
+
+    def score(tokens):
+        t = ["<s>", "<s>", *tokens]
+        return sum(math.log10(chance(tuple(t[i - 2 : i + 1]))) for i in range(2, len(t)))
+
+    return score
+
+
+@pytest.mark.parametrize("common_tokens, range_tokens", [(perplexity.COMMON_TOKENS, perplexity.RANGE_TOKENS), (20, 150)])
+def test_scores_match_plain_kneser_ney(spark, monkeypatch, common_tokens, range_tokens):
+    monkeypatch.setattr(perplexity, "COMMON_TOKENS", common_tokens)
+    monkeypatch.setattr(perplexity, "RANGE_TOKENS", range_tokens)
+    # Made-up texts of few words, so that runs repeat; one text stands alone.
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in draw.zipf(1.5, draw.integers(0, 25)) if k < 40) for _ in range(120)]
+    texts += [None, "", "only here and only here", texts[3]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    tokens = [(t or "").split() + ["</s>"] for t in texts]
+    score = kneser_ney(tokens)
+    unseen = [(1000, "w1 w2 never w1 w1"), (1001, "never"), (1002, "here w1 only here")]
+    both = docs.union(spark.createDataFrame(unseen, "doc_id long, text string"))
+    expected = {i: score((t or "").split() + ["</s>"]) for i, t in rows + unseen}
+    found = {r["doc_id"]: r["score"] for r in perplexity.score_texts(both, perplexity.train_trigrams(docs)).collect()}
+    assert found.keys() == expected.keys()
+    assert all(math.isclose(found[i], expected[i], rel_tol=1e-9) for i in expected)
+
+
+def test_a_model_of_one_text(spark):
+    docs = spark.createDataFrame([(1, "a b a")], "doc_id long, text string")
+    found = perplexity.score_texts(docs, perplexity.train_trigrams(docs)).first()["score"]
+    assert math.isclose(found, kneser_ney([["a", "b", "a", "</s>"]])(["a", "b", "a", "</s>"]))
+
+
 def test_perplexity_against_brute_force(spark):
     # Made-up sentences.
     texts = ["the cat sat on the mat", "The dog sat", "a cat ran on", "the mat ran", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model = perplexity.train_bigrams(docs)
+    model = perplexity.train_trigrams(docs)
     words = Counter(w for t in texts for w in (t or "").lower().split() + ["</end>"])
     n, v = sum(words.values()), len(words)
     assert (model.tokens, model.vocabulary) == (n, v)
@@ -104,7 +159,7 @@ def test_shards_are_even_and_gapless(spark, sf_small):
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, quality int")
-    model = perplexity.train_bigrams(docs)
+    model = perplexity.train_trigrams(docs)
     for found in (
         perplexity.score_texts(docs, model),
         quality.score_quality(docs, quality.fit_quality(docs)),
