@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, changes, profile
+from ..operators import audits, changes, profile, quality, shift
 from ..session import small_lookup, work_dir
 from ..sources import records as rec
-from ..sources.tables import raw_records, shard_deliveries
+from ..sources.tables import archive_events, raw_records, shard_deliveries
 from . import etl
 
 
@@ -156,3 +156,13 @@ def producer_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     and production times, late deliveries and mean lag, to tell which
     exporting job needs attention."""
     return audits.producer_delivery_report(raw_records(spark, folder), shard_deliveries(spark, folder))
+
+
+def archive_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the current shard files has moved from the archive,
+    per class: a forest trained on the archive may no longer suit what moved far.
+    Both sides are cleaned by the strict rules."""
+    keys = ["shard", "record_index"]
+    decoded = rec.decode(rec.readable(rec.latest_files(raw_records(spark, folder))), keys, intact=True)
+    current = rec.name_features(decoded.where(F.col("error").isNull()), keys)
+    return shift.feature_shift(quality.validate_clean(archive_events(spark, folder)), quality.validate_clean(current))
