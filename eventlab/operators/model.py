@@ -8,6 +8,7 @@ and importances are DataFrames.
 from __future__ import annotations
 
 import hashlib
+import random
 import uuid
 from collections.abc import Sequence
 
@@ -15,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ..functions.columns import is_missing
 from ..schema import FEATURES, LABEL
+from ..session import ensure_checkpoint_dir
 from .auc import exact_auc
 from .quantiles import values_at_ranks
 
@@ -314,3 +316,48 @@ def stored_forest(train: DataFrame, store: str) -> tuple[RandomForestClassificat
         if not files.exists(final):
             files.rename(spark._jvm.org.apache.hadoop.fs.Path(written), final)
     return load_model(place), place
+
+
+_PERMUTED = "feature string, base_auc double, shuffled_auc double, auc_drop double, rank int"
+
+
+def permutation_importance(model: RandomForestClassificationModel, events: DataFrame,
+                           features: Sequence[str] = FEATURES, seed: int = SEED) -> DataFrame:
+    """Loss of ROC AUC when one feature's values are dealt anew among the events.
+
+    Complete rows are put in a random order and numbered.  For each feature every
+    row takes the value of the row a random distance further on, so each value is
+    used exactly once.  All features are scored in one pass.  Returns feature,
+    base_auc, shuffled_auc, auc_drop and rank (largest drop first, ties by position).
+    """
+    spark = events.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = complete_rows(events, features).select(F.col(LABEL).alias("label"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
+    # The checkpoint fixes the random order; rows are then numbered across partitions.
+    order = rows.withColumn("r", F.rand(seed)).repartitionByRange("r").sortWithinPartitions("r")
+    order = order.select("label", "x", F.monotonically_increasing_id().alias("at")).checkpoint()
+    part = F.shiftright("at", 33)
+    sizes = {r["part"]: r["n"] for r in order.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    starts, n = {}, 0
+    for k in sorted(sizes):
+        starts[k], n = n, n + sizes[k]
+    if not n:
+        return spark.createDataFrame([(c, None, None, None, i) for i, c in enumerate(features, 1)], _PERMUTED)
+    first = F.create_map(*[F.lit(v).cast("long") for item in starts.items() for v in item])
+    numbered = order.select("label", "x", (first[part] + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).alias("row"))
+    draw = random.Random(seed)
+    steps = F.array(*[F.lit(draw.randrange(1, n) if n > 1 else 0).cast("long") for _ in features])
+    given = numbered.select(F.posexplode("x").alias("feature", "value"), "row").select(
+        F.pmod(F.col("row") - steps[F.col("feature")], F.lit(n)).alias("row"), F.struct("feature", "value").alias("given")
+    )
+    dealt = numbered.join(given.groupBy("row").agg(F.collect_list("given").alias("given")), "row")
+    # Feature -1 stands for the events as they are.
+    variants = dealt.select("label", "x", F.explode(F.concat("given", F.array(F.struct(F.lit(-1).alias("feature"), F.lit(0.0).alias("value"))))).alias("v"))
+    changed = F.transform("x", lambda old, i: F.when(i == F.col("v.feature"), F.col("v.value")).otherwise(old))
+    scored = model.transform(variants.select("label", F.col("v.feature").alias("feature"), array_to_vector(changed).alias("features_vec")))
+    auc = exact_auc(scored.select("label", "feature", vector_to_array("probability")[1].alias("value")), ["feature"])
+    found = {r["feature"]: r["auc"] for r in auc.collect()}
+    base = found[-1]
+    drops = [(c, base, found[i], base - found[i] if base is not None else None) for i, c in enumerate(features)]
+    ranked = sorted(drops, key=lambda row: -(row[3] or 0.0))
+    return spark.createDataFrame([(*row, rank) for rank, row in enumerate(ranked, 1)], _PERMUTED)

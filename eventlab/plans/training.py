@@ -172,6 +172,14 @@ def forest_predict_validation(spark: SparkSession, folder: str) -> DataFrame:
     return M.predict(model, M.complete_rows(clean_archive(spark, folder, "validation")), ARCHIVE_KEYS)
 
 
+def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a forest of all clean training events relies on each feature:
+    the ROC AUC it loses on validation events when that feature is shuffled."""
+    train = M.complete_rows(clean_archive(spark, folder, "train"))
+    model, _ = M.stored_forest(train, f"{checkpoint_root(spark)}/eventlab-work/forests")
+    return M.permutation_importance(model, clean_archive(spark, folder, "validation"))
+
+
 def validation_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """How well the validation scores match observed signal rates, per
     probability bin: the table behind a reliability chart."""

@@ -177,3 +177,18 @@ def test_model_selection(spark, folder, tmp_path):
     assert [r["rank"] for r in rows] == [1, 2, 3] and rows[0]["mean_auc"] >= rows[1]["mean_auc"] >= rows[2]["mean_auc"] > 0.6
     assert rows[0]["test_auc"] > 0.6 and rows[1]["test_auc"] is rows[2]["test_auc"] is None
     assert PipelineModel.load(str(tmp_path / "run" / "model")).stages
+
+
+def test_permutation_importance(spark, folder):
+    rows = tr.permutation_importance(spark, folder).orderBy("rank").collect()
+    assert sorted(r["feature"] for r in rows) == sorted(FEATURES) and [r["rank"] for r in rows] == list(range(1, 29))
+    assert len({r["base_auc"] for r in rows}) == 1 and rows[0]["base_auc"] > 0.6
+    assert all(a["auc_drop"] >= b["auc_drop"] for a, b in zip(rows, rows[1:]))
+    assert rows[0]["auc_drop"] > 0.01 and rows[-1]["auc_drop"] > -0.05
+    model, _ = tr.fitted_forest(spark, folder)
+    constant = ar.clean_archive(spark, folder, "validation").withColumn(FEATURES[0], F.lit(1.0))
+    found = {r["feature"]: r for r in M.permutation_importance(model, constant).collect()}
+    scores = M.predict(model, M.complete_rows(constant), ["source_shard"])
+    assert found[FEATURES[0]]["auc_drop"] == 0
+    assert found[FEATURES[0]]["base_auc"] == pytest.approx(M.classifier_metrics(scores).first()["auc_roc"], abs=1e-12)
+    assert M.permutation_importance(model, constant.limit(0)).count() == 28
