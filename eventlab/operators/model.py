@@ -318,6 +318,35 @@ def stored_forest(train: DataFrame, store: str) -> tuple[RandomForestClassificat
     return load_model(place), place
 
 
+def has_both_classes(events: DataFrame) -> bool:
+    return events.select(LABEL).distinct().count() == 2
+
+
+def learning_curve(train: DataFrame, validation: DataFrame, keys: Sequence[str], percents: Sequence[int], store: str) -> DataFrame:
+    """How a forest's quality on validation events grows with its training events.
+
+    For each percentage, that share of the training rows is drawn by a hash of the
+    row key, so that each draw contains the smaller ones.  Forests are kept in
+    ``store`` (see :func:`stored_forest`).  Returns share_pct, n_train, train_auc (on
+    the drawn rows) and auc_roc, accuracy and f1_score on all validation rows; these
+    are null where the draw or the validation rows lack a class.
+    """
+    spark = train.sparkSession
+    drawn_at = F.pmod(F.xxhash64(F.lit("draw"), F.lit(SEED), *keys), F.lit(1 << 53)) / float(1 << 53)
+    testable = has_both_classes(validation)
+    rows = []
+    for percent in percents:
+        drawn = train.where(drawn_at < percent / 100)
+        metrics = (None,) * 4
+        if testable and has_both_classes(drawn):
+            model, _ = stored_forest(drawn, store)
+            own = classifier_metrics(predict(model, drawn, keys)).first()
+            new = classifier_metrics(predict(model, validation, keys)).first()
+            metrics = (own["auc_roc"], new["auc_roc"], new["accuracy"], new["f1_score"])
+        rows.append((percent, drawn.count(), *metrics))
+    return spark.createDataFrame(rows, "share_pct int, n_train long, train_auc double, auc_roc double, accuracy double, f1_score double")
+
+
 _PERMUTED = "feature string, base_auc double, shuffled_auc double, auc_drop double, rank int"
 
 

@@ -10,6 +10,7 @@ from ..operators import audits, changes, profile, quality, shift
 from ..session import small_lookup, work_dir
 from ..sources import records as rec
 from ..sources.tables import archive_events, raw_records, shard_deliveries
+from ..streaming import ingest
 from . import etl
 
 
@@ -158,11 +159,32 @@ def producer_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.producer_delivery_report(raw_records(spark, folder), shard_deliveries(spark, folder))
 
 
+def current_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of each shard's current file, cleaned by the strict rules as the archive is."""
+    keys = ["shard", "record_index"]
+    decoded = rec.decode(rec.readable(rec.latest_files(raw_records(spark, folder))), keys, intact=True)
+    return quality.validate_clean(rec.name_features(decoded.where(F.col("error").isNull()), keys))
+
+
+def producer_withdrawal_job(spark: SparkSession, folder: str, producer: str = "exporter-01", output: str | None = None) -> DataFrame:
+    """Take a faulty producer's files out of the clean event table under ``output``.
+
+    Each shard goes back to its latest file from elsewhere, or leaves the table.
+    Returns the shards that changed, with the events removed and restored.  The
+    table is built first if there is none yet; spelling and white space around
+    the producer's name don't matter.
+    """
+    tables = ingest.StreamTables(output or work_dir(spark, "clean-events"))
+    frames = raw_records(spark, folder).withColumn("landed", F.col("delivery_id"))
+    if ingest.published_version(spark, tables) is None:
+        ingest.merge_deliveries(frames, tables)
+    name = F.lower(F.regexp_replace("producer", r"^\s+|\s+$", ""))
+    withdrawn = shard_deliveries(spark, folder).where(name == producer.strip().lower()).select("delivery_id")
+    return ingest.withdraw_deliveries(frames, withdrawn, tables)
+
+
 def archive_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the current shard files has moved from the archive,
     per class: a forest trained on the archive may no longer suit what moved far.
     Both sides are cleaned by the strict rules."""
-    keys = ["shard", "record_index"]
-    decoded = rec.decode(rec.readable(rec.latest_files(raw_records(spark, folder))), keys, intact=True)
-    current = rec.name_features(decoded.where(F.col("error").isNull()), keys)
-    return shift.feature_shift(quality.validate_clean(archive_events(spark, folder)), quality.validate_clean(current))
+    return shift.feature_shift(quality.validate_clean(archive_events(spark, folder)), current_events(spark, folder))

@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_missing
 from ..operators import model as M
-from ..operators import profile
+from ..operators import profile, quality
 from ..operators.auc import exact_auc
 from ..schema import FEATURES, LABEL
 from ..session import checkpoint_root, work_dir
+from ..sources import markers
 from ..sources import records as rec
 from ..sources.metrics import write_metrics
-from ..sources.tables import raw_records
+from ..sources.tables import archive_events, raw_records
 from .archive_reports import clean_archive
 from .etl import etl_job
+from .record_reports import current_events
 
 ARCHIVE_KEYS = ["source_shard", "record_index"]
 RECORD_KEYS = ["shard", "record_index"]
@@ -121,9 +123,14 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return M.split_sizes(_parts(spark, folder))
 
 
+def _forests(spark: SparkSession) -> str:
+    """Where forests are kept, each under a name that stands for its input and settings."""
+    return f"{checkpoint_root(spark)}/eventlab-work/forests"
+
+
 def fitted_forest(spark: SparkSession, folder: str) -> tuple[RandomForestClassificationModel, str]:
     """The forest of the fitting part, and its path.  All queries on it share one fit."""
-    return M.stored_forest(_parts(spark, folder).where(F.col("part") == "train"), f"{checkpoint_root(spark)}/eventlab-work/forests")
+    return M.stored_forest(_parts(spark, folder).where(F.col("part") == "train"), _forests(spark))
 
 
 def forest_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +183,7 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much a forest of all clean training events relies on each feature:
     the ROC AUC it loses on validation events when that feature is shuffled."""
     train = M.complete_rows(clean_archive(spark, folder, "train"))
-    model, _ = M.stored_forest(train, f"{checkpoint_root(spark)}/eventlab-work/forests")
+    model, _ = M.stored_forest(train, _forests(spark))
     return M.permutation_importance(model, clean_archive(spark, folder, "validation"))
 
 
@@ -260,3 +267,53 @@ def model_selection_job(spark: SparkSession, folder: str, output: str | None = N
     held_out = scored.select(LABEL, vector_to_array("probability")[1].alias("value"))
     auc = [r["auc"] for r in exact_auc(held_out, []).collect()]
     return table.withColumn("test_auc", F.when(F.col("rank") == 1, F.lit(auc[0] if auc else None).cast("double")))
+
+
+def learning_curve_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Whether more training events would still help: forests fitted on growing
+    shares of the clean training events, all tested on the same validation events.
+    Exact copies count once."""
+    output = output or work_dir(spark, "learning-curve")
+    clean = M.complete_rows(quality.validate_clean(archive_events(spark, folder).distinct()))
+    events = _stored(clean, f"{output}/events")
+    train, validation = (events.where(F.col("split") == split) for split in ("train", "validation"))
+    return M.learning_curve(train, validation, ARCHIVE_KEYS, (1, 3, 10, 30, 100), _forests(spark))
+
+
+def model_refresh_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Retrain on the current shard files and keep the better forest.
+
+    A forest of the current training events and one of the archive score the same
+    current validation events; the greater ROC AUC wins, the archive's on a tie.
+    Forests whose input and settings did not change are not fitted again.  The
+    comparison is stored under ``output`` with each forest's path and settings, and
+    :func:`chosen_forest` loads the winner from there.
+    """
+    output = output or work_dir(spark, "model-refresh")
+    state = markers.following(markers.newest(spark, f"{output}/published"))
+    current = M.complete_rows(current_events(spark, folder)).withColumn("split", rec.split_of(F.col("shard")))
+    current = _stored(current, f"{output}/events/{state}")
+    validation = current.where(F.col("split") == "validation")
+    inputs = {"archive": M.complete_rows(clean_archive(spark, folder, "train")), "current": current.where(F.col("split") == "train")}
+    rows = []
+    for name, train in inputs.items():
+        n_train, path, metrics = train.count(), None, {"n": validation.count(), "auc_roc": None, "accuracy": None, "f1_score": None}
+        if n_train:
+            model, path = M.stored_forest(train, _forests(spark))
+            metrics = M.classifier_metrics(M.predict(model, validation, RECORD_KEYS)).first().asDict()
+        rows.append((name, n_train, metrics["n"], metrics["auc_roc"], metrics["accuracy"], metrics["f1_score"], path, M.NUM_TREES, M.MAX_DEPTH, M.SEED))
+    best = max(rows, key=lambda row: (row[6] is not None, row[3] or 0.0))[0]  # the first of equals
+    schema = (
+        "model string, n_train long, n_validation long, auc_roc double, accuracy double, f1_score double, "
+        "path string, num_trees int, max_depth int, seed int"
+    )
+    table = spark.createDataFrame(rows, schema).withColumn("chosen", F.col("model") == best)
+    stored = _stored(table, f"{output}/comparisons/{state}")
+    markers.publish(spark, f"{output}/published", state)
+    return stored.select("model", "n_train", "n_validation", "auc_roc", "accuracy", "f1_score", "chosen")
+
+
+def chosen_forest(spark: SparkSession, output: str) -> RandomForestClassificationModel:
+    """The forest that the last :func:`model_refresh_job` under ``output`` chose for scoring."""
+    state = markers.newest(spark, f"{output}/published")
+    return M.load_model(spark.read.parquet(f"{output}/comparisons/{state}").where("chosen").first()["path"])

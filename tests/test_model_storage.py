@@ -192,3 +192,34 @@ def test_permutation_importance(spark, folder):
     assert found[FEATURES[0]]["auc_drop"] == 0
     assert found[FEATURES[0]]["base_auc"] == pytest.approx(M.classifier_metrics(scores).first()["auc_roc"], abs=1e-12)
     assert M.permutation_importance(model, constant.limit(0)).count() == 28
+
+
+def test_learning_curve_grows_with_the_training_events(spark, folder):
+    rows = tr.learning_curve_job(spark, folder).orderBy("share_pct").collect()
+    assert [r["share_pct"] for r in rows] == [1, 3, 10, 30, 100]
+    n = rows[-1]["n_train"]
+    assert n == M.complete_rows(ar.clean_archive(spark, folder, "train")).distinct().count()
+    for r in rows:
+        p = r["share_pct"] / 100
+        assert abs(r["n_train"] - p * n) <= 4 * math.sqrt(p * (1 - p) * n) + 1
+        if r["auc_roc"] is not None:
+            assert r["train_auc"] > 0.5 and 0 <= r["accuracy"] <= 1 and 0 <= r["f1_score"] <= 1
+    assert rows[-1]["auc_roc"] > 0.6
+
+
+def test_learning_curve_without_a_class_has_no_metrics(spark, folder):
+    signal = M.complete_rows(ar.clean_archive(spark, folder, "train")).where("label = 1").limit(20)
+    rows = M.learning_curve(signal, signal, tr.ARCHIVE_KEYS, (50, 100), "unused").collect()
+    assert rows[-1]["n_train"] == 20 and all(v is None for r in rows for v in r[2:])
+
+
+def test_refresh_keeps_the_better_forest(spark, folder, tmp_path, monkeypatch):
+    rows = tr.model_refresh_job(spark, folder, str(tmp_path)).collect()
+    assert {r["model"] for r in rows} == {"archive", "current"} and len({r["n_validation"] for r in rows}) == 1
+    best = max(rows, key=lambda r: (r["auc_roc"], r["model"] == "archive"))
+    assert [r["model"] for r in rows if r["chosen"]] == [best["model"]]
+    validation = tr.current_events(spark, folder).where(F.col("shard").startswith("validation/"))
+    scored = M.predict(tr.chosen_forest(spark, str(tmp_path)), validation, tr.RECORD_KEYS)
+    assert M.classifier_metrics(scored).first()["auc_roc"] == pytest.approx(best["auc_roc"])
+    monkeypatch.setattr(M, "fit_forest", lambda *_, **__: pytest.fail("fitted a stored forest again"))
+    assert_same_rows(tr.model_refresh_job(spark, folder, str(tmp_path)), rows)
