@@ -133,6 +133,82 @@ def _offset(unit: int) -> int:
     return (unit >> 10) << ((unit & 0x200) >> 6)
 
 
+class PairMerger:
+    """Merges many short words side by side, one pair of each at a time."""
+
+    #: Words merged at once; the tables for them then fit a processor's cache.
+    WORDS = 4096
+
+    def __init__(self, known: dict[str, int], rank: dict[str, float]):
+        self.size = max(known.values(), default=0) + 1
+        self.of_char = np.full(0x110000, -1, dtype=np.int32)
+        for piece, i in known.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = i
+        joins = sorted(
+            (known[p[:k]] * self.size + known[p[k:]], i) for p, i in known.items() for k in range(1, len(p)) if p[:k] in known and p[k:] in known
+        )
+        self.pairs, self.joined = np.array([*joins, (1 << 62, -1)], dtype=np.int64).T.copy()
+        # Place of each piece's score among all scores; the last entry stands for no piece.
+        self.order = np.full(self.size + 1, np.iinfo(np.int32).max, dtype=np.int32)
+        self.order[list(known.values())] = np.unique([rank[p] for p in known], return_inverse=True)[1]
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each two pieces make together, or -1."""
+        pairs = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) * self.size + right)
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.joined[at], -1)
+
+    def merge(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words of up to SHORT characters that are all pieces of their own, the ids
+        of all these words in a row, and how many each has."""
+        words = sorted((w for w in words if len(w) <= SHORT), key=len)
+        done, ids, counts = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), self.WORDS):
+            part = words[at : at + self.WORDS]
+            lengths = np.fromiter(map(len, part), np.int64, len(part))
+            chars = self.of_char[np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+            # One column more than the longest word has characters stands for its end.
+            width = int(lengths[-1]) + 1
+            inside = np.arange(width) < lengths[:, None]
+            table = np.full(inside.shape, -1, dtype=np.int64)
+            table[inside] = chars
+            whole = ((table >= 0) == inside).all(axis=1)
+            table = table[whole]
+            done += [w for w, ok in zip(part, whole.tolist()) if ok]
+            self._merge_table(table)
+            ids.append(table[table >= 0])
+            counts.append((table >= 0).sum(axis=1))
+        return done, np.concatenate(ids), np.concatenate(counts)
+
+    def _merge_table(self, table: np.ndarray) -> None:
+        """Merges each row's pieces in place; a piece joined to the one before leaves -1."""
+        rows, width = table.shape
+        flat = table.reshape(-1)
+        after, before = np.arange(flat.size) + 1, np.arange(flat.size) - 1
+        joined = np.full(table.shape, -1, dtype=np.int64)
+        joined[:, :-1] = self.join(table[:, :-1], table[:, 1:])
+        order, joined = self.order[joined], joined.reshape(-1)
+        ranks, live = order.reshape(-1), np.arange(rows)
+        while live.size:
+            best = live * width + order[live].argmin(axis=1)
+            found = joined[best] >= 0
+            live, best = live[found], best[found]
+            right = after[best]
+            flat[best] = joined[best]
+            flat[right] = joined[right] = -1
+            ranks[right] = self.order[-1]
+            after[best] = following = after[right]
+            before[following] = best
+            # The first piece of a row has none before it: its place then stands for itself.
+            first = best % width == 0
+            left = np.where(first, best, before[best])
+            for a, b in ((left, best), (best, following)):
+                new = self.join(np.where(first & (a is left), -1, flat[a]), flat[b])
+                joined[a] = new
+                ranks[a] = self.order[new]
+
+
 class PieceEncoder:
     """Encodes and decodes texts by a model's pieces."""
 
@@ -143,7 +219,7 @@ class PieceEncoder:
         self.rank = {p: -model.scores[i] for p, i in self.known.items()}
         self.of_byte = {int(p[3:5], 16): i for i, (p, kind) in enumerate(zip(model.pieces, model.kinds)) if kind == BYTE}
         self.parts = re.compile(self._part_pattern())
-        self.met = RememberedPieces(self.merge)
+        self.met = RememberedPieces(self.merge, encode_many=PairMerger(self.known, self.rank).merge)
         self.written = np.array([1 if kind == BYTE else len(p.encode()) for p, kind in zip(model.pieces, model.kinds)])
         shown = {NORMAL: lambda p: p.replace(SPACE, " ").encode(), BYTE: lambda p: bytes([int(p[3:5], 16)])}
         shown |= {CONTROL: lambda p: b"", UNKNOWN: lambda p: model.unknown_text.encode()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import filterfalse
 
 import numpy as np
 
@@ -28,16 +29,28 @@ class _Generation(dict):
         self.bytes += PIECE_BYTES + len(piece) + 4 * len(ids)
         return at
 
+    def add(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        """Take in new pieces, given the ids of all in a row and how many each has."""
+        self.update(zip(pieces, range(len(self.starts), len(self.starts) + len(pieces))))
+        self.starts.frombytes((len(self.ids) + np.cumsum(counts) - counts).astype(np.int64).tobytes())
+        self.counts.frombytes(counts.astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.int32).tobytes())
+        self.bytes += PIECE_BYTES * len(pieces) + sum(map(len, pieces)) + 4 * len(ids)
+
 
 class RememberedPieces:
     """Encodes pieces with a given function, each only once while it is in use.
 
     When half of the memory is full, the pieces not asked for since the last
     such time are forgotten.  Speed depends on what is remembered, results do not.
+
+    ``encode_many`` may encode some of the new pieces faster together: it takes a
+    list of pieces and returns those it encoded, their ids in a row and their counts.
     """
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], most_bytes: int = REMEMBERED_BYTES):
-        self.encode, self.most_bytes = encode, most_bytes
+    def __init__(self, encode: Callable[[str], Sequence[int]], most_bytes: int = REMEMBERED_BYTES,
+                 encode_many: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]] | None = None):
+        self.encode, self.most_bytes, self.encode_many = encode, most_bytes, encode_many
         self.earlier, self.current = _Generation(encode), _Generation(self._find)
 
     def _find(self, piece: str) -> Sequence[int]:
@@ -52,6 +65,10 @@ class RememberedPieces:
         if self.current.bytes > self.most_bytes // 2:
             self.earlier, self.current = self.current, _Generation(self._find)
         known, used, bounds = self.current, array("q"), [0]
+        if self.encode_many:
+            texts = list(texts)
+            new = filterfalse(self.earlier.__contains__, filterfalse(known.__contains__, set().union(*texts)))
+            known.add(*self.encode_many(list(new)))
         for pieces in texts:
             used.extend(map(known.__getitem__, pieces))
             bounds.append(len(used))

@@ -92,3 +92,15 @@ def test_report(spark, sf_tiny):
     sizes = F.octet_length(F.coalesce("text", F.lit("")))
     whole = rows.filter((F.col("covered_bytes") == sizes) & (F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256) == F.col("decoded_sha256")))
     assert whole.count() == rows.count() > 0
+
+
+def test_words_merged_side_by_side_or_alone_get_the_same_ids():
+    encoder = piece_tokens.PieceEncoder(piece_tokens.PieceModel.parse(model_bytes()))
+    rng = random.Random(3)
+    pieces = list(encoder.known)
+    words = {"".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(20000)} | {"", "a", "👩‍🚀x", "a" * 64, "a" * 65}
+    done, ids, counts = encoder.met.encode_many(list(words))
+    assert len(done) > 15000 and {"a", "a" * 64} <= set(done) <= words
+    ends = np.cumsum(counts)
+    for word, end, count in zip(done, ends, counts):
+        assert ids[end - count : end].tolist() == encoder.merge(word)
