@@ -17,12 +17,17 @@ from eventlab.llm.staging import Staging
 
 
 def readable_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language at all: null texts and texts without letters."""
+    """Drop documents in no language at all (null texts and texts without letters), and
+    give those that came without a ``lang`` the one found in their text."""
     staging = Staging(spark, "readable-language")
     rows = staging.with_row_ids(docs)
     found = language.identify_language(rows.withColumn("doc_id", F.col("_row_id")), language.fit_language(docs))
-    unreadable = found.filter(F.col("lang_pred") == language.UNDETERMINED)
-    return staging.without(rows, unreadable.select(F.col("doc_id").alias("_row_id"))).select(*docs.columns)
+    found = staging.save(found.select(F.col("doc_id").alias("_row_id"), F.col("lang_pred").alias("_found")), "found")
+    unreadable = F.col("_found") == language.UNDETERMINED
+    kept = staging.without(rows, found.filter(unreadable).select("_row_id"))
+    unlabelled = rows.filter("lang is null").select("_row_id")
+    labels = staging.save(found.filter(~unreadable).join(unlabelled, "_row_id", "left_semi").distinct(), "labels")
+    return kept.join(labels, "_row_id", "left").withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
