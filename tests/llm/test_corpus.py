@@ -27,3 +27,13 @@ def test_texts_without_any_label_stay(spark):
     # Made-up texts.
     docs = documents(spark, [(1, "a text", None), (2, "12 !?", None), (3, None, None), (4, "another", None)])
     assert sorted(r["doc_id"] for r in corpus_pipeline.readable_language(spark, docs, "").collect()) == [1, 4]
+
+
+def test_missing_languages_are_filled_in(spark):
+    # Made-up texts.
+    texts = {"en": "the house and the garden with the dog", "de": "der Hund und die Katze sind nicht im Haus"}
+    rows = [(i, f"{texts[lang]} {i}", lang if i % 5 else None) for i, lang in enumerate(["en", "de"] * 150)]
+    found = corpus_pipeline.readable_language(spark, documents(spark, rows + rows[:1] + [(900, "12", None)]), "").collect()
+    assert len(found) == len(rows) + 1
+    right = [r["lang"] == ("de" if r["doc_id"] % 2 else "en") for r in found]
+    assert sum(right) > 0.95 * len(right)
