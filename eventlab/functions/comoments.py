@@ -50,20 +50,19 @@ def comoment_batches(
             [batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in columns]
         )
         s = batch_comoments(x, shift_arr)
-        has = np.ones(k * k, dtype=bool)
         yield pa.RecordBatch.from_pydict(
             {
-                "i": pa.array(ii[has], type=pa.int32()),
-                "j": pa.array(jj[has], type=pa.int32()),
-                "n": pa.array(s["n"].ravel()[has].astype(np.int64)),
-                "sa": pa.array(s["sa"].ravel()[has]),
-                "sb": pa.array(s["sa"].T.ravel()[has]),
-                "saa": pa.array(s["saa"].ravel()[has]),
-                "sbb": pa.array(s["saa"].T.ravel()[has]),
-                "sab": pa.array(s["sab"].ravel()[has]),
-                "amin": pa.array(s["amin"].ravel()[has]),
-                "amax": pa.array(s["amax"].ravel()[has]),
-                "bmin": pa.array(s["amin"].T.ravel()[has]),
-                "bmax": pa.array(s["amax"].T.ravel()[has]),
+                "i": pa.array(ii, type=pa.int32()),
+                "j": pa.array(jj, type=pa.int32()),
+                "n": pa.array(s["n"].ravel().astype(np.int64)),
+                "sa": pa.array(s["sa"].ravel()),
+                "sb": pa.array(s["sa"].T.ravel()),
+                "saa": pa.array(s["saa"].ravel()),
+                "sbb": pa.array(s["saa"].T.ravel()),
+                "sab": pa.array(s["sab"].ravel()),
+                "amin": pa.array(s["amin"].ravel()),
+                "amax": pa.array(s["amax"].ravel()),
+                "bmin": pa.array(s["amin"].T.ravel()),
+                "bmax": pa.array(s["amax"].T.ravel()),
             }
         )

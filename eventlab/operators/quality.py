@@ -68,11 +68,6 @@ def validate_clean(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     )
 
 
-def clean_lenient(df: DataFrame) -> DataFrame:
-    """The lenient rule: truncated label, sentinel repair, non-finite values kept."""
-    return df.transform(label_filter_truncate).transform(sentinel_fix)
-
-
 def _unpivot_counts(row: DataFrame, names: Sequence[str], name_col: str) -> DataFrame:
     """One-row aggregate with a column per name -> (name_col, n) rows with n > 0."""
     long = row.unpivot([], list(names), name_col, "n")

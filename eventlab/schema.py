@@ -36,21 +36,9 @@ MASS_FEATURES: tuple[str, ...] = ("m_bb", "m_wwbb", "m_wbb", "m_jj")
 # Columns of the short per-split summary.
 BRIEF_COLUMNS: tuple[str, ...] = ("label", "lepton_pT", "m_bb", "m_wwbb")
 
-# Key columns of the archived event table.
-ARCHIVE_KEYS: tuple[str, ...] = ("source_shard", "record_index", "split")
-
 # Names of the two splits in outputs, by the first directory of a shard path.
 SPLIT_NAMES: dict[str, str] = {"training": "train", "validation": "validation"}
 
 # Payload marker before the float block, and the size of that block.
 PAYLOAD_MARKER = b"\x22\x70"
 FLOAT_BLOCK_BYTES = 112
-
-
-def audited_columns() -> list[str]:
-    """Label plus every feature outside the exempt jet columns, in order."""
-    return [LABEL] + [c for c in FEATURES if c not in AUDIT_EXEMPT]
-
-
-def feature_position(name: str) -> int:
-    return FEATURES.index(name)
