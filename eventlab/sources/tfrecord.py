@@ -4,7 +4,8 @@ A framed record file is a sequence of frames: an 8-byte little-endian
 data length, the masked CRC-32C of those 8 bytes, the data, and the masked
 CRC-32C of the data.
 
-Files are split into byte ranges so one large file is read by many tasks.
+Files are split into byte ranges so one large file is read by many tasks;
+small files are read several to a task.
 A range reads the frames that start inside it; a range that does not
 start at 0 first finds the first frame boundary at or after its start,
 the first position where a length header and its checksum match and the
@@ -18,7 +19,7 @@ Options:
   path        a file or a folder (searched recursively)
   suffix      file-name suffix to pick in a folder (default ".tfrecord")
   files       comma-separated file list, used instead of ``path``
-  splitBytes  bytes per range (default 134217728)
+  splitBytes  bytes per range, and per task (default 134217728)
   batchRows   rows per Arrow batch (default 8192)
 
   log         folder where the streaming reader logs the files it has taken
@@ -62,6 +63,10 @@ SCHEMA = (
 FRAME_AFTER = "after"
 DEFAULT_SPLIT = 128 * 1024 * 1024
 PROBE_BYTES = 1 << 20
+# Opening a file takes about as long as reading so many bytes.
+OPEN_BYTES = 4 * 1024 * 1024
+# Ranges are put together only where there are more of them than this.
+LEAST_TASKS = 32
 
 
 class FileRange(InputPartition):
@@ -79,6 +84,28 @@ def file_ranges(files: list[StoredFile], split_bytes: int) -> list[FileRange]:
     ]
 
 
+class RangeGroup(InputPartition):
+    """The ranges that one task reads, one after the other."""
+
+    def __init__(self, ranges: list[FileRange]):
+        super().__init__(tuple(r.value for r in ranges))
+        self.ranges = ranges
+
+
+def grouped(ranges: list[FileRange], split_bytes: int) -> list[RangeGroup]:
+    """Put small ranges together, so that many small files don't take a task each."""
+    costs = [r.end - r.start + OPEN_BYTES for r in ranges]
+    room = min(max(split_bytes, OPEN_BYTES), sum(costs) / LEAST_TASKS)
+    groups, filled = [], 0
+    for part, cost in zip(ranges, costs):
+        if not groups or filled + cost > room:
+            groups.append([])
+            filled = 0
+        groups[-1].append(part)
+        filled += cost
+    return [RangeGroup(g) for g in groups]
+
+
 def _u32(b: bytes) -> int:
     return int.from_bytes(b, "little")
 
@@ -255,6 +282,16 @@ def _header_failure(rows: list[tuple]) -> int | None:
     return None
 
 
+def _tasks(files: list[StoredFile], options: dict) -> list[RangeGroup]:
+    split_bytes = int(options.get("splitBytes", DEFAULT_SPLIT))
+    return grouped(file_ranges(files, split_bytes), split_bytes)
+
+
+def _read(group: RangeGroup, options: dict) -> Iterator[pa.RecordBatch]:
+    for part in group.ranges:
+        yield from read_range(part, int(options.get("batchRows", 8192)))
+
+
 class _BatchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -262,10 +299,10 @@ class _BatchReader(DataSourceReader):
     def partitions(self):
         named = [p for p in self.options.get("files", "").split(",") if p] or [self.options["path"]]
         files = [f for p in named for f in list_files(p, self.options.get("suffix", ".tfrecord"))]
-        return file_ranges(files, int(self.options.get("splitBytes", DEFAULT_SPLIT)))
+        return _tasks(files, self.options)
 
-    def read(self, partition: FileRange):
-        yield from read_range(partition, int(self.options.get("batchRows", 8192)))
+    def read(self, partition: RangeGroup):
+        yield from _read(partition, self.options)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -310,10 +347,10 @@ class _StreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         files = [StoredFile(*f) for entry in self._logged()[start["entry"] : end["entry"]] for f in entry]
-        return file_ranges(files, int(self.options.get("splitBytes", DEFAULT_SPLIT)))
+        return _tasks(files, self.options)
 
-    def read(self, partition: FileRange):
-        yield from read_range(partition, int(self.options.get("batchRows", 8192)))
+    def read(self, partition: RangeGroup):
+        yield from _read(partition, self.options)
 
     def commit(self, end: dict) -> None:
         return None

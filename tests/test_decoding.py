@@ -182,3 +182,18 @@ def test_damaged_records_get_the_verdict_of_a_protobuf_parser():
         wanted = brute.decode(bytes(data))
         assert error == wanted[0], bytes(data).hex()
         assert (repr(label), n_bytes, marker) == (repr(wanted[1]), *wanted[3:]), bytes(data).hex()
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    """Made-up files of one record each: far fewer tasks than files, and every record once."""
+    from eventlab.sources import tfrecord
+
+    for i in range(200):
+        (tmp_path / f"{i:03d}.tfrecord").write_bytes(frame(good(label=float(i % 2))))
+    tfrecord.register(spark)
+    rows = spark.read.format("tfrecord").option("path", str(tmp_path)).load()
+    assert rows.rdd.getNumPartitions() <= 40
+    assert sorted(r["path"].rsplit("/", 1)[1] for r in rows.select("path").collect()) == [f"{i:03d}.tfrecord" for i in range(200)]
+    # A file larger than a task's share is still read by several tasks.
+    large = tfrecord.StoredFile("large", 1 << 30, 0)
+    assert len(tfrecord.grouped(tfrecord.file_ranges([large], 1 << 27), 1 << 27)) == 8
