@@ -223,3 +223,18 @@ def test_refresh_keeps_the_better_forest(spark, folder, tmp_path, monkeypatch):
     assert M.classifier_metrics(scored).first()["auc_roc"] == pytest.approx(best["auc_roc"])
     monkeypatch.setattr(M, "fit_forest", lambda *_, **__: pytest.fail("fitted a stored forest again"))
     assert_same_rows(tr.model_refresh_job(spark, folder, str(tmp_path)), rows)
+
+
+def _made_up_events(spark, n):
+    """Invented events in one partition: the label follows the first feature."""
+    x = [F.rand(i).alias(c) for i, c in enumerate(FEATURES)]
+    events = spark.range(n, numPartitions=1).select("id", *x).withColumn("label", (F.col(FEATURES[0]) > 0.5).cast("int"))
+    return events.withColumns({"source_shard": F.lit("made up"), "record_index": F.col("id")})
+
+
+def test_fit_deals_events_out_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(M, "EVENTS_PER_TASK", 100)
+    events = _made_up_events(spark, 3_000)
+    monkeypatch.setattr(M, "forest", lambda **kw: type("Fit", (), {"fit": lambda self, data: data})())
+    sizes = [r["count"] for r in M.fit_forest(events).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) <= 110
