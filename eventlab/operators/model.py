@@ -12,6 +12,7 @@ import random
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -255,6 +256,15 @@ def classifier_metrics(pred: DataFrame, score: str = "probability", prediction:
     return spark.createDataFrame([(n, auc, accuracy, f1_score)], schema)
 
 
+def forest_metrics(model: RandomForestClassificationModel, events: DataFrame) -> dict:
+    """:func:`classifier_metrics` of a forest on the complete rows, each scored once."""
+    scored = predict(model, dealt_evenly(events.select(LABEL, *FEATURES)), []).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return classifier_metrics(scored).first().asDict()
+    finally:
+        scored.unpersist()
+
+
 def metrics_record(metrics: DataFrame, mode: str, num_trees: int | None, max_depth: int | None,
                    training_records: int, places: int = 4) -> DataFrame:
     """The stored metrics record: scores rounded half-to-even."""
@@ -354,8 +364,7 @@ def learning_curve(train: DataFrame, validation: DataFrame, keys: Sequence[str],
         metrics = (None,) * 4
         if testable and has_both_classes(drawn):
             model, _ = stored_forest(drawn, store)
-            own = classifier_metrics(predict(model, drawn, keys)).first()
-            new = classifier_metrics(predict(model, validation, keys)).first()
+            own, new = forest_metrics(model, drawn), forest_metrics(model, validation)
             metrics = (own["auc_roc"], new["auc_roc"], new["accuracy"], new["f1_score"])
         rows.append((percent, drawn.count(), *metrics))
     return spark.createDataFrame(rows, "share_pct int, n_train long, train_auc double, auc_roc double, accuracy double, f1_score double")

@@ -238,3 +238,21 @@ def test_fit_deals_events_out_in_bounded_partitions(spark, monkeypatch):
     monkeypatch.setattr(M, "forest", lambda **kw: type("Fit", (), {"fit": lambda self, data: data})())
     sizes = [r["count"] for r in M.fit_forest(events).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3_000 and max(sizes) <= 110
+
+
+def test_learning_curve_scores_each_event_once(spark, tmp_path, monkeypatch):
+    train, validation = _made_up_events(spark, 300), _made_up_events(spark, 200)
+    scored, predict = spark.sparkContext.accumulator(0), M.predict
+
+    def counted(batches):
+        for batch in batches:
+            scored.add(batch.num_rows)
+            yield batch
+
+    def counting(*args):
+        found = predict(*args)
+        return found.mapInArrow(counted, found.schema)
+
+    monkeypatch.setattr(M, "predict", counting)
+    row = M.learning_curve(train, validation, tr.ARCHIVE_KEYS, (100,), str(tmp_path)).first()
+    assert row["auc_roc"] > 0.9 and scored.value == 500
