@@ -403,6 +403,9 @@ def permutation_importance(model: RandomForestClassificationModel, events: DataF
         F.pmod(F.col("row") - steps[F.col("feature")], F.lit(n)).alias("row"), F.struct("feature", "value").alias("given")
     )
     dealt = numbered.join(given.groupBy("row").agg(F.collect_list("given").alias("given")), "row")
+    # Rows are small but scored once per feature, so tasks are dealt by scores, not by bytes.
+    share = EVENTS_PER_TASK // len(features) * spark.sparkContext.defaultParallelism
+    dealt = dealt.repartition(-(-n // share) * spark.sparkContext.defaultParallelism)
     # Feature -1 stands for the events as they are.
     variants = dealt.select("label", "x", F.explode(F.concat("given", F.array(F.struct(F.lit(-1).alias("feature"), F.lit(0.0).alias("value"))))).alias("v"))
     changed = F.transform("x", lambda old, i: F.when(i == F.col("v.feature"), F.col("v.value")).otherwise(old))

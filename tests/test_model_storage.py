@@ -256,3 +256,15 @@ def test_learning_curve_scores_each_event_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(M, "predict", counting)
     row = M.learning_curve(train, validation, tr.ARCHIVE_KEYS, (100,), str(tmp_path)).first()
     assert row["auc_roc"] > 0.9 and scored.value == 500
+
+
+def test_shuffled_events_are_scored_on_all_cores(spark, folder, monkeypatch):
+    model, tasks, auc = tr.fitted_forest(spark, folder)[0], [], M.exact_auc
+
+    def watched(scores, keys):
+        tasks.append(scores.select(F.spark_partition_id()).distinct().count())
+        return auc(scores, keys)
+
+    monkeypatch.setattr(M, "exact_auc", watched)
+    assert M.permutation_importance(model, _made_up_events(spark, 400)).count() == 28
+    assert tasks == [spark.sparkContext.defaultParallelism]
