@@ -6,6 +6,8 @@ many different contexts a pair or a word was seen.  The model is a set of files
 of sorted hashes with their counts in the shared checkpoint folder.  Scoring
 tasks map the files they need into memory and look words up by binary search;
 where the folder is not a local path, a task maps its own unnamed copy instead.
+A large corpus is counted in several passes, each for some of the words in the
+middle of a run, so that only a part of the runs is ever shuffled at once.
 
 A text's tokens are its words (A-Z lower-cased) and one end.  The first word
 follows two start marks.
@@ -18,6 +20,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +41,13 @@ RANGE_TOKENS = 1_500_000
 RANGE_DOCUMENTS = 10_000
 #: A word with more tokens has its pairs spread over all ranges.
 COMMON_TOKENS = RANGE_TOKENS // 10
+#: Passes over a corpus of more than so many ranges, a power of two.  More passes need
+#: less disk but read the texts more often.
+PASSES = 4
 #: Model files a task keeps mapped; Linux allows a process about 65,000 mappings.
 MAPPED = 20_000
 _TOP = np.uint64(0xFFFF << 48)
+_PASS = np.uint64(PASSES - 1) << np.uint64(65 - PASSES.bit_length())
 _HALF = np.uint64(0xFFFFFFFF << 32)
 
 WORD = np.dtype(
@@ -74,11 +81,10 @@ def word_before(before: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def pair_keys(before: np.ndarray, token: np.ndarray, common: np.ndarray) -> np.ndarray:
     """One hash for each pair.  Pairs with one first word lie close together in the
-    order of hashes, but for common first words."""
+    order of hashes; those with a common one only belong to the same pass."""
     keys = mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
-    rare = ~found_at(common, before)[1]
-    keys[rare] = keys[rare] & ~_TOP | before[rare] & _TOP
-    return keys
+    shared = np.where(found_at(common, before)[1], _PASS, _TOP)
+    return keys & ~shared | before & shared
 
 
 def triple_keys(context: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -130,28 +136,41 @@ def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
 
 
 def _write(folder: str, rows: np.ndarray) -> str:
-    """Write records sorted by their first field: all first fields, then all the
-    rest, so that a search reads an array as it lies in the file."""
+    """Write records sorted by their first field.
+
+    Most counts are small, so records whose other fields all fit in a byte are kept
+    apart, with a byte for each.  The file holds the number of these, their first
+    fields, those of the others, and then the rest of both, so that a search reads
+    an array as it lies in the file.
+    """
     store, path = fs.FileSystem.from_uri(folder)
     name = uuid.uuid4().hex
     store.create_dir(path, recursive=True)
+    first, *rest = rows.dtype.names
+    small = np.logical_and.reduce([rows[x] < 256 for x in rest])
+    parts = rows[small], rows[~small]
     with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-        first, *rest = rows.dtype.names
-        out.write(np.ascontiguousarray(rows[first]))
-        out.write(rows[rest].astype(_rest(rows.dtype)))
+        out.write(np.array([len(parts[0])], dtype="<i8"))
+        for part in parts:
+            out.write(np.ascontiguousarray(part[first]))
+        for part, kind in zip(parts, _rests(rows.dtype)):
+            out.write(part[rest].astype(kind))
     return name
 
 
-def _rest(kind: np.dtype) -> np.dtype:
-    """A record without its first field."""
-    return np.dtype(kind.descr[1:])
+def _rests(kind: np.dtype) -> tuple[np.dtype, np.dtype]:
+    """A record without its first field: with a byte for each other field, and in full."""
+    return np.dtype([(name, "u1") for name in kind.names[1:]]), np.dtype(kind.descr[1:])
 
 
-def _map(folder: str, name: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """First fields and the rest of a file's records."""
+def _map(folder: str, name: str, kind: np.dtype) -> list[tuple[np.ndarray, np.ndarray]]:
+    """First fields and the rest of a file's small records, and of its others."""
     data = _map_bytes(folder, name)
-    cut = len(data) // kind.itemsize * kind[0].itemsize
-    return data[:cut].view(kind[0]), data[cut:].view(_rest(kind))
+    small, rests = int(data[:8].view("<i8")[0]), _rests(kind)
+    sizes = small, (len(data) - 8 - small * (8 + rests[0].itemsize)) // kind.itemsize
+    lengths = [8, *(8 * n for n in sizes), *(n * rest.itemsize for n, rest in zip(sizes, rests))]
+    _, *keys, some, others = np.split(data, np.cumsum(lengths)[:-1])
+    return [(keys[0].view(kind[0]), some.view(rests[0])), (keys[1].view(kind[0]), others.view(rests[1]))]
 
 
 def _map_bytes(folder: str, name: str) -> np.ndarray:
@@ -175,13 +194,13 @@ class SortedRanges:
 
     folder: str
     files: dict[int, str]  # by range number
-    ranges: int
+    ranges: list[int]  # as for range_of
     kind: np.dtype
 
     def open(self) -> None:
         self.maps = {}
 
-    def _range(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _range(self, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         if k not in self.maps:
             if len(self.maps) >= MAPPED:
                 self.maps.clear()
@@ -191,21 +210,29 @@ class SortedRanges:
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The rest of each wanted value's record, zeros where there is none."""
         distinct, back = np.unique(wanted, return_inverse=True)
-        found = np.zeros(len(distinct), dtype=_rest(self.kind))
-        cuts = np.searchsorted(range_of(distinct, self.ranges), np.arange(self.ranges + 1))
+        small, found = (np.zeros(len(distinct), dtype=rest) for rest in _rests(self.kind))
+        cuts = np.searchsorted(range_of(distinct, self.ranges), np.arange(sum(self.ranges) + 1))
         for k in np.flatnonzero(np.diff(cuts)).tolist():
             if k not in self.files:
                 continue
-            keys, rest = self._range(k)
-            part = distinct[cuts[k] : cuts[k + 1]]
-            at, there = found_at(keys, part)
-            found[cuts[k] : cuts[k + 1]][there] = rest[at[there]]
+            left = np.arange(cuts[k], cuts[k + 1])
+            for out, (keys, rest) in zip((small, found), self._range(k)):
+                at, there = found_at(keys, distinct[left])
+                out[left[there]] = rest[at[there]]
+                left = left[~there]
+        for name in found.dtype.names:
+            found[name] += small[name]
         return found[back]
 
 
-def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """The number of the range, of equal ones, that a hash lies in."""
-    return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+def range_of(keys: np.ndarray, ranges: list[int]) -> np.ndarray:
+    """The number of the range that a hash lies in.  ``ranges`` tells into how many equal
+    ranges each of the equal parts of the hash space is cut."""
+    sizes = np.array(ranges, dtype=np.uint64)
+    at = (keys >> np.uint64(32)) * np.uint64(len(sizes))
+    part = (at >> np.uint64(32)).astype(np.int64)
+    within = (at & ~_HALF) * sizes[part] >> np.uint64(32)
+    return ((np.cumsum(sizes) - sizes)[part] + within).astype(np.int64)
 
 
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -229,7 +256,7 @@ def _placed(keys: np.ndarray, some: np.ndarray, values: np.ndarray) -> np.ndarra
     return out
 
 
-def _count_words(texts: DataFrame, ranges: int) -> DataFrame:
+def _count_words(texts: DataFrame, ranges: list[int]) -> DataFrame:
     """Packed word counts of each task: part, word, count, total."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +293,7 @@ def _common_words(counted: DataFrame) -> np.ndarray:
     return np.sort(found.view(np.uint64))
 
 
-def _packed_pairs(before: np.ndarray, tokens: np.ndarray, ranges: int, common: np.ndarray) -> pa.RecordBatch:
+def _packed_pairs(before: np.ndarray, tokens: np.ndarray, ranges: list[int], common: np.ndarray) -> pa.RecordBatch:
     """Packed counts of pairs: part, token, count, and each first word once with the
     number of pairs it has there: before, length."""
     keys = pair_keys(before, tokens, common)
@@ -289,9 +316,10 @@ def _by_word(part: np.ndarray, word: np.ndarray, name: str, **columns: np.ndarra
     return pa.RecordBatch.from_arrays([*words.columns, *rest.columns[1:]], ["part", name, "length", *columns])
 
 
-def _count_triples(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFrame:
-    """Packed counts of each task's runs of three words: part, first, token, count, and
-    each middle word once with its number of runs there: middle, length."""
+def _count_triples(texts: DataFrame, ranges: list[int], turn: int, common: np.ndarray) -> DataFrame:
+    """Packed counts of each task's runs of three words whose middle word has its
+    ``turn``: part, first, token, count, and each middle word once with its number of
+    runs there: middle, length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out():
@@ -308,8 +336,9 @@ def _count_triples(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFra
         for batch in batches:
             for _, _, words in word_slices(batch.column(0), lower=True):
                 before, tokens, ends = token_pairs(words)
-                held.append((word_before(before, ends), before, tokens))
-                size += len(tokens)
+                now = range_of(before, [1] * len(ranges)) == turn
+                held.append((word_before(before, ends)[now], before[now], tokens[now]))
+                size += len(held[-1][0])
                 if size > HELD:
                     yield out()
                     held, size = [], 0
@@ -319,7 +348,7 @@ def _count_triples(texts: DataFrame, ranges: int, common: np.ndarray) -> DataFra
     return texts.mapInArrow(run, "part long, middle binary, length binary, first binary, token binary, count binary")
 
 
-def _merge_triples(counted: DataFrame, folder: str, ranges: int, common: np.ndarray) -> DataFrame:
+def _merge_triples(counted: DataFrame, folder: str, ranges: list[int], common: np.ndarray) -> DataFrame:
     """Write each range's runs of three words, and the pairs they begin with, as a file each.
     The pairs they end with go on as packed rows, counted once for each different
     word before them, with the files and how many runs were seen 1 to 4 times."""
@@ -366,7 +395,7 @@ def _with_files(out: pa.Table, table: pa.Table, counts: np.ndarray, **files: str
 GATHERED = {name: WORD[name].str for name in ("followed", "once", "twice", "more", "before")}
 
 
-def _merge_pairs(counted: DataFrame, folder: str, word_ranges: int, common: np.ndarray) -> DataFrame:
+def _merge_pairs(counted: DataFrame, folder: str, word_ranges: list[int], common: np.ndarray) -> DataFrame:
     """Write each range's pair counts as one file; what words gather from pairs
     goes on as packed rows, with the file and how many pairs were seen 1 to 4 times."""
 
@@ -502,20 +531,33 @@ def train_trigrams(docs: DataFrame) -> TrigramModel:
     ship_code()
     staging = Staging(docs.sparkSession, "perplexity")
     texts = docs.select(F.col("text").cast("string"))
-    word_ranges = max(1, docs.count() // RANGE_DOCUMENTS)
+    each = max(1, -(-docs.count() // (RANGE_DOCUMENTS * PASSES)))
+    word_ranges = [each] * PASSES
     counted = staging.save(_count_words(texts, word_ranges), "word-counts")
-    tokens = counted.agg(F.sum("total")).first()[0] or 0
+    totals = counted.groupBy(F.floor(F.col("part") / each).alias("turn")).agg(F.sum("total").alias("n")).collect()
+    totals = {r["turn"]: r["n"] for r in totals}
+    tokens = sum(totals.values())
     common = _common_words(counted)
-    ranges = max(1, tokens // RANGE_TOKENS)
+    ranges = [max(1, tokens // RANGE_TOKENS)]
+    if ranges[0] > PASSES:
+        ranges = [max(1, -(-totals.get(turn, 0) // RANGE_TOKENS)) for turn in range(PASSES)]
+    runs, files, gathered = [], [], []
     with freed_shuffles(docs.sparkSession):
-        triples = _merge_triples(_count_triples(texts, ranges, common), staging.root, ranges, common)
-        triples = staging.save(triples, "triple-pairs")
-        runs = triples.filter("file is not null").select("range", "file", "context_file", "seen").collect()
-        merged = staging.save(_merge_pairs(triples, f"{staging.root}/pairs", word_ranges, common), "pair-words")
-        staging.drop("triple-pairs")
-        files = merged.filter("file is not null").select("range", "file", "seen").collect()
-        found = staging.save(_merge_words(counted, merged, f"{staging.root}/words"), "words-written").collect()
-        staging.drop("pair-words")
+        for turn in range(len(ranges)):
+            triples = _merge_triples(_count_triples(texts, ranges, turn, common), staging.root, ranges, common)
+            triples = staging.save(triples, f"triple-pairs-{turn}")
+            runs += triples.filter("file is not null").select("range", "file", "context_file", "seen").collect()
+            merged = _merge_pairs(triples, f"{staging.root}/pairs", word_ranges, common)
+            gathered.append(staging.save(merged, f"pair-words-{turn}"))
+            staging.drop(f"triple-pairs-{turn}")
+            files += gathered[-1].filter("file is not null").select("range", "file", "seen").collect()
+        merged, found = reduce(DataFrame.unionByName, gathered), []
+        for turn in range(len(ranges)):
+            now = F.floor(F.col("part") * len(ranges) / sum(word_ranges)) == turn
+            words = _merge_words(counted.filter(now), merged.filter(now), f"{staging.root}/words")
+            found += staging.save(words, f"words-written-{turn}").collect()
+        for name in ("word-counts", *(f"pair-words-{turn}" for turn in range(len(ranges)))):
+            staging.drop(name)
     word_discounts = discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0))
     distinct = sum(r["pairs"] for r in found)
     seen = np.sum([r["seen"] for r in found] or [[0] * 4], axis=0)

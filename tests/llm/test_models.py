@@ -108,6 +108,18 @@ def test_scores_match_plain_kneser_ney(spark, monkeypatch, common_tokens, range_
     assert all(math.isclose(found[i], expected[i], rel_tol=1e-9) for i in expected)
 
 
+def test_small_counts_take_a_byte(tmp_path):
+    counts = np.array([1, 255, 256, 3, 70_000] + [1] * 995, dtype="<u4")
+    rows = np.zeros(len(counts), dtype=perplexity.TRIPLE)
+    rows["triple"], rows["count"] = np.arange(len(counts), dtype="<u8") << np.uint64(50), counts
+    name = perplexity._write(str(tmp_path), rows)
+    assert (tmp_path / name).stat().st_size < 9.1 * len(rows)
+    stored = perplexity.SortedRanges(str(tmp_path), {0: name}, [1], perplexity.TRIPLE)
+    stored.open()
+    assert (stored.find(rows["triple"][::-1])["count"] == counts[::-1]).all()
+    assert (stored.find(rows["triple"] + np.uint64(1))["count"] == 0).all()
+
+
 def test_a_model_of_one_text(spark):
     docs = spark.createDataFrame([(1, "a b a")], "doc_id long, text string")
     found = perplexity.score_texts(docs, perplexity.train_trigrams(docs)).first()["score"]
